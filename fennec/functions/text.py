@@ -43,7 +43,7 @@ AGE_UNIT_DIVISORS = {
 def age_in_years(col: Column | str, missing: float = -1.0) -> Column:
     """``<number> <unit>`` as fractional years; null, an unknown unit or a bad number gives ``missing``."""
     x = _c(col)
-    number = F.try_cast(F.split_part(x, F.lit(" "), F.lit(1)), "double")
+    number = F.split_part(x, F.lit(" "), F.lit(1)).try_cast("double")
     unit = F.split_part(x, F.lit(" "), F.lit(2))
     divisor = F.lit(None).cast("double")
     for name, value in AGE_UNIT_DIVISORS.items():
