@@ -55,15 +55,16 @@ def geodesic_distance(lat1, lon1, lat2, lon2, iterations: int = 20) -> Column:
             acc["sg"] + c * acc["ss"] * (acc["c2m"] + c * acc["cs"] * (-1 + 2 * acc["c2m"] ** 2)))
         return state(lam)
 
-    s = F.aggregate(F.sequence(F.lit(1), F.lit(iterations)), state(big_l), step)
-    u_sq = s["c2a"] * (a * a - b * b) / (b * b)
-    big_a = 1 + u_sq / 16384 * (4096 + u_sq * (-768 + u_sq * (320 - 175 * u_sq)))
-    big_b = u_sq / 1024 * (256 + u_sq * (-128 + u_sq * (74 - 47 * u_sq)))
-    d_sigma = big_b * s["ss"] * (s["c2m"] + big_b / 4 * (
-        s["cs"] * (-1 + 2 * s["c2m"] ** 2)
-        - big_b / 6 * s["c2m"] * (-3 + 4 * s["ss"] ** 2) * (-3 + 4 * s["c2m"] ** 2)))
-    dist = F.lit(b) * big_a * (s["sg"] - d_sigma)
-    return F.when(s["ss"] == 0, F.lit(0.0)).otherwise(dist)
+    def finish(s: Column) -> Column:
+        u_sq = s["c2a"] * (a * a - b * b) / (b * b)
+        big_a = 1 + u_sq / 16384 * (4096 + u_sq * (-768 + u_sq * (320 - 175 * u_sq)))
+        big_b = u_sq / 1024 * (256 + u_sq * (-128 + u_sq * (74 - 47 * u_sq)))
+        d_sigma = big_b * s["ss"] * (s["c2m"] + big_b / 4 * (
+            s["cs"] * (-1 + 2 * s["c2m"] ** 2)
+            - big_b / 6 * s["c2m"] * (-3 + 4 * s["ss"] ** 2) * (-3 + 4 * s["c2m"] ** 2)))
+        return F.when(s["ss"] == 0, F.lit(0.0)).otherwise(F.lit(b) * big_a * (s["sg"] - d_sigma))
+
+    return F.aggregate(F.sequence(F.lit(1), F.lit(iterations)), state(big_l), step, finish)
 
 
 def meridian_distance(lat1, lat2) -> Column:

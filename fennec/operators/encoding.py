@@ -133,6 +133,23 @@ def scalable_by_max(df: DataFrame, cols) -> list[str]:
 
 
 def scalable_by_distinct(df: DataFrame, cols) -> list[str]:
-    """Columns with a distinct count other than 2."""
-    row = df.agg(*[F.count_distinct(F.col(c)).alias(c) for c in cols]).first()
-    return [c for c in cols if row[c] != 2]
+    """Columns with a distinct count other than 2.
+
+    Two plain aggregates instead of one distinct count per column: a column
+    has exactly two distinct values when its minimum and maximum differ and
+    no non-null value lies strictly between them.
+    """
+    cols = list(cols)
+    ranges = df.agg(*[F.min(c).alias(f"lo{i}") for i, c in enumerate(cols)],
+                    *[F.max(c).alias(f"hi{i}") for i, c in enumerate(cols)]).first()
+    between = []
+    for i, c in enumerate(cols):
+        lo, hi = ranges[f"lo{i}"], ranges[f"hi{i}"]
+        if lo is None or lo == hi:
+            between.append(F.lit(0).alias(f"b{i}"))
+        else:
+            x = F.col(c)
+            between.append(F.count_if(x.isNotNull() & (x != F.lit(lo)) & (x != F.lit(hi))).alias(f"b{i}"))
+    inner = df.agg(*between).first()
+    return [c for i, c in enumerate(cols)
+            if ranges[f"lo{i}"] is None or ranges[f"lo{i}"] == ranges[f"hi{i}"] or inner[f"b{i}"] > 0]
