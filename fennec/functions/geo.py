@@ -67,10 +67,78 @@ def geodesic_distance(lat1, lon1, lat2, lon2, iterations: int = 20) -> Column:
     return F.aggregate(F.sequence(F.lit(1), F.lit(iterations)), state(big_l), step, finish)
 
 
+def _series_distance(c2a: Column, ss: Column, cs: Column, sg: Column, c2m: Column) -> Column:
+    """Vincenty's closing series: metres from the converged auxiliary-sphere quantities."""
+    a, b = WGS84_A, WGS84_B
+    u_sq = c2a * (a * a - b * b) / (b * b)
+    big_a = 1 + u_sq / 16384 * (4096 + u_sq * (-768 + u_sq * (320 - 175 * u_sq)))
+    big_b = u_sq / 1024 * (256 + u_sq * (-128 + u_sq * (74 - 47 * u_sq)))
+    d_sigma = big_b * ss * (c2m + big_b / 4 * (
+        cs * (-1 + 2 * c2m * c2m) - big_b / 6 * c2m * (-3 + 4 * ss * ss) * (-3 + 4 * c2m * c2m)))
+    return F.lit(b) * big_a * (sg - d_sigma)
+
+
 def meridian_distance(lat1, lat2) -> Column:
-    """Distance in metres along a meridian between two latitudes."""
-    zero = F.lit(0.0)
-    return geodesic_distance(lat1, zero, lat2, zero, iterations=2)
+    """Distance in metres along a meridian between two latitudes.
+
+    On a meridian the longitude gap stays 0, so Vincenty's solution needs no
+    iteration: sigma is the gap of the reduced latitudes and cos^2(alpha) is 1.
+    """
+    f = WGS84_F
+    u1 = F.atan(F.lit(1 - f) * F.tan(F.radians(_c(lat1))))
+    u2 = F.atan(F.lit(1 - f) * F.tan(F.radians(_c(lat2))))
+    sg = F.abs(u2 - u1)
+    ss, cs = F.sin(sg), F.cos(sg)
+    c2m = cs - 2 * F.sin(u1) * F.sin(u2)
+    return F.when(ss == 0, F.lit(0.0)).otherwise(_series_distance(F.lit(1.0), ss, cs, sg, c2m))
+
+
+def with_geodesic_distance(df, lat1: str, lon1: str, lat2: str, lon2: str, out: str,
+                           iterations: int = 6):
+    """``df`` with column ``out``: the WGS-84 geodesic distance, iterated as a chain of projections.
+
+    Each Vincenty iteration is a few projections over named intermediate
+    columns, so every quantity is computed once per row and the whole chain
+    compiles into one whole-stage-codegen stage (unlike a higher-order
+    function, which is interpreted).  Each iteration shrinks the error by
+    about the flattening (1/298), so six reach double precision except near
+    antipodes, where Vincenty's method does not converge.
+    """
+    f = WGS84_F
+    cols = list(df.columns)
+    t = df.select(*cols,
+                  F.radians(wrap_degrees(F.col(lon2) - F.col(lon1))).alias("_gL"),
+                  F.atan(F.lit(1 - f) * F.tan(F.radians(F.col(lat1)))).alias("_gu1"),
+                  F.atan(F.lit(1 - f) * F.tan(F.radians(F.col(lat2)))).alias("_gu2"))
+    t = t.select("*", F.sin("_gu1").alias("_gsu1"), F.cos("_gu1").alias("_gcu1"),
+                 F.sin("_gu2").alias("_gsu2"), F.cos("_gu2").alias("_gcu2"), F.col("_gL").alias("_glam"))
+    su1, cu1, su2, cu2, big_l = (F.col(c) for c in ("_gsu1", "_gcu1", "_gsu2", "_gcu2", "_gL"))
+    keep = cols + ["_gL", "_gsu1", "_gcu1", "_gsu2", "_gcu2"]
+
+    def geometry(frame):
+        lam = F.col("_glam")
+        g = frame.select(*keep, "_glam", F.sin(lam).alias("_gsl"), F.cos(lam).alias("_gcl"))
+        sl, cl = F.col("_gsl"), F.col("_gcl")
+        g = g.select(*keep, "_glam", "_gsl",
+                     F.sqrt((cu2 * sl) ** 2 + (cu1 * su2 - su1 * cu2 * cl) ** 2).alias("_gss"),
+                     (su1 * su2 + cu1 * cu2 * cl).alias("_gcs"))
+        ss, cs = F.col("_gss"), F.col("_gcs")
+        g = g.select(*keep, "_glam", "_gss", "_gcs", F.atan2(ss, cs).alias("_gsg"),
+                     F.when(ss == 0, F.lit(0.0)).otherwise(cu1 * cu2 * F.col("_gsl") / ss).alias("_gsa"))
+        c2a = F.lit(1.0) - F.col("_gsa") * F.col("_gsa")
+        return g.select(*keep, "_glam", "_gss", "_gcs", "_gsg", "_gsa", c2a.alias("_gc2a"),
+                        F.when(c2a == 0, F.lit(0.0)).otherwise(F.col("_gcs") - 2 * su1 * su2 / c2a).alias("_gc2m"))
+
+    for _ in range(iterations):
+        g = geometry(t)
+        c2a, c2m = F.col("_gc2a"), F.col("_gc2m")
+        c = F.lit(f / 16) * c2a * (4 + f * (4 - 3 * c2a))
+        new_lam = big_l + (1 - c) * f * F.col("_gsa") * (
+            F.col("_gsg") + c * F.col("_gss") * (c2m + c * F.col("_gcs") * (-1 + 2 * c2m * c2m)))
+        t = g.select(*keep, new_lam.alias("_glam"))
+    g = geometry(t)
+    dist = _series_distance(F.col("_gc2a"), F.col("_gss"), F.col("_gcs"), F.col("_gsg"), F.col("_gc2m"))
+    return g.select(*cols, F.when(F.col("_gss") == 0, F.lit(0.0)).otherwise(dist).alias(out))
 
 
 def equator_distance(lon1, lon2) -> Column:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fennec.functions.datetime import calendar_part, calendar_parts, date_key, iso_weekday
-from fennec.functions.geo import equator_distance, geodesic_distance, meridian_distance
+from fennec.functions.geo import equator_distance, meridian_distance, with_geodesic_distance
 from fennec.operators import filters, joins, profiling
 from fennec.session import scratch_path
 from fennec.sources import ingest, tables
@@ -474,9 +474,9 @@ SELECT id, year(pickup_datetime)::INTEGER AS year, month(pickup_datetime)::INTEG
 def trip_distances(spark: SparkSession, base: str) -> DataFrame:
     """Ellipsoidal, north-south (meridian) and east-west (equator) metres between pickup and drop-off."""
     t = _both_trips(spark, base, *COORDS)
+    t = with_geodesic_distance(t, "pickup_latitude", "pickup_longitude", "dropoff_latitude", "dropoff_longitude",
+                               "geodesic_m")
     return t.select(
-        "id",
-        geodesic_distance("pickup_latitude", "pickup_longitude", "dropoff_latitude", "dropoff_longitude")
-        .alias("geodesic_m"),
+        "id", "geodesic_m",
         meridian_distance("pickup_latitude", "dropoff_latitude").alias("north_south_m"),
         equator_distance("pickup_longitude", "dropoff_longitude").alias("east_west_m"))

@@ -134,3 +134,13 @@ def shelter_outcomes(spark: SparkSession, base: str) -> DataFrame:
 
 def shelter_intake(spark: SparkSession, base: str) -> DataFrame:
     return read_table(spark, base, "shelter_intake")
+
+
+def stream_path(spark: SparkSession, path: str) -> str:
+    """A path the streaming file source accepts: folders as they are, a single file as a one-file glob."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.exists(p) and fs.getFileStatus(p).isFile():
+        return f"{path[:-1]}[{path[-1]}]"
+    return path

@@ -221,3 +221,17 @@ def test_histogram_keeps_empty_bins_and_constant(spark):
     assert [r.trips for r in h] == [1, 0, 0, 2]
     const = spark.createDataFrame([(3.0,), (3.0,)], "x double")
     assert [r.trips for r in profiling.histogram(const, "x", 3).orderBy("bin").collect()] == [2, 0, 0]
+
+
+def test_projection_chain_geodesic_matches_plain_python(spark):
+    rnd = random.Random(11)
+    pts = [(rnd.uniform(40.5, 41), rnd.uniform(-74.2, -73.7), rnd.uniform(40.5, 41), rnd.uniform(-74.2, -73.7))
+           for _ in range(200)]
+    pts += [(0.0, 0.0, 0.0, 1.0), (0.0, 0.0, 1.0, 0.0), (0.0, 0.0, 40.75, -73.98), (40.7, -73.9, 40.7, -73.9),
+            (-33.9, 151.2, 51.5, -0.1)]
+    df = spark.createDataFrame(pts, "a double, b double, c double, d double")
+    got = geo.with_geodesic_distance(df, "a", "b", "c", "d", "g") \
+        .select("g", geo.meridian_distance("a", "c").alias("ns")).collect()
+    for (a, b, c, d), r in zip(pts, got):
+        assert r.g == pytest.approx(geo.vincenty_reference(a, b, c, d), rel=1e-9, abs=1e-6)
+        assert r.ns == pytest.approx(geo.vincenty_reference(a, 0.0, c, 0.0), rel=1e-9, abs=1e-6)
