@@ -226,3 +226,10 @@ OUTCOME_PROFILE_SQL = f"""WITH l AS (
 c AS (SELECT dimension, value, outcome_type, count(*) AS records FROM l GROUP BY ALL)
 SELECT dimension, value, outcome_type, records, records / sum(records) OVER (PARTITION BY dimension, value) AS share
 FROM c"""
+
+
+def outcome_stratified_folds(spark: SparkSession, base: str, k: int = 2, seed: int = 0) -> DataFrame:
+    """Two shuffled folds of training records; within each outcome class the sizes differ by at most one."""
+    from fennec.operators.splits import stratified_folds
+    train = tables.shelter_outcomes(spark, base).select("animal_id", "outcome_type")
+    return stratified_folds(train, "outcome_type", "animal_id", k, seed).select("animal_id", "fold")

@@ -25,3 +25,18 @@ CASES = [
 def test_matches_reference_sql(spark, job, sql, sf):
     base = data_dir(sf)
     assert_same(job(spark, base), duck(base).execute(sql).df())
+
+
+@pytest.mark.parametrize("sf", ["sf0.01", "odd"])
+def test_outcome_folds_balanced_and_stable(spark, sf):
+    from pyspark.sql import functions as F
+    base = data_dir(sf)
+    folds = S.outcome_stratified_folds(spark, base)
+    train = spark.read.parquet(base + "/shelter_outcomes.parquet")
+    joined = folds.join(train.select("animal_id", "outcome_type"), "animal_id")
+    assert folds.count() == train.count() == folds.select("animal_id").distinct().count()
+    sizes = joined.groupBy("outcome_type").agg(F.sum((F.col("fold") == 0).cast("int")).alias("a"),
+                                               F.sum((F.col("fold") == 1).cast("int")).alias("b")).collect()
+    assert all(abs(r.a - r.b) <= 1 for r in sizes)
+    again = S.outcome_stratified_folds(spark, base)
+    assert folds.exceptAll(again).count() == 0
