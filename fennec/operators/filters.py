@@ -17,23 +17,28 @@ CITY_LON = (-74.2, -73.7)
 TRIP_POINTS = (("pickup_latitude", "pickup_longitude"), ("dropoff_latitude", "dropoff_longitude"))
 
 
-def _no_nan(col: Column) -> Column:
-    return F.nanvl(col, F.lit(None).cast("double"))
+def point_inside(lat: str, lon: str, lat_box=CITY_LAT, lon_box=CITY_LON) -> Column:
+    """True when the point lies strictly inside the box; null or NaN is never inside.
 
+    Plain comparisons, so a filter reaches the Parquet scan.  Spark orders NaN
+    above every number, so ``x < upper`` already rejects NaN; null compares to
+    null, which a filter treats as false.
+    """
+    la, lo = F.col(lat), F.col(lon)
+    return (la > lat_box[0]) & (la < lat_box[1]) & (lo > lon_box[0]) & (lo < lon_box[1])
 
-def point_inside(lat: str, lon: str, lat_box=CITY_LAT, lon_box=CITY_LON) -> Column:
-    """True when the point lies strictly inside the box; null or NaN is never inside."""
-    la, lo = _no_nan(F.col(lat)), _no_nan(F.col(lon))
-    inside = (la > lat_box[0]) & (la < lat_box[1]) & (lo > lon_box[0]) & (lo < lon_box[1])
-    return F.coalesce(inside, F.lit(False))
+
+def inside_condition(points=TRIP_POINTS, lat_box=CITY_LAT, lon_box=CITY_LON) -> Column:
+    cond = None
+    for lat, lon in points:
+        part = point_inside(lat, lon, lat_box, lon_box)
+        cond = part if cond is None else cond & part
+    return cond
 
 
 def inside_bbox(df: DataFrame, points=TRIP_POINTS, lat_box=CITY_LAT, lon_box=CITY_LON) -> DataFrame:
     """Rows whose every point lies strictly inside the box."""
-    cond = F.lit(True)
-    for lat, lon in points:
-        cond = cond & point_inside(lat, lon, lat_box, lon_box)
-    return df.where(cond)
+    return df.where(inside_condition(points, lat_box, lon_box))
 
 
 def outside_bbox(df: DataFrame, points=TRIP_POINTS, lat_box=CITY_LAT, lon_box=CITY_LON) -> DataFrame:
@@ -42,11 +47,12 @@ def outside_bbox(df: DataFrame, points=TRIP_POINTS, lat_box=CITY_LAT, lon_box=CI
     Not the complement of ``inside_bbox``: a point exactly on an edge is in
     neither, and a null or NaN coordinate makes nothing outside.
     """
-    cond = F.lit(False)
+    cond = None
     for lat, lon in points:
-        la, lo = _no_nan(F.col(lat)), _no_nan(F.col(lon))
-        cond = cond | F.coalesce((la < lat_box[0]) | (la > lat_box[1]) | (lo < lon_box[0]) | (lo > lon_box[1]),
-                                 F.lit(False))
+        for col, (low, high) in ((lat, lat_box), (lon, lon_box)):
+            x = F.col(col)
+            part = (x < low) | ((x > high) & ~F.isnan(x))
+            cond = part if cond is None else cond | part
     return df.where(cond)
 
 

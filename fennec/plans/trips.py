@@ -32,7 +32,7 @@ TRIP_INGEST_SQL = "SELECT DISTINCT * EXCLUDE (dropoff_datetime) FROM taxi_trips"
 
 def city_trips(spark: SparkSession, base: str) -> DataFrame:
     """Trips with both ends strictly inside the city box."""
-    return filters.inside_bbox(tables.trips(spark, base)).select(*BOX_COLUMNS)
+    return tables.trips(spark, base, filters.inside_condition()).select(*BOX_COLUMNS)
 
 
 CITY_TRIPS_SQL = f"""WITH {_TRIPS}
@@ -42,7 +42,8 @@ FROM t WHERE {_INSIDE}"""
 
 def far_trips(spark: SparkSession, base: str) -> DataFrame:
     """Trips with any coordinate strictly outside the city box."""
-    return filters.outside_bbox(tables.trips(spark, base)).select(*BOX_COLUMNS)
+    raw = tables.read_table(spark, base, "taxi_trips")
+    return tables.one_per_key(filters.outside_bbox(raw)).select(*BOX_COLUMNS)
 
 
 FAR_TRIPS_SQL = """WITH t AS (SELECT DISTINCT * FROM taxi_trips),
@@ -240,7 +241,7 @@ SELECT g.bin, lo + g.bin * ((hi - lo) / 100) AS lower, lo + (g.bin + 1) * ((hi -
 
 def duration_by_passengers(spark: SparkSession, base: str) -> DataFrame:
     """Duration distribution on shared one-minute bins within each passenger count (under 3 hours)."""
-    t = tables.trips(spark, base).where(F.col("trip_duration") < 10800)
+    t = tables.trips(spark, base, F.col("trip_duration") < 10800)
     return profiling.grouped_distribution(t, "passenger_count", F.floor(F.col("trip_duration") / 60).cast("int"))
 
 
@@ -312,7 +313,7 @@ FROM t GROUP BY 1, 2, 3"""
 
 def event_day_impact(spark: SparkSession, base: str) -> DataFrame:
     """Daily trips and mean duration inside the city, duration outliers removed, event days named."""
-    inside = filters.inside_bbox(tables.trips(spark, base))
+    inside = tables.trips(spark, base, filters.inside_condition())
     kept = filters.sigma_trim(inside, "trip_duration", k=2.0)
     daily = (kept.select(date_key("pickup_datetime").alias("date"), "trip_duration")
              .groupBy("date").agg(F.count(F.lit(1)).alias("trips"), F.avg("trip_duration").alias("mean_duration")))

@@ -105,9 +105,15 @@ def one_per_key(df: DataFrame, key: str = "id") -> DataFrame:
     return df.dropDuplicates([key])
 
 
-def trips(spark: SparkSession, base: str) -> DataFrame:
-    """Completed trips, one row per id."""
-    return one_per_key(read_table(spark, base, "taxi_trips"))
+def trips(spark: SparkSession, base: str, where=None) -> DataFrame:
+    """Completed trips, one row per id.
+
+    ``where`` filters before the de-duplication: repeated rows of an id are
+    exact copies, so this is the same result, and the filter reaches the scan
+    instead of running after a shuffle of every row.
+    """
+    raw = read_table(spark, base, "taxi_trips")
+    return one_per_key(raw if where is None else raw.where(where))
 
 
 def requests(spark: SparkSession, base: str) -> DataFrame:
