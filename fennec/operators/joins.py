@@ -13,8 +13,22 @@ from pyspark.sql import functions as F
 from fennec.session import broadcast_limit_rows
 
 
+def _adaptive(df: DataFrame) -> bool:
+    return df.sparkSession.conf.get("spark.sql.adaptive.enabled", "true").lower() == "true"
+
+
 def sized_broadcast(lookup: DataFrame, max_rows: int | None = None) -> DataFrame:
-    """``broadcast(lookup)`` when it has at most ``max_rows`` rows, else ``lookup`` as is."""
+    """The lookup side of a join, broadcast only when it is known to be small.
+
+    With adaptive execution the lookup's shuffle stage is materialised first
+    and Spark broadcasts it only if its measured size is under
+    ``spark.sql.adaptive.autoBroadcastJoinThreshold``; otherwise the join
+    stays a sort-merge join whose skewed partitions are split.  Without
+    adaptive execution the rows are counted and the hint is given under
+    ``max_rows`` (``fennec.broadcast.maxRows``).
+    """
+    if max_rows is None and _adaptive(lookup):
+        return lookup
     limit = broadcast_limit_rows(lookup.sparkSession) if max_rows is None else max_rows
     n = lookup.limit(limit + 1).count()
     return F.broadcast(lookup) if n <= limit else lookup

@@ -13,16 +13,24 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 
-def column_profile(df: DataFrame, cols=None, approximate: bool = False, rsd: float = 0.01) -> DataFrame:
+def _sketchable(df: DataFrame, c: str) -> Column:
+    """The column in a type the HLL sketch accepts (integers, text); others as their text form."""
+    kind = df.schema[c].dataType.simpleString()
+    return F.col(c) if kind in ("int", "bigint", "string", "binary") else F.col(c).cast("string")
+
+
+def column_profile(df: DataFrame, cols=None, approximate: bool = False, lg_k: int = 14) -> DataFrame:
     """Per column: Spark type name, distinct non-null values, nulls and row count.
 
-    ``approximate`` replaces the exact distinct count with HyperLogLog++ at
-    relative standard deviation ``rsd`` for very large inputs.
+    ``approximate`` replaces the exact distinct count with a mergeable HLL
+    sketch of 2^lg_k registers (about 0.8% relative error at 14), whose
+    memory does not grow with the input.
     """
     cols = list(cols or df.columns)
     aggs = [F.count(F.lit(1)).alias("_rows")]
     for i, c in enumerate(cols):
-        distinct = F.approx_count_distinct(c, rsd) if approximate else F.count_distinct(F.col(c))
+        distinct = (F.hll_sketch_estimate(F.hll_sketch_agg(_sketchable(df, c), lg_k)) if approximate
+                    else F.count_distinct(F.col(c)))
         aggs += [distinct.alias(f"_d{i}"), F.count_if(F.col(c).isNull()).alias(f"_n{i}")]
     wide = df.agg(*aggs)
     name = "approx_distinct" if approximate else "distinct_values"

@@ -481,3 +481,4 @@ def trip_distances(spark: SparkSession, base: str) -> DataFrame:
         "id", "geodesic_m",
         meridian_distance("pickup_latitude", "dropoff_latitude").alias("north_south_m"),
         equator_distance("pickup_longitude", "dropoff_longitude").alias("east_west_m"))
+

@@ -235,3 +235,22 @@ def test_projection_chain_geodesic_matches_plain_python(spark):
     for (a, b, c, d), r in zip(pts, got):
         assert r.g == pytest.approx(geo.vincenty_reference(a, b, c, d), rel=1e-9, abs=1e-6)
         assert r.ns == pytest.approx(geo.vincenty_reference(a, 0.0, c, 0.0), rel=1e-9, abs=1e-6)
+
+
+def _plan(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_lookup_join_broadcasts_only_under_the_row_bound(spark):
+    from fennec.operators import joins
+    big = spark.range(0, 200000).select((F.col("id") % 1000).alias("k"), F.col("id").alias("v"))
+    lookup = big.groupBy("k").agg(F.count(F.lit(1)).alias("n"))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        small = joins.lookup_join(big, lookup, "k", "left", max_rows=5000)
+        large = joins.lookup_join(big, lookup, "k", "left", max_rows=10)
+        assert "BroadcastHashJoin" in _plan(small)
+        assert "BroadcastHashJoin" not in _plan(large)
+        assert small.count() == large.count() == 200000
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")

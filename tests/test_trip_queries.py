@@ -40,3 +40,30 @@ CASES = [
 def test_matches_reference_sql(spark, job, sql, sf):
     base = data_dir(sf)
     assert_same(job(spark, base), duck(base).execute(sql).df())
+
+
+@pytest.mark.parametrize("sf", ["sf0.01", "sf0.1", "odd"])
+def test_approximate_profile_within_bounds(spark, sf):
+    base = data_dir(sf)
+    exact = {r["column"]: r for r in T.column_profile(spark, base).collect()}
+    for r in T.approximate_column_profile(spark, base).collect():
+        e = exact[r["column"]]
+        assert (r.data_type, r.null_values, r.row_count) == (e.data_type, e.null_values, e.row_count)
+        d = e.distinct_values
+        assert abs(r.approx_distinct - d) <= (50 if d <= 1000 else 0.05 * d)
+
+
+@pytest.mark.parametrize("sf", ["sf0.01", "odd"])
+def test_approximate_quantiles_within_rank_bound(spark, sf):
+    base = data_dir(sf)
+    from fennec.sources import tables
+    values = sorted(r.trip_duration for r in tables.trips(spark, base).select("trip_duration").collect())
+    n = len(values)
+    rows = sorted(T.approximate_duration_quantiles(spark, base).collect(), key=lambda r: r.p)
+    assert rows[0].duration == values[0] and rows[-1].duration == values[-1]
+    assert all(a.duration <= b.duration for a, b in zip(rows, rows[1:]))
+    for r in rows:
+        lo = sum(1 for v in values if v < r.duration)
+        hi = sum(1 for v in values if v <= r.duration)
+        target = r.p / 100 * n
+        assert r.duration in values and lo - 0.001 * n - 1 <= target <= hi + 0.001 * n + 1
