@@ -2,9 +2,8 @@
 
 Boosting trains a fixed budget of rounds, reads the validation loss after
 every round with ``evaluateEachIteration`` (one distributed pass), picks the
-best round with a patience rule, and refits to that round when it is
-earlier than the budget (the refit with the same seed reproduces the first
-trees).  Presets keep the original large budgets next to small ones that
+best round with a patience rule, and predicts with the trees up to that
+round.  Presets keep the original large budgets next to small ones that
 suit interactive runs.
 """
 
@@ -50,25 +49,45 @@ def best_iteration(losses, patience: int) -> int:
     return max(best_round, 1)
 
 
+def predict_first_trees(model, df: DataFrame, rounds: int, out: str = "prediction") -> DataFrame:
+    """Predictions of a boosted regressor cut to its first ``rounds`` trees: sum of weight * tree output.
+
+    The per-tree predictions are chained projections, evaluated in one pass.
+    """
+    trees, weights = model.trees[:rounds], model.treeWeights[:rounds]
+    scored = df
+    for i, tree in enumerate(trees):
+        scored = tree.copy().setFeaturesCol(model.getFeaturesCol()).setPredictionCol(f"_tree{i}").transform(scored)
+    total = sum((F.lit(w) * F.col(f"_tree{i}") for i, w in enumerate(weights)), F.lit(0.0))
+    return scored.withColumn(out, total).drop(*[f"_tree{i}" for i in range(len(trees))])
+
+
 @dataclass
 class BoostedFit:
     model: object
     best_round: int
     losses: list = field(default_factory=list)
 
+    def transform(self, df: DataFrame) -> DataFrame:
+        """Predictions at the best round (column ``prediction``)."""
+        if self.best_round >= self.model.getNumTrees:
+            return self.model.transform(df)
+        return predict_first_trees(self.model, df, self.best_round)
+
 
 def fit_boosted_regressor(train: DataFrame, valid: DataFrame | None, params: dict, patience: int,
                           label: str = "label", features: str = "features") -> BoostedFit:
-    """Boosted regression trees, early-stopped on ``valid`` when given."""
-    est = GBTRegressor(featuresCol=features, labelCol=label, **params)
-    model = est.fit(train)
+    """Boosted regression trees, early-stopped on ``valid`` when given.
+
+    The budget is trained once; the validation loss after every round comes
+    from one ``evaluateEachIteration`` pass, and predictions use the trees up
+    to the best round, so no refit is needed.
+    """
+    model = GBTRegressor(featuresCol=features, labelCol=label, **params).fit(train)
     if valid is None:
-        return BoostedFit(model, params.get("maxIter", 20), [])
+        return BoostedFit(model, model.getNumTrees, [])
     losses = list(model.evaluateEachIteration(valid, "squared"))
-    best = best_iteration(losses, patience)
-    if best < len(losses):
-        model = GBTRegressor(featuresCol=features, labelCol=label, **{**params, "maxIter": best}).fit(train)
-    return BoostedFit(model, best, losses)
+    return BoostedFit(model, best_iteration(losses, patience), losses)
 
 
 def non_negative(col) -> F.Column:

@@ -29,7 +29,7 @@ def test_holdout_model_beats_median(spark):
     base = data_dir(BASE)
     data = trip_model.load_model_data(spark, base)
     fit, fit_part, valid = trip_model.holdout_fit(data)
-    m = evaluation.regression_metrics(trip_model.scored(fit.model, valid), "prediction", "duration")
+    m = evaluation.regression_metrics(trip_model.scored(fit, valid), "prediction", "duration")
     assert m["rmse"] >= m["mae"]
     assert m["mae"] < evaluation.median_baseline_mae(fit_part, valid, "duration")
 
@@ -97,3 +97,16 @@ def test_exact_neighbours_match_brute_force(spark):
     for q, qv in query:
         dist = sorted(((sum((a - b) ** 2 for a, b in zip(qv, tv))) ** 0.5, t) for t, _, tv in train)
         assert sorted(got[q]) == sorted(t for _, t in dist[:5]), q
+
+
+def test_first_trees_prediction_equals_shorter_fit(spark):
+    rows = [(float(i % 17), float((i * 7) % 11), float(i % 5 + (i % 17) * 2)) for i in range(600)]
+    df = models.assemble(spark.createDataFrame(rows, "a double, b double, label double"), ["a", "b"])
+    params = dict(maxIter=8, maxDepth=3, stepSize=0.3, subsamplingRate=1.0, featureSubsetStrategy="all", seed=1)
+    full = models.fit_boosted_regressor(df, None, params, 10).model
+    short = models.fit_boosted_regressor(df, None, {**params, "maxIter": 3}, 10).model
+    got = models.predict_first_trees(full, df, 3).select("prediction").collect()
+    want = short.transform(df).select("prediction").collect()
+    assert all(abs(a[0] - b[0]) < 1e-9 for a, b in zip(got, want))
+    every = models.predict_first_trees(full, df, 8).select("prediction").collect()
+    assert all(abs(a[0] - b[0]) < 1e-9 for a, b in zip(every, full.transform(df).select("prediction").collect()))
