@@ -142,7 +142,7 @@ def forest_classifier(train: DataFrame, trees: int = 10, depth: int = 8, seed: i
                                   maxDepth=depth, minInstancesPerNode=2, seed=seed).fit(train)
 
 
-def network_classifier(train: DataFrame, n_features: int, classes: int, hidden=(100, 5, 100), max_iter: int = 200,
+def network_classifier(train: DataFrame, n_features: int, classes: int, hidden=(100, 5, 100), max_iter: int = 50,
                        seed: int = 0, label: str = "label", features: str = "features"):
     """Feed-forward network with a softmax output layer."""
     layers = [n_features, *hidden, classes]
