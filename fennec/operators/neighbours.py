@@ -25,8 +25,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 
-def _distance(a: Column, b: Column) -> Column:
-    return F.sqrt(F.aggregate(F.zip_with(a, b, lambda x, y: (x - y) * (x - y)), F.lit(0.0), lambda s, v: s + v))
+def _distance(a: Column, b: Column, dims: int | None = None) -> Column:
+    """Euclidean distance of two arrays.  With ``dims`` known the sum is unrolled into plain
+    arithmetic, which runs in generated code; otherwise a higher-order function is used."""
+    if dims is None:
+        return F.sqrt(F.aggregate(F.zip_with(a, b, lambda x, y: (x - y) * (x - y)), F.lit(0.0), lambda s, v: s + v))
+    terms = [(F.get(a, i) - F.get(b, i)) * (F.get(a, i) - F.get(b, i)) for i in range(dims)]
+    return F.sqrt(sum(terms[1:], terms[0]))
 
 
 def _top_k(pairs: DataFrame, k: int) -> DataFrame:
@@ -45,8 +50,8 @@ def exact_neighbours(train: DataFrame, query: DataFrame, k: int = 5, rings: int
     pivot = F.array(*[F.lit(float(v or 0.0)) for v in mean])
     n = train.count()
     rings = rings or max(1, n // 64)
-    tr = train.withColumn("d0", _distance(F.col("vec"), pivot))
-    qr = query.withColumn("d0", _distance(F.col("vec"), pivot))
+    tr = train.withColumn("d0", _distance(F.col("vec"), pivot, dims))
+    qr = query.withColumn("d0", _distance(F.col("vec"), pivot, dims))
     lo, hi = tr.agg(F.min("d0"), F.max("d0")).first()
     width = max((hi - lo) / rings, 1e-12)
 
@@ -61,7 +66,7 @@ def exact_neighbours(train: DataFrame, query: DataFrame, k: int = 5, rings: int
         span = q.select("q", F.col("vec").alias("qv"), F.explode(F.sequence(
             F.greatest(lo_col, F.lit(first_ring)), F.least(hi_col, F.lit(last_ring)))).alias("ring"))
         joined = span.join(tr.select("t", "label", "vec", "ring"), "ring")
-        return joined.select("q", "t", "label", _distance(F.col("qv"), F.col("vec")).alias("dist"))
+        return joined.select("q", "t", "label", _distance(F.col("qv"), F.col("vec"), dims).alias("dist"))
 
     near = candidates(qr.where(F.col("ring").between(first_ring - 1, last_ring + 1)),
                       F.col("ring") - 1, F.col("ring") + 1)
@@ -89,8 +94,9 @@ def approximate_neighbours(train: DataFrame, query: DataFrame, k: int = 5, bucke
 
     t = keyed(train, "t").withColumnRenamed("vec", "tvec")
     q = keyed(query, "q").withColumnRenamed("vec", "qvec")
+    dims = len(train.select("vec").first()[0])
     pairs = q.join(t, ["tab", "hv"]).select("q", "t", "label", "qvec", "tvec").dropDuplicates(["q", "t"])
-    scored = pairs.select("q", "t", "label", _distance(F.col("qvec"), F.col("tvec")).alias("dist"))
+    scored = pairs.select("q", "t", "label", _distance(F.col("qvec"), F.col("tvec"), dims).alias("dist"))
     return _top_k(scored, k)
 
 
