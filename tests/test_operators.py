@@ -254,3 +254,17 @@ def test_lookup_join_broadcasts_only_under_the_row_bound(spark):
         assert small.count() == large.count() == 200000
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_relational_helpers(spark):
+    from fennec.operators import relational as rel
+    df = spark.createDataFrame([("a", "1", None, "T"), ("b", "2", 3.0, "0.5")], "k string, n string, x double, w string")
+    assert rel.slice_and_rename(df, 0, 2, ["key", "num"]).columns == ["key", "num"]
+    assert [r.n for r in rel.cast_columns(df, ["n"], "int").collect()] == [1, 2]
+    with pytest.raises(Exception):
+        rel.cast_columns(df, ["k"], "int").collect()
+    assert [r.x for r in rel.fill_missing(df, 0).collect()] == [0.0, 3.0]
+    assert [r.w for r in rel.replace_values(df, ["w"], {"T": "0"}).collect()] == ["0", "0.5"]
+    assert [r.k for r in rel.head_rows(df, "k", 1).collect()] == ["a"]
+    assert rel.union_distinct(df, df).count() == 2
+    assert sorted(r.value for r in rel.stack_columns(df, ["k", "n"]).collect()) == ["1", "2", "a", "b"]
