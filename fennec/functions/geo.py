@@ -158,7 +158,7 @@ def round_half_even(col: Column | str, digits: int = 3) -> Column:
     return F.rint(_c(col) * F.lit(scale)) / F.lit(scale)
 
 
-def vincenty_reference(lat1: float, lon1: float, lat2: float, lon2: float, iterations: int = 200) -> float:
+def vincenty_plain(lat1: float, lon1: float, lat2: float, lon2: float, iterations: int = 200) -> float:
     """Plain-Python Vincenty inverse, the brute-force check for the Column version."""
     a, f, b = WGS84_A, WGS84_F, WGS84_B
     big_l = math.radians((lon2 - lon1 + 180.0) % 360.0 - 180.0)

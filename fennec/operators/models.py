@@ -20,12 +20,12 @@ from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Boosted regression presets.  The "reference" ones carry the original budgets.
-LEAFWISE_REFERENCE = dict(maxIter=50000, maxDepth=5, stepSize=0.05, featureSubsetStrategy="0.9",
+# Boosted regression presets: full-length budgets for production runs, quick ones for interactive runs.
+LEAFWISE_FULL = dict(maxIter=50000, maxDepth=5, stepSize=0.05, featureSubsetStrategy="0.9",
                           subsamplingRate=0.8, seed=0)
 LEAFWISE_QUICK = dict(maxIter=40, maxDepth=5, stepSize=0.1, featureSubsetStrategy="0.9", subsamplingRate=0.8,
                       seed=0)
-DEEP_REFERENCE = dict(maxIter=10000, maxDepth=12, minInstancesPerNode=150, subsamplingRate=0.7,
+DEEP_FULL = dict(maxIter=10000, maxDepth=12, minInstancesPerNode=150, subsamplingRate=0.7,
                       featureSubsetStrategy="0.3", stepSize=0.05, seed=0)
 DEEP_QUICK = dict(maxIter=30, maxDepth=12, minInstancesPerNode=150, subsamplingRate=0.7,
                   featureSubsetStrategy="0.3", stepSize=0.1, seed=0)

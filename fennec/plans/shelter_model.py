@@ -23,7 +23,7 @@ from fennec.sources import tables
 CLASSES = jobs.OUTCOME_CLASSES
 PROB_COLUMNS = ("adoption", "died", "euthanasia", "return_to_owner", "transfer")
 BOOSTED = dict(maxIter=20, maxDepth=4, stepSize=0.1, subsamplingRate=0.8, seed=0)
-BOOSTED_REFERENCE = dict(maxIter=1000, maxDepth=6, stepSize=0.3, seed=0)
+BOOSTED_FULL = dict(maxIter=1000, maxDepth=6, stepSize=0.3, seed=0)
 
 
 @dataclass

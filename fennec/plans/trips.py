@@ -14,7 +14,7 @@ from fennec.sources import ingest, tables
 COORDS = ("pickup_latitude", "pickup_longitude", "dropoff_latitude", "dropoff_longitude")
 BOX_COLUMNS = ("id",) + COORDS + ("trip_duration",)
 
-# The distinct-trip views the reference SQL starts from.
+# The distinct-trip views the expected-result SQL starts from.
 _TRIPS = "t AS (SELECT DISTINCT * FROM taxi_trips)"
 _REQUESTS = "r AS (SELECT DISTINCT * FROM taxi_requests)"
 _BOX = ("{p}_latitude > 40.5 AND {p}_latitude < 41 AND {p}_longitude > -74.2 AND {p}_longitude < -73.7 "

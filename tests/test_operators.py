@@ -84,7 +84,7 @@ def test_geodesic_matches_plain_python(spark):
     df = spark.createDataFrame(pts, "a double, b double, c double, d double")
     got = df.select(geo.geodesic_distance("a", "b", "c", "d").alias("g")).collect()
     for (a, b, c, d), r in zip(pts, got):
-        assert r.g == pytest.approx(geo.vincenty_reference(a, b, c, d), rel=1e-9, abs=1e-6)
+        assert r.g == pytest.approx(geo.vincenty_plain(a, b, c, d), rel=1e-9, abs=1e-6)
 
 
 def test_box_edges_and_nan(spark):
@@ -233,8 +233,8 @@ def test_projection_chain_geodesic_matches_plain_python(spark):
     got = geo.with_geodesic_distance(df, "a", "b", "c", "d", "g") \
         .select("g", geo.meridian_distance("a", "c").alias("ns")).collect()
     for (a, b, c, d), r in zip(pts, got):
-        assert r.g == pytest.approx(geo.vincenty_reference(a, b, c, d), rel=1e-9, abs=1e-6)
-        assert r.ns == pytest.approx(geo.vincenty_reference(a, 0.0, c, 0.0), rel=1e-9, abs=1e-6)
+        assert r.g == pytest.approx(geo.vincenty_plain(a, b, c, d), rel=1e-9, abs=1e-6)
+        assert r.ns == pytest.approx(geo.vincenty_plain(a, 0.0, c, 0.0), rel=1e-9, abs=1e-6)
 
 
 def _plan(df):

@@ -1,4 +1,4 @@
-"""Route and trip-preparation jobs against their reference SQL."""
+"""Route and trip-preparation jobs against their expected-result SQL."""
 
 import pytest
 
@@ -22,6 +22,6 @@ CASES = [
 
 @pytest.mark.parametrize("sf", ["sf0.01", "odd"])
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql(spark, job, sql, sf):
+def test_matches_expected_sql(spark, job, sql, sf):
     base = data_dir(sf)
     assert_same(job(spark, base), duck(base).execute(sql).df())

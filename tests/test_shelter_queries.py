@@ -1,4 +1,4 @@
-"""Shelter jobs against their reference SQL, on the regular and the odd table sets."""
+"""Shelter jobs against their expected-result SQL, on the regular and the odd table sets."""
 
 import pytest
 
@@ -22,7 +22,7 @@ CASES = [
 
 @pytest.mark.parametrize("sf", ["sf0.01", "sf0.1", "odd"])
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql(spark, job, sql, sf):
+def test_matches_expected_sql(spark, job, sql, sf):
     base = data_dir(sf)
     assert_same(job(spark, base), duck(base).execute(sql).df())
 
