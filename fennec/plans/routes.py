@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from fennec.functions.arrays import route_counts, split_locations, split_number_steps, split_text_steps, \
     turn_directions, count_members
 from fennec.functions.geo import round_half_even
-from fennec.operators import filters, joins
+from fennec.operators import filters
 from fennec.operators.encoding import frequency_encode
 from fennec.operators.peaks import find_peaks
 from fennec.session import scratch_path

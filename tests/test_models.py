@@ -1,9 +1,8 @@
 """Model jobs: shapes, probability rules and beating simple baselines."""
 
-import pytest
 from pyspark.sql import functions as F
 
-from fennec.operators import evaluation, models, splits
+from fennec.operators import evaluation, models
 from fennec.plans import shelter_model, trip_model
 from tests.conftest import data_dir
 

@@ -1,6 +1,5 @@
 """Hand-worked cases and brute-force checks for individual operators."""
 
-import math
 import random
 
 import pytest
