@@ -8,6 +8,9 @@ adjacent rings gives each query an upper bound r (its k-th distance among
 those candidates); a second join against the rings within r then contains
 every true neighbour.  Queries that found fewer than k candidates first
 search all rings, which is exact and only as costly as the data forces.
+Training rows of a crowded ring are split into blocks of bounded size and
+each query visits every block of its rings, so a ring holding a large share
+of the rows is spread over many tasks instead of one.
 
 Approximate search joins rows sharing a bucket of random-projection LSH in
 any hash table, so cost falls with fewer, narrower buckets at the price of
@@ -25,13 +28,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 
-def _distance(a: Column, b: Column, dims: int | None = None) -> Column:
-    """Euclidean distance of two arrays.  With ``dims`` known the sum is unrolled into plain
-    arithmetic, which runs in generated code; otherwise a higher-order function is used."""
-    if dims is None:
-        return F.sqrt(F.aggregate(F.zip_with(a, b, lambda x, y: (x - y) * (x - y)), F.lit(0.0), lambda s, v: s + v))
-    terms = [(F.get(a, i) - F.get(b, i)) * (F.get(a, i) - F.get(b, i)) for i in range(dims)]
-    return F.sqrt(sum(terms[1:], terms[0]))
+def _distance(a: str, b: str | list[float], dims: int) -> Column:
+    """Euclidean distance of array column ``a`` to array column ``b`` or to a fixed point.
+
+    The sum is unrolled into plain arithmetic, which runs in generated code,
+    and written as one SQL expression so that it is parsed once on the JVM
+    instead of being assembled term by term.
+    """
+    def other(i: int) -> str:
+        return f"{b}[{i}]" if isinstance(b, str) else f"({float(b[i]):.17E}D)"
+
+    terms = [f"({a}[{i}] - {other(i)}) * ({a}[{i}] - {other(i)})" for i in range(dims)]
+    return F.expr(f"sqrt({' + '.join(terms)})")
 
 
 def _top_k(pairs: DataFrame, k: int) -> DataFrame:
@@ -39,7 +47,8 @@ def _top_k(pairs: DataFrame, k: int) -> DataFrame:
     return pairs.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") <= k).drop("_rn")
 
 
-def exact_neighbours(train: DataFrame, query: DataFrame, k: int = 5, rings: int | None = None) -> DataFrame:
+def exact_neighbours(train: DataFrame, query: DataFrame, k: int = 5, rings: int | None = None,
+                     block_rows: int = 256) -> DataFrame:
     """The ``k`` nearest training rows of each query row by Euclidean distance (ties by training key).
 
     ``train`` has columns ``t`` (key), ``label`` and ``vec`` (array<double>);
@@ -47,11 +56,11 @@ def exact_neighbours(train: DataFrame, query: DataFrame, k: int = 5, rings: int
     """
     dims = len(train.select("vec").first()[0])
     mean = train.agg(*[F.avg(F.get("vec", i)) for i in range(dims)]).first()
-    pivot = F.array(*[F.lit(float(v or 0.0)) for v in mean])
+    pivot = [float(v or 0.0) for v in mean]
     n = train.count()
     rings = rings or max(1, n // 64)
-    tr = train.withColumn("d0", _distance(F.col("vec"), pivot, dims))
-    qr = query.withColumn("d0", _distance(F.col("vec"), pivot, dims))
+    tr = train.withColumn("d0", _distance("vec", pivot, dims))
+    qr = query.withColumn("d0", _distance("vec", pivot, dims))
     lo, hi = tr.agg(F.min("d0"), F.max("d0")).first()
     width = max((hi - lo) / rings, 1e-12)
 
@@ -61,12 +70,24 @@ def exact_neighbours(train: DataFrame, query: DataFrame, k: int = 5, rings: int
     tr = tr.withColumn("ring", ring(F.col("d0")))
     qr = qr.withColumn("ring", ring(F.col("d0")))
     first_ring, last_ring = tr.agg(F.min("ring"), F.max("ring")).first()
+    # A crowded ring is split into blocks of about ``block_rows`` training rows; each query
+    # visits every block of the rings it spans, so no join key holds more than one block.
+    blocks = tr.groupBy("ring").agg(F.ceil(F.count(F.lit(1)) / F.lit(block_rows)).cast("int").alias("blocks"))
+    tr = (tr.join(blocks, "ring")
+          .withColumn("block", F.pmod(F.xxhash64(F.col("t")), F.col("blocks").cast("long")).cast("int"))
+          .select("t", "label", "vec", "ring", "block"))
+    parallelism = max(train.sparkSession.sparkContext.defaultParallelism,
+                      int(train.sparkSession.conf.get("spark.sql.shuffle.partitions")))
 
     def candidates(q: DataFrame, lo_col: Column, hi_col: Column) -> DataFrame:
         span = q.select("q", F.col("vec").alias("qv"), F.explode(F.sequence(
             F.greatest(lo_col, F.lit(first_ring)), F.least(hi_col, F.lit(last_ring)))).alias("ring"))
-        joined = span.join(tr.select("t", "label", "vec", "ring"), "ring")
-        return joined.select("q", "t", "label", _distance(F.col("qv"), F.col("vec"), dims).alias("dist"))
+        span = (span.join(blocks, "ring")
+                .select("q", "qv", "ring", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block")))
+        # the pairs outnumber the rows on either side, so the spread is fixed rather than sized by bytes
+        span = span.repartition(parallelism, "ring", "block")
+        joined = span.join(tr, ["ring", "block"])
+        return joined.select("q", "t", "label", _distance("qv", "vec", dims).alias("dist"))
 
     near = candidates(qr.where(F.col("ring").between(first_ring - 1, last_ring + 1)),
                       F.col("ring") - 1, F.col("ring") + 1)
@@ -96,7 +117,7 @@ def approximate_neighbours(train: DataFrame, query: DataFrame, k: int = 5, bucke
     q = keyed(query, "q").withColumnRenamed("vec", "qvec")
     dims = len(train.select("vec").first()[0])
     pairs = q.join(t, ["tab", "hv"]).select("q", "t", "label", "qvec", "tvec").dropDuplicates(["q", "t"])
-    scored = pairs.select("q", "t", "label", _distance(F.col("qvec"), F.col("tvec"), dims).alias("dist"))
+    scored = pairs.select("q", "t", "label", _distance("qvec", "tvec", dims).alias("dist"))
     return _top_k(scored, k)
 
 

@@ -103,9 +103,14 @@ class ShelterModelData:
 
 
 def model_data(table: ShelterTable) -> ShelterModelData:
-    """Standardise non-binary columns with training statistics and assemble vectors."""
-    train = table.frame.where((F.col("source") == "train") & F.col("label").isNotNull())
-    test = table.frame.where(F.col("source") == "test")
+    """Standardise non-binary columns with training statistics and assemble vectors.
+
+    The wide indicator projection is written once, so the statistics passes
+    and the two prepared tables read it instead of planning it again.
+    """
+    frame = materialize(table.frame)
+    train = frame.where((F.col("source") == "train") & F.col("label").isNotNull())
+    test = frame.where(F.col("source") == "test")
     scaled = encoding.scalable_by_distinct(train, table.features)
     stats = encoding.fit_standardizer(train, scaled)
 
@@ -118,8 +123,15 @@ def model_data(table: ShelterTable) -> ShelterModelData:
     return ShelterModelData(materialize(prepare(train)), materialize(prepare(test)), table.features, table.classes)
 
 
+_MODEL_DATA: dict = {}
+
+
 def load_model_data(spark: SparkSession, base: str) -> ShelterModelData:
-    return model_data(load_shelter_table(spark, base))
+    """Model inputs of the shelter tables under ``base``, reused within one application."""
+    key = (spark.sparkContext.applicationId, base)
+    if key not in _MODEL_DATA:
+        _MODEL_DATA[key] = model_data(load_shelter_table(spark, base))
+    return _MODEL_DATA[key]
 
 
 def probability_columns(df: DataFrame, classes: list[str], probs: str = "probs") -> list:

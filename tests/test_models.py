@@ -109,3 +109,21 @@ def test_first_trees_prediction_equals_shorter_fit(spark):
     assert all(abs(a[0] - b[0]) < 1e-9 for a, b in zip(got, want))
     every = models.predict_first_trees(full, df, 8).select("prediction").collect()
     assert all(abs(a[0] - b[0]) < 1e-9 for a, b in zip(every, full.transform(df).select("prediction").collect()))
+
+
+def test_exact_neighbours_split_crowded_rings_match_brute_force(spark):
+    import random
+    rnd = random.Random(11)
+    # a third of the training rows sit on one point, so one ring holds far more rows than the rest
+    train = [(f"t{i}", float(i % 5), [1.0, 1.0, 1.0] if i % 3 == 0 else [rnd.uniform(-2, 2) for _ in range(3)])
+             for i in range(240)]
+    query = [(f"q{i}", [rnd.uniform(-2, 2) for _ in range(3)]) for i in range(30)] + [("q_on_point", [1.0, 1.0, 1.0])]
+    tdf = spark.createDataFrame(train, "t string, label double, vec array<double>")
+    qdf = spark.createDataFrame(query, "q string, vec array<double>")
+    from fennec.operators.neighbours import exact_neighbours
+    got = {}
+    for r in exact_neighbours(tdf, qdf, 5, rings=6, block_rows=7).collect():
+        got.setdefault(r.q, []).append((round(r.dist, 9), r.t))
+    for q, qv in query:
+        dist = sorted((round(sum((a - b) ** 2 for a, b in zip(qv, tv)) ** 0.5, 9), t) for t, _, tv in train)
+        assert sorted(got[q]) == dist[:5], q
