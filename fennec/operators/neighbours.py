@@ -101,22 +101,39 @@ def exact_neighbours(train: DataFrame, query: DataFrame, k: int = 5, rings: int
 
 
 def approximate_neighbours(train: DataFrame, query: DataFrame, k: int = 5, bucket_length: float = 2.0,
-                           tables: int = 3, seed: int = 0) -> DataFrame:
-    """Up to ``k`` near training rows per query among rows sharing an LSH bucket; (q, t, label, dist)."""
+                           tables: int = 10, bands: int = 3, seed: int = 0, block_rows: int = 256) -> DataFrame:
+    """Up to ``k`` near training rows per query among rows sharing an LSH bucket; (q, t, label, dist).
+
+    A bucket of one table is the combination of ``bands`` random-projection
+    buckets, which keeps buckets small; rows that share a bucket in any of the
+    ``tables`` tables are compared.  Training rows of a crowded bucket are
+    split into blocks of about ``block_rows``, so one dense bucket is spread
+    over many tasks.
+    """
     lsh = BucketedRandomProjectionLSH(inputCol="v", outputCol="h", bucketLength=bucket_length,
-                                      numHashTables=tables, seed=seed)
-    tv = train.withColumn("v", array_to_vector("vec"))
-    model = lsh.fit(tv)
+                                      numHashTables=tables * bands, seed=seed)
+    model = lsh.fit(train.withColumn("v", array_to_vector("vec")))
 
     def keyed(df, key):
         hashed = model.transform(df.withColumn("v", array_to_vector("vec")))
+        hv = [vector_to_array(F.get(F.col("h"), j))[0] for j in range(tables * bands)]
+        keys = F.array(*[F.array(*hv[i * bands:(i + 1) * bands]) for i in range(tables)])
         return hashed.select(key, "vec", *([c for c in ("label",) if c in df.columns]),
-                             F.posexplode("h").alias("tab", "hv")).withColumn("hv", vector_to_array("hv")[0])
+                             F.posexplode(keys).alias("tab", "bucket"))
 
-    t = keyed(train, "t").withColumnRenamed("vec", "tvec")
-    q = keyed(query, "q").withColumnRenamed("vec", "qvec")
     dims = len(train.select("vec").first()[0])
-    pairs = q.join(t, ["tab", "hv"]).select("q", "t", "label", "qvec", "tvec").dropDuplicates(["q", "t"])
+    t = keyed(train, "t").withColumnRenamed("vec", "tvec")
+    sizes = t.groupBy("tab", "bucket").agg(
+        F.ceil(F.count(F.lit(1)) / F.lit(block_rows)).cast("int").alias("blocks"))
+    t = (t.join(sizes, ["tab", "bucket"])
+         .withColumn("block", F.pmod(F.xxhash64(F.col("t")), F.col("blocks").cast("long")).cast("int"))
+         .drop("blocks"))
+    q = (keyed(query, "q").withColumnRenamed("vec", "qvec").join(sizes, ["tab", "bucket"])
+         .select("q", "qvec", "tab", "bucket", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block")))
+    parallelism = max(train.sparkSession.sparkContext.defaultParallelism,
+                      int(train.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    q = q.repartition(parallelism, "tab", "bucket", "block")
+    pairs = q.join(t, ["tab", "bucket", "block"]).select("q", "t", "label", "qvec", "tvec").dropDuplicates(["q", "t"])
     scored = pairs.select("q", "t", "label", _distance("qvec", "tvec", dims).alias("dist"))
     return _top_k(scored, k)
 

@@ -127,3 +127,38 @@ def test_exact_neighbours_split_crowded_rings_match_brute_force(spark):
     for q, qv in query:
         dist = sorted((round(sum((a - b) ** 2 for a, b in zip(qv, tv)) ** 0.5, 9), t) for t, _, tv in train)
         assert sorted(got[q]) == dist[:5], q
+
+
+def test_approximate_neighbours_blocks_do_not_change_result_and_recall_is_high(spark):
+    import random
+    rnd = random.Random(3)
+    centres = [[rnd.uniform(-5, 5) for _ in range(6)] for _ in range(8)]
+
+    def point():
+        c = rnd.choice(centres)
+        return [x + rnd.gauss(0, 0.3) for x in c]
+
+    # repeated points stand in for duplicate records that crowd one bucket
+    train = [(f"t{i}", float(i % 5), [0.5] * 6 if i % 4 == 0 else point()) for i in range(400)]
+    query = [(f"q{i}", point()) for i in range(40)] + [("q_dup", [0.5] * 6)]
+    tdf = spark.createDataFrame(train, "t string, label double, vec array<double>")
+    qdf = spark.createDataFrame(query, "q string, vec array<double>")
+    from fennec.operators.neighbours import approximate_neighbours
+
+    def run(block_rows):
+        rows = approximate_neighbours(tdf, qdf, 5, 2.0, tables=8, bands=2, block_rows=block_rows).collect()
+        return sorted((r.q, r.t, round(r.dist, 9)) for r in rows)
+
+    small, whole = run(3), run(10 ** 6)
+    assert small == whole
+    vecs = dict((t, v) for t, _, v in train)
+    qvecs = dict(query)
+    hits = total = 0
+    for q, t, d in small:
+        assert abs(d - sum((a - b) ** 2 for a, b in zip(qvecs[q], vecs[t])) ** 0.5) < 1e-9
+    for q, qv in query:
+        best = sorted((sum((a - b) ** 2 for a, b in zip(qv, tv)) ** 0.5, t) for t, _, tv in train)[:5]
+        got = {t for qq, t, _ in small if qq == q}
+        hits += len(got & {t for _, t in best})
+        total += 5
+    assert hits / total >= 0.9
