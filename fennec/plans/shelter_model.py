@@ -143,15 +143,27 @@ def probability_columns(df: DataFrame, classes: list[str], probs: str = "probs")
     return out
 
 
+_BOOSTED_FITS: dict = {}
+
+
 def boosted_folds(data: ShelterModelData, k: int = 2, params=BOOSTED):
-    """Stratified folds; per fold a one-vs-rest boosted model trained on the other folds."""
+    """Stratified folds; per fold a one-vs-rest boosted model trained on the other folds.
+
+    The fits are kept for the life of the model inputs, so the intake
+    predictions and the model comparison of one application share them.
+    """
+    key = (id(data), k, tuple(sorted(params.items())))
+    if key in _BOOSTED_FITS:
+        return _BOOSTED_FITS[key][:2]
     folded = materialize(splits.stratified_folds(data.train, "label", "record_id", k))
     n = len(data.classes)
 
     def run(f):
         return f, models.one_vs_rest_boosted(folded.where(F.col("fold") != f), n, params)
 
-    return folded, models.parallel(run, list(range(k)), workers=k)
+    fits = models.parallel(run, list(range(k)), workers=k)
+    _BOOSTED_FITS[key] = (folded, fits, data)
+    return folded, fits
 
 
 def boosted_out_of_fold(data: ShelterModelData, folded, fits) -> DataFrame:
