@@ -482,3 +482,57 @@ def trip_distances(spark: SparkSession, base: str) -> DataFrame:
         meridian_distance("pickup_latitude", "dropoff_latitude").alias("north_south_m"),
         equator_distance("pickup_longitude", "dropoff_longitude").alias("east_west_m"))
 
+
+
+def weather_gaps(spark: SparkSession, base: str) -> DataFrame:
+    """Calendar days from the first to the last pickup (completed or requested) that have no weather row.
+
+    Trips on these days get zero weather in the model table; the completed
+    and requested trip counts per day show how many rows that fill touches.
+    """
+    days = (tables.trips(spark, base).select(date_key("pickup_datetime").alias("date"),
+                                             F.lit(1).alias("_trip"), F.lit(0).alias("_request"))
+            .unionByName(tables.requests(spark, base).select(date_key("pickup_datetime").alias("date"),
+                                                             F.lit(0).alias("_trip"), F.lit(1).alias("_request"))))
+    per_day = days.groupBy("date").agg(F.sum("_trip").cast("bigint").alias("trips"),
+                                       F.sum("_request").cast("bigint").alias("requests"))
+    # one row per calendar day of the pickup range: bounded by the span of dates, not by the trips
+    calendar = per_day.agg(F.min("date").alias("lo"), F.max("date").alias("hi")).select(
+        F.explode(F.sequence("lo", "hi")).alias("date"))
+    weather = ingest.parse_weather(tables.weather_days(spark, base)).select("date")
+    missing = calendar.join(weather, "date", "left_anti")
+    return missing.join(per_day, "date", "left").select(
+        "date", F.coalesce("trips", F.lit(0)).alias("trips"), F.coalesce("requests", F.lit(0)).alias("requests"))
+
+
+WEATHER_GAPS_SQL = f"""WITH {_TRIPS}, {_REQUESTS}, {_WEATHER},
+d AS (SELECT CAST(pickup_datetime AS DATE) AS date, 1 AS is_trip, 0 AS is_request FROM t
+      UNION ALL SELECT CAST(pickup_datetime AS DATE), 0, 1 FROM r),
+p AS (SELECT date, sum(is_trip) AS trips, sum(is_request) AS requests FROM d GROUP BY date),
+cal AS (SELECT unnest(generate_series(lo, hi, INTERVAL 1 DAY))::DATE AS date
+        FROM (SELECT min(date)::TIMESTAMP AS lo, max(date)::TIMESTAMP AS hi FROM p))
+SELECT cal.date, coalesce(p.trips, 0) AS trips, coalesce(p.requests, 0) AS requests
+FROM cal LEFT JOIN p ON p.date = cal.date
+WHERE cal.date NOT IN (SELECT date FROM w WHERE date IS NOT NULL)"""
+
+
+def route_coverage_by_day(spark: SparkSession, base: str) -> DataFrame:
+    """Per pickup day and table ('train' completed, 'test' requested): trips, trips with a route, and
+    their share, to see whether trips without a route cluster in time."""
+    ids = (tables.trips(spark, base).select("id", date_key("pickup_datetime").alias("date"),
+                                            F.lit("train").alias("source"))
+           .unionByName(tables.requests(spark, base).select("id", date_key("pickup_datetime").alias("date"),
+                                                            F.lit("test").alias("source"))))
+    routed = tables.read_table(spark, base, "trip_routes").select(F.col("id").alias("_route_id")).distinct()
+    joined = ids.join(routed, ids["id"] == routed["_route_id"], "left")
+    return (joined.groupBy("date", "source")
+            .agg(F.count(F.lit(1)).alias("trips"), F.count("_route_id").alias("with_route"))
+            .withColumn("route_share", F.col("with_route") / F.col("trips")))
+
+
+ROUTE_COVERAGE_BY_DAY_SQL = f"""WITH {_TRIPS}, {_REQUESTS},
+ids AS (SELECT id, CAST(pickup_datetime AS DATE) AS date, 'train' AS source FROM t
+        UNION ALL SELECT id, CAST(pickup_datetime AS DATE), 'test' FROM r),
+ro AS (SELECT DISTINCT id FROM trip_routes)
+SELECT date, source, count(*) AS trips, count(ro.id) AS with_route, count(ro.id)::DOUBLE / count(*) AS route_share
+FROM ids LEFT JOIN ro ON ro.id = ids.id GROUP BY date, source"""

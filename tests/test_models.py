@@ -162,3 +162,13 @@ def test_approximate_neighbours_blocks_do_not_change_result_and_recall_is_high(s
         hits += len(got & {t for _, t in best})
         total += 5
     assert hits / total >= 0.9
+
+
+def test_prediction_distribution_counts_every_request(spark):
+    base = data_dir(BASE)
+    hist = trip_model.prediction_distribution(spark, base).orderBy("bin").collect()
+    preds = trip_model.predict_trip_duration(spark, base)
+    lo, hi = preds.agg({"trip_duration": "min"}).first()[0], preds.agg({"trip_duration": "max"}).first()[0]
+    assert [r.bin for r in hist] == list(range(100))
+    assert sum(r.trips for r in hist) == preds.count()
+    assert abs(hist[0].lower - lo) < 1e-9 and abs(hist[-1].upper - hi) < 1e-6 * max(1.0, hi)

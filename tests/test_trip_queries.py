@@ -32,6 +32,8 @@ CASES = [
     (T.feature_target_profile, T.FEATURE_TARGET_PROFILE_SQL),
     (T.duration_quantile_curve, T.DURATION_QUANTILE_CURVE_SQL),
     (T.trip_calendar_parts, T.TRIP_CALENDAR_PARTS_SQL),
+    (T.weather_gaps, T.WEATHER_GAPS_SQL),
+    (T.route_coverage_by_day, T.ROUTE_COVERAGE_BY_DAY_SQL),
 ]
 
 
