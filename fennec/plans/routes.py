@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from fennec.functions.arrays import route_counts, split_locations, split_number_steps, split_text_steps, \
     turn_directions, count_members
 from fennec.functions.geo import round_half_even
-from fennec.operators import filters
+from fennec.functions.datetime import calendar_part
+from fennec.operators import filters, joins
 from fennec.operators.encoding import frequency_encode
 from fennec.operators.peaks import find_peaks
 from fennec.session import scratch_path
@@ -290,3 +291,36 @@ def peak_distances(spark: SparkSession, base: str) -> DataFrame:
     cols = ["id", "pickup_latitude", "pickup_longitude", "dropoff_latitude", "dropoff_longitude"]
     both = tables.trips(spark, base).select(*cols).unionByName(tables.requests(spark, base).select(*cols))
     return peak_distance_rows(both, peaks)
+
+
+def grid_cell(col: str, digits: int = 3) -> F.Column:
+    """Index of the ``10**-digits``-degree grid cell of a coordinate (ties to even); NaN gives null."""
+    return F.rint(F.col(col) * F.lit(float(10 ** digits))).try_cast("long")
+
+
+def hotspot_trip_share(spark: SparkSession, base: str) -> DataFrame:
+    """Per pickup hour and axis: completed trips, those picked up within one 0.001-degree grid step of
+    a duration hotspot on that axis, their share, and mean duration there and elsewhere.
+
+    It tells whether the hotspots are places where trips always run long or
+    mostly rush-hour effects.  The hotspot cells, each peak's cell and its two
+    neighbours, stay a table joined on the cell index; the peaks are bounded
+    by the coordinate grid, so the lookup is broadcast after its size is checked.
+    """
+    trips = tables.trips(spark, base)
+    peaks = hotspot_peaks(trips, tables.routes(spark, base))
+    cells = (peaks.select("axis", grid_cell("coordinate").alias("_k"))
+             .select("axis", F.explode(F.array(F.col("_k") - 1, F.col("_k"), F.col("_k") + 1)).alias("cell"))
+             .distinct().withColumn("_hot", F.lit(True)))
+    long = trips.select(calendar_part("pickup_datetime", "hour").alias("hour"), "trip_duration", F.inline(F.array(
+        *[F.struct(F.lit(ax).alias("axis"), grid_cell(src).alias("cell")) for ax, src in AXES.items()])))
+    joined = joins.lookup_join(long, cells, ["axis", "cell"], "left", max_rows=3 * MAX_PEAKS)
+    hot = F.coalesce(F.col("_hot"), F.lit(False))
+    duration = F.col("trip_duration").cast("double")
+    return (joined.groupBy("hour", "axis")
+            .agg(F.count(F.lit(1)).alias("trips"), F.count_if(hot).alias("hotspot_trips"),
+                 F.avg(F.when(hot, duration)).alias("hotspot_mean_duration"),
+                 F.avg(F.when(~hot, duration)).alias("other_mean_duration"))
+            .withColumn("hotspot_share", F.col("hotspot_trips") / F.col("trips"))
+            .select("hour", "axis", "trips", "hotspot_trips", "hotspot_share", "hotspot_mean_duration",
+                    "other_mean_duration"))
