@@ -13,8 +13,8 @@ each query visits every block of its rings, so a ring holding a large share
 of the rows is spread over many tasks instead of one.
 
 Approximate search joins rows sharing a bucket of random-projection LSH in
-any hash table, so cost falls with fewer, narrower buckets at the price of
-recall.
+any hash table; a table's bucket combines several projections, so buckets
+stay small and cost falls, at the price of recall that more tables restore.
 """
 
 from __future__ import annotations
@@ -133,8 +133,11 @@ def approximate_neighbours(train: DataFrame, query: DataFrame, k: int = 5, bucke
     parallelism = max(train.sparkSession.sparkContext.defaultParallelism,
                       int(train.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     q = q.repartition(parallelism, "tab", "bucket", "block")
-    pairs = q.join(t, ["tab", "bucket", "block"]).select("q", "t", "label", "qvec", "tvec").dropDuplicates(["q", "t"])
-    scored = pairs.select("q", "t", "label", _distance("qvec", "tvec", dims).alias("dist"))
+    # a pair found through several tables has the same distance each time, so duplicates are
+    # dropped after scoring, on small rows, rather than shuffling both vectors of every pair
+    scored = (q.join(t, ["tab", "bucket", "block"])
+              .select("q", "t", "label", _distance("qvec", "tvec", dims).alias("dist"))
+              .dropDuplicates(["q", "t"]))
     return _top_k(scored, k)
 
 
