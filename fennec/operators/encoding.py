@@ -132,6 +132,21 @@ def scalable_by_max(df: DataFrame, cols) -> list[str]:
     return [c for c in cols if row[c] != 1]
 
 
+def fit_standardizer_by_max(df: DataFrame, cols) -> dict[str, tuple[float | None, float | None]]:
+    """Training mean and population deviation of the columns whose maximum is not 1, in one pass.
+
+    The same as ``fit_standardizer(df, scalable_by_max(df, cols))`` with one
+    aggregation instead of two; binary 0/1 flags are left unscaled.
+    """
+    cols = list(cols)
+    aggs = []
+    for i, c in enumerate(cols):
+        aggs += [F.max(F.col(c).cast("double")).alias(f"x{i}"), F.avg(c).alias(f"m{i}"),
+                 F.stddev_pop(c).alias(f"s{i}")]
+    row = df.agg(*aggs).first()
+    return {c: (row[f"m{i}"], row[f"s{i}"]) for i, c in enumerate(cols) if row[f"x{i}"] != 1}
+
+
 def scalable_by_distinct(df: DataFrame, cols) -> list[str]:
     """Columns with a distinct count other than 2.
 

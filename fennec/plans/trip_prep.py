@@ -51,8 +51,8 @@ def scaled_trip_measures(spark: SparkSession, base: str) -> DataFrame:
     """Non-binary trip measures standardised with training mean and population sd, train and test."""
     train = tables.trips(spark, base)
     test = tables.requests(spark, base)
-    cols = encoding.scalable_by_max(train, SCALED_CANDIDATES)
-    stats = encoding.fit_standardizer(train, cols)
+    stats = encoding.fit_standardizer_by_max(train, SCALED_CANDIDATES)
+    cols = [c for c in SCALED_CANDIDATES if c in stats]
     both = (train.select(F.lit("train").alias("source"), "id", *cols)
             .unionByName(test.select(F.lit("test").alias("source"), "id", *cols)))
     if not cols:

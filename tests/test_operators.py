@@ -267,3 +267,14 @@ def test_relational_helpers(spark):
     assert [r.k for r in rel.head_rows(df, "k", 1).collect()] == ["a"]
     assert rel.union_distinct(df, df).count() == 2
     assert sorted(r.value for r in rel.stack_columns(df, ["k", "n"]).collect()) == ["1", "2", "a", "b"]
+
+
+def test_one_pass_standardizer_equals_two_passes(spark):
+    from fennec.operators import encoding
+    # a binary flag, a constant, a column with nulls and a plain measure
+    df = spark.createDataFrame([(0, 5, None, 1.5), (1, 5, 2.0, -3.0), (1, 5, 4.0, 7.25), (0, 5, None, 0.0)],
+                               "flag int, const int, gappy double, x double")
+    cols = ["flag", "const", "gappy", "x"]
+    two = encoding.fit_standardizer(df, encoding.scalable_by_max(df, cols))
+    assert encoding.fit_standardizer_by_max(df, cols) == two
+    assert set(two) == {"const", "gappy", "x"}
