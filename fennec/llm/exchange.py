@@ -15,11 +15,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-PACKED_SCHEMA = "bucket int, owner long, hashes binary, owners binary"
-ARROW_PACKED = pa.schema([("bucket", pa.int32()), ("owner", pa.int64()),
-                          ("hashes", pa.binary()), ("owners", pa.binary())])
-#: Text bytes per bucket: about four million words.
-BUCKET_TEXT_BYTES = 24 << 20
+PACKED_SCHEMA = "bucket int, hashes binary, owners binary"
+ARROW_PACKED = pa.schema([("bucket", pa.int32()), ("hashes", pa.binary()), ("owners", pa.binary())])
+#: Text bytes per bucket: about two million words.
+BUCKET_TEXT_BYTES = 12 << 20
 
 
 def bucket_count(docs: DataFrame) -> int:
@@ -38,17 +37,16 @@ def _unpack_owners(packed: bytes) -> np.ndarray:
     return np.cumsum(np.ascontiguousarray(planes.T).view(np.int64).ravel())
 
 
-def pack(hashes: np.ndarray, owners: np.ndarray, buckets: int) -> pa.RecordBatch:
-    """One row per bucket that holds any of the hashes; ``owners`` must ascend."""
-    bucket = (hashes % np.uint64(buckets)).astype(np.uint16 if buckets < 1 << 16 else np.int64)
+def pack(hashes: np.ndarray, owners: np.ndarray, buckets: int, bucket_by: np.ndarray | None = None) -> pa.RecordBatch:
+    """One row per bucket that gets any of the pairs; ``owners`` must ascend. Pairs go by hash, or by ``bucket_by``."""
+    bucket = (hashes if bucket_by is None else bucket_by) % np.uint64(buckets)
+    bucket = bucket.astype(np.uint16 if buckets < 1 << 16 else np.int64)
     order = np.argsort(bucket, kind="stable")
     bucket, hashes, owners = bucket[order], hashes[order], owners[order]
-    cuts = np.flatnonzero(np.diff(bucket, prepend=bucket[:1] + 1)) if len(bucket) else np.empty(0, np.int64)
-    ends = [*cuts[1:].tolist(), len(bucket)]
-    spans = list(zip(cuts.tolist(), ends)) if len(cuts) else []
+    cuts = runs(bucket)
+    spans = list(zip(cuts.tolist(), [*cuts[1:].tolist(), len(bucket)]))
     return pa.RecordBatch.from_arrays([
-        pa.array(bucket[cuts].astype(np.int32)), pa.nulls(len(spans), pa.int64()),
-        pa.array([hashes[a:b].tobytes() for a, b in spans], pa.binary()),
+        pa.array(bucket[cuts].astype(np.int32)), pa.array([hashes[a:b].tobytes() for a, b in spans], pa.binary()),
         pa.array([_pack_owners(owners[a:b]) for a, b in spans], pa.binary())], schema=ARROW_PACKED)
 
 

@@ -5,9 +5,9 @@ finds the smallest doc_id in which each hash starts.  A document loses every
 word covered by a window that also starts in a document with a smaller doc_id;
 overlapping windows merge, so a removed interval is as long as the repeat.
 
-Two windows count as equal when their 64-bit hashes are.  Documents with a null
-doc_id count as the last ones; rows that share a doc_id don't remove each
-other's passages.  Null, empty and short texts have no window and lose nothing.
+Two windows count as equal when their 64-bit hashes are.  A null doc_id is
+neither smaller nor larger than another, so such documents stay whole and take
+nothing from others; rows that share a doc_id don't remove each other's passages.  Null, empty and short texts have no window and lose nothing.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,7 +24,6 @@ from fennec.llm.exchange import ARROW_PACKED, PACKED_SCHEMA, bucket_count, by_ow
 from fennec.llm.words import Words, mix, scan_words, slices
 
 WINDOW = 13
-_LAST = np.iinfo(np.int64).max
 
 
 def _repeats(hashes: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -36,15 +36,14 @@ def _repeats(hashes: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, np.nda
     return hashes[starts], first, hashes[later], owners[later]
 
 
-def _removal_rows(hashes: np.ndarray, owners: np.ndarray, buckets: int = 1) -> pa.RecordBatch:
-    rows = list(by_owner(hashes, owners))
-    return pa.RecordBatch.from_arrays([
-        pa.array([-1 - owner % buckets for owner, _ in rows], pa.int32()), pa.array([o for o, _ in rows], pa.int64()),
-        pa.array([h for _, h in rows], pa.binary()), pa.nulls(len(rows), pa.binary())], schema=ARROW_PACKED)
+def _to_documents(hashes: np.ndarray, owners: np.ndarray, buckets: int) -> pa.RecordBatch:
+    """Windows to remove, packed by the document that must lose them."""
+    order = np.argsort(owners, kind="stable")
+    return pack(hashes[order], owners[order], buckets, mix(owners[order].view(np.uint64)))
 
 
 def _window_packer(window: int, buckets: int):
-    """Packs the windows of a slice; repeats inside the slice are settled before the shuffle."""
+    """Packs the windows of a slice; repeats inside the slice are settled before the shuffle, under a negative bucket."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches):
             words = scan_words(part["text"])
@@ -53,17 +52,24 @@ def _window_packer(window: int, buckets: int):
             hashes, owners, later, later_owners = _repeats(hashes, owners)
             order = np.argsort(owners, kind="stable")
             yield pack(hashes[order], owners[order], buckets)
-            yield _removal_rows(later, later_owners, buckets)
+            settled = _to_documents(later, later_owners, buckets)
+            yield settled.set_column(0, "bucket", pc.subtract(pa.scalar(-1, pa.int32()), settled["bucket"]))
     return run
 
 
-def _settle(table: pa.Table) -> pa.Table:
-    """Of one bucket, the windows that each document must lose; settled rows pass through."""
-    if len(table) and table["bucket"][0].as_py() < 0:
-        return table.select(["owner", "hashes"])
-    _, _, later, owners = _repeats(*unpack(table))
-    rows = _removal_rows(later, owners)
-    return pa.Table.from_batches([rows]).select(["owner", "hashes"])
+def _settler(buckets: int):
+    """Finds, in one bucket of hashes, the windows that documents must lose; settled rows pass through."""
+    def run(table: pa.Table) -> pa.Table:
+        if table["bucket"][0].as_py() < 0:
+            return table.set_column(0, "bucket", pc.subtract(pa.scalar(-1, pa.int32()), table["bucket"]))
+        _, _, later, owners = _repeats(*unpack(table))
+        return pa.Table.from_batches([_to_documents(later, owners, buckets)])
+    return run
+
+
+def _by_document(table: pa.Table) -> pa.Table:
+    rows = list(by_owner(*unpack(table)))
+    return pa.table({"doc_id": pa.array([d for d, _ in rows], pa.int64()), "repeats": pa.array([h for _, h in rows], pa.binary())})
 
 
 def _kept_text(words: Words, keep: np.ndarray) -> pa.Array:
@@ -90,7 +96,7 @@ def _remover(window: int, schema: pa.Schema):
             first, hashes = words.windows(window)
             text = words.text
             lists = part["repeats"]
-            repeated = [(i, np.frombuffer(b"".join(x.as_py()), np.uint64)) for i, x in enumerate(lists) if x.is_valid]
+            repeated = [(i, np.frombuffer(x.as_py(), np.uint64)) for i, x in enumerate(lists) if x.is_valid]
             covered = np.zeros(len(words.hash) + 1, np.int32)
             if repeated:
                 known = np.concatenate([mix(h ^ np.uint64(i + 1)) for i, h in repeated])
@@ -111,12 +117,10 @@ def without_repeated_passages(docs: DataFrame, window: int = WINDOW) -> DataFram
     A window hash that starts in very many documents reaches its bucket once
     per text slice, so no bucket grows with the number of copies.
     """
-    key = F.coalesce(F.col("doc_id").cast("long"), F.lit(_LAST)).alias("doc_id")
-    texts = docs.select(key, "text")
-    packed = texts.mapInArrow(_window_packer(window, bucket_count(docs)), PACKED_SCHEMA)
-    lost = packed.groupBy("bucket").applyInArrow(_settle, "owner long, hashes binary")
-    lost = lost.groupBy(F.col("owner").alias("doc_id")).agg(F.collect_list("hashes").alias("repeats"))
+    texts, buckets = docs.select(F.col("doc_id").cast("long"), "text"), bucket_count(docs)
+    packed = texts.where("doc_id IS NOT NULL").mapInArrow(_window_packer(window, buckets), PACKED_SCHEMA)
+    lost = (packed.groupBy("bucket").applyInArrow(_settler(buckets), PACKED_SCHEMA)
+            .groupBy("bucket").applyInArrow(_by_document, "doc_id long, repeats binary"))
     schema = pa.schema([("doc_id", pa.int64()), ("n_words", pa.int64()), ("n_removed", pa.int64()), ("kept_text", pa.utf8())])
     return (texts.join(lost, "doc_id", "left")
-            .mapInArrow(_remover(window, schema), "doc_id long, n_words long, n_removed long, kept_text string")
-            .withColumn("doc_id", F.when(F.col("doc_id") != _LAST, F.col("doc_id"))))
+            .mapInArrow(_remover(window, schema), "doc_id long, n_words long, n_removed long, kept_text string"))

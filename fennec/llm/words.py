@@ -16,8 +16,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Text bytes handled at once; a longer single text forms a slice of its own.
-SLICE_BYTES = 8 << 20
-_BLOCK = 1 << 19
+SLICE_BYTES = 4 << 20
+_BLOCK = 1 << 18
 
 _BASE = 0x9E3779B97F4A7C15
 _BYTE_VALUES = np.random.RandomState(7).randint(1, 2**63 - 1, 256).astype(np.uint64) | np.uint64(1)

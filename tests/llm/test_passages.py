@@ -20,7 +20,7 @@ def plain(rows, window=13):
         words = WORD.findall(text or "")
         lost = set()
         for i in range(len(words) - window + 1):
-            if first[tuple(words[i:i + window])] < (float("inf") if doc_id is None else doc_id):
+            if doc_id is not None and first[tuple(words[i:i + window])] < doc_id:
                 lost.update(range(i, i + window))
         out.append((doc_id, len(words), len(lost), " ".join(w for i, w in enumerate(words) if i not in lost)))
     return out
