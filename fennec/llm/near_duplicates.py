@@ -11,11 +11,13 @@ shingles is 0.75 or more.  Candidates come from a join of parity sketches:
   differ is looked at.  Cells are looked at in the order of how rare their
   shingles are in the whole corpus, so passages that many documents share
   produce few candidates.
-* Candidates are verified on their whole texts.
+* Each set also has a sketch of 1,024 bits, each the parity of the shingles
+  that fall on it.  Candidates whose sketches differ in more bits than linked
+  sets can differ in shingles are dropped; the rest are verified on their whole texts.
 
 Equal sets count as one.  Where many sets agree in a cell, each is first
-compared with the smallest of them only; sets that end up in other components
-than most are then compared with all the others.
+compared with the one that agrees with others most often; sets that end up in
+other components than most are then compared with all the others.
 """
 
 from __future__ import annotations
@@ -24,7 +26,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fennec.llm.components import connected_components
@@ -37,9 +39,11 @@ SHINGLE = 5
 SMALL_SET = 64
 #: Counters of the corpus-wide shingle frequencies, a fixed number whatever the input.
 COUNTERS, _CHUNKS = 1 << 18, 16
-_STATS = pa.schema([("doc_id", pa.int64()), ("text_key", pa.int64()), ("n_shingles", pa.int64()), ("node", pa.int64()),
-                    ("chunk", pa.int32()), ("counts", pa.binary())])
-_STATS_SCHEMA = "doc_id long, text_key long, n_shingles long, node long, chunk int, counts binary"
+#: Columns of the bit sketch, 64 bits each.
+BITS = tuple(f"bits_{i}" for i in range(16))
+_SET_COLUMNS = ("doc_id", "text_key", "n_shingles", "node", *BITS)
+_STATS = pa.schema([*[(name, pa.int64()) for name in _SET_COLUMNS], ("chunk", pa.int32()), ("counts", pa.binary())])
+_STATS_SCHEMA = ", ".join(f"{name} long" for name in _SET_COLUMNS) + ", chunk int, counts binary"
 
 
 def shingle_sets(words: Words) -> list[np.ndarray]:
@@ -61,6 +65,15 @@ def _set_id(shingles: np.ndarray) -> int:
     return int(mix(mix(shingles ^ np.uint64(0x5851F42D4C957F2D)).sum(keepdims=True, dtype=np.uint64)).view(np.int64)[0])
 
 
+def _bit_sketches(sets: list[np.ndarray]) -> np.ndarray:
+    """Parity of the shingles on each bit, as one row of 64-bit columns per set."""
+    width = 64 * len(BITS)
+    owner = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+    place = owner * width + (mix(np.concatenate(sets)) % np.uint64(width)).astype(np.int64)
+    parity = np.bincount(place, minlength=len(sets) * width).astype(np.uint8) & 1
+    return np.packbits(parity, bitorder="little").view(np.int64).reshape(len(sets), len(BITS))
+
+
 def _gather_stats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     counts = np.zeros(COUNTERS, np.int64)
     for part in slices(batches):
@@ -68,10 +81,10 @@ def _gather_stats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         counts += np.bincount(np.concatenate(sets) % np.uint64(COUNTERS), minlength=COUNTERS)
         yield pa.RecordBatch.from_arrays([
             part["doc_id"], part["text_key"], pa.array([len(s) for s in sets], pa.int64()),
-            pa.array([_set_id(s) if len(s) else None for s in sets], pa.int64()),
+            pa.array([_set_id(s) if len(s) else None for s in sets], pa.int64()), *map(pa.array, _bit_sketches(sets).T.copy()),
             pa.nulls(len(sets), pa.int32()), pa.nulls(len(sets), pa.binary())], schema=_STATS)
     empty = pa.nulls(_CHUNKS, pa.int64())
-    yield pa.RecordBatch.from_arrays([empty] * 4 + [pa.array(range(_CHUNKS), pa.int32()), pa.array(
+    yield pa.RecordBatch.from_arrays([empty] * len(_SET_COLUMNS) + [pa.array(range(_CHUNKS), pa.int32()), pa.array(
         [x.tobytes() for x in np.split(counts, _CHUNKS)], pa.binary())], schema=_STATS)
 
 
@@ -168,23 +181,43 @@ def _similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield part.select(["a", "b"]).filter(pa.array(100 * common >= 75 * union))
 
 
+def _may_be_similar() -> Column:
+    """Whether the sizes and bit sketches of sets ``a`` and ``b`` allow a link."""
+    apart = sum((F.bit_count(F.col(f"a.{bits}").bitwiseXOR(F.col(f"b.{bits}"))) for bits in BITS), F.lit(0))
+    sizes = F.col("a.n_shingles"), F.col("b.n_shingles")
+    return (4 * F.least(*sizes) >= 3 * F.greatest(*sizes)) & (7 * apart <= sizes[0] + sizes[1])
+
+
 def _verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
-    a, b = (texts.select(F.col("node").alias(x), F.col("text").alias(f"text_{x}"), F.col("n_shingles").alias(f"n_{x}")) for x in "ab")
-    near = pairs.join(a.select("a", "n_a"), "a").join(b.select("b", "n_b"), "b").where("4 * least(n_a, n_b) >= 3 * greatest(n_a, n_b)")
-    return (near.select("a", "b").join(a.drop("n_a"), "a").join(b.drop("n_b"), "b")
-            .mapInArrow(_similar, "a long, b long"))
+    a, b = (texts.select(F.col("node").alias(x), F.col("text").alias(f"text_{x}")) for x in "ab")
+    return pairs.join(a, "a").join(b, "b").mapInArrow(_similar, "a long, b long")
+
+
+def _leader_pairs(teams: DataFrame) -> DataFrame:
+    """In each team, the set that is in most teams with each of the others."""
+    known = teams.join(teams.groupBy("node").agg(F.count("*").alias("teams")), "node")
+    leaders = known.groupBy("team").agg(F.max_by("node", F.struct("teams", "node")).alias("leader"))
+    return teams.join(leaders, "team").where("node <> leader").select("leader", "node").distinct()
+
+
+def _sketched_pairs(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    first, second = sets.withColumnRenamed("node", "leader").alias("a"), sets.alias("b")
+    left = pairs.join(first, "leader").select("leader", F.col("node").alias("other"), *[F.col(f"a.{c}") for c in ("n_shingles", *BITS)])
+    return (left.alias("a").join(second, F.col("a.other") == F.col("b.node")).where(_may_be_similar())
+            .select(F.col("leader").alias("a"), F.col("other").alias("b")))
 
 
-def _straggler_pairs(teams: DataFrame, components: DataFrame) -> DataFrame:
+def _straggler_pairs(teams: DataFrame, sets: DataFrame, components: DataFrame) -> DataFrame:
     """Within each team, pairs of a set outside the team's largest component with the sets of other components."""
     placed = teams.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
     largest = (placed.groupBy("team", "component").agg(F.count("*").alias("n"))
                .groupBy("team").agg(F.max_by("component", F.struct("n", "component")).alias("main"), F.count("*").alias("parts"))
                .where("parts > 1"))
-    placed = placed.join(largest.drop("parts"), "team")
-    outside = placed.where("component <> main").select("team", F.col("node").alias("a"), F.col("component").alias("ca"))
-    others = placed.select("team", F.col("node").alias("b"), F.col("component").alias("cb"), (F.col("component") == F.col("main")).alias("inside"))
-    return outside.join(others, "team").where("ca <> cb AND (inside OR a < b)").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    placed = placed.join(largest.drop("parts"), "team").join(sets, "node")
+    outside = placed.where("component <> main")
+    return (outside.alias("a").join(placed.alias("b"), (F.col("a.team") == F.col("b.team")) & (F.col("a.component") != F.col("b.component"))
+                                    & ((F.col("b.component") == F.col("b.main")) | (F.col("a.node") < F.col("b.node"))) & _may_be_similar())
+            .select(F.least("a.node", "b.node").alias("a"), F.greatest("a.node", "b.node").alias("b")).distinct())
 
 
 def near_duplicate_groups(docs: DataFrame) -> DataFrame:
@@ -195,24 +228,23 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     """
     texts = docs.select(F.col("doc_id").cast("long"), "text", F.xxhash64("text").alias("text_key"))
     stats = stored(texts.mapInArrow(_gather_stats, _STATS_SCHEMA), "shingle-stats")
-    rows = stats.where("chunk IS NULL").drop("chunk", "counts")
+    rows = stats.where("chunk IS NULL")
     packed = texts.select("text").mapInArrow(_cell_packer(_rarity(stats), bucket_count(docs)), PACKED_SCHEMA)
     teams = stored(packed.groupBy("bucket").applyInArrow(_agreeing, "team long, node long").distinct(), "sketch-teams")
 
-    wanted = (rows.join(teams.select("node").distinct(), "node").groupBy("node", "n_shingles")
-              .agg(F.min(F.struct(F.coalesce("doc_id", F.lit(-1)).alias("id"), "text_key")).alias("one"))
-              .select("node", "n_shingles", "one.*"))
-    found = stored(texts.withColumn("id", F.coalesce("doc_id", F.lit(-1))).join(wanted, ["id", "text_key"])
-                   .select("node", "n_shingles", "text").dropDuplicates(["node"]), "candidate-texts")
+    wanted = stored(rows.join(teams.select("node").distinct(), "node").groupBy("node", "n_shingles", *BITS)
+                    .agg(F.min(F.struct(F.coalesce("doc_id", F.lit(-1)).alias("id"), "text_key")).alias("one"))
+                    .select("node", "n_shingles", *BITS, "one.*"), "candidate-sets")
+    sets = wanted.drop("id", "text_key")
+    found = stored(texts.withColumn("id", F.coalesce("doc_id", F.lit(-1))).join(wanted.select("node", "id", "text_key"), ["id", "text_key"])
+                   .select("node", "text").dropDuplicates(["node"]), "candidate-texts")
 
-    leaders = teams.groupBy("team").agg(F.min("node").alias("a"))
-    pairs = teams.join(leaders, "team").where("node <> a").select("a", F.col("node").alias("b")).distinct()
-    links = stored(_verified(pairs, found), "links")
+    links = stored(_verified(_sketched_pairs(_leader_pairs(teams), sets), found), "links")
     components = stored(connected_components(links), "components")
-    more = stored(_verified(_straggler_pairs(teams, components), found), "links")
+    more = stored(_verified(_straggler_pairs(teams, sets, components), found), "links")
     components = connected_components(links.union(more))
 
-    placed = stored(rows.join(components, "node", "left").withColumn("component", F.coalesce("component", "node")), "placed")
+    placed = stored(rows.select("doc_id", "n_shingles", "node").join(components, "node", "left").withColumn("component", F.coalesce("component", "node")), "placed")
     smallest = placed.where("component IS NOT NULL").groupBy("component").agg(F.min("doc_id").alias("smallest"))
     return placed.join(smallest, "component", "left").select("doc_id", "n_shingles", F.when(
         F.col("component").isNull(), F.col("doc_id")).otherwise(F.col("smallest")).alias("component_id"))
