@@ -12,8 +12,9 @@ shingles is 0.75 or more.  Candidates come from a join of parity sketches:
   shingles are in the whole corpus, so passages that many documents share
   produce few candidates.
 * Each set also has a sketch of 1,024 bits, each the parity of the shingles
-  that fall on it.  Candidates whose sketches differ in more bits than linked
-  sets can differ in shingles are dropped; the rest are verified on their whole texts.
+  that fall on it; sets of over 1,024 shingles have a longer one as well.  Candidates
+  whose sketches differ in more bits than linked sets can differ in shingles are
+  dropped; the rest are verified on their whole texts.
 
 Equal sets count as one.  Where many sets agree in a cell, each is first
 compared with the one that agrees with others most often; sets that end up in
@@ -31,7 +32,7 @@ from pyspark.sql import functions as F
 
 from fennec.llm.components import connected_components
 from fennec.llm.exchange import PACKED_SCHEMA, bucket_count, pack, runs, unpack
-from fennec.llm.stored import stored
+from fennec.llm.stored import lookup, stored
 from fennec.llm.words import Words, mix, scan_words, slices
 
 SHINGLE = 5
@@ -42,8 +43,8 @@ COUNTERS, _CHUNKS = 1 << 18, 16
 #: Columns of the bit sketch, 64 bits each.
 BITS = tuple(f"bits_{i}" for i in range(16))
 _SET_COLUMNS = ("doc_id", "text_key", "n_shingles", "node", *BITS)
-_STATS = pa.schema([*[(name, pa.int64()) for name in _SET_COLUMNS], ("chunk", pa.int32()), ("counts", pa.binary())])
-_STATS_SCHEMA = ", ".join(f"{name} long" for name in _SET_COLUMNS) + ", chunk int, counts binary"
+_STATS = pa.schema([*[(name, pa.int64()) for name in _SET_COLUMNS], ("parity", pa.binary()), ("chunk", pa.int32()), ("counts", pa.binary())])
+_STATS_SCHEMA = ", ".join(f"{name} long" for name in _SET_COLUMNS) + ", parity binary, chunk int, counts binary"
 
 
 def shingle_sets(words: Words) -> list[np.ndarray]:
@@ -74,6 +75,28 @@ def _bit_sketches(sets: list[np.ndarray]) -> np.ndarray:
     return np.packbits(parity, bitorder="little").view(np.int64).reshape(len(sets), len(BITS))
 
 
+def _long_sketch(shingles: np.ndarray) -> bytes | None:
+    """Parity bits of a large set, twice as many as it has shingles or more, in a power of two."""
+    if len(shingles) <= 64 * len(BITS):
+        return None
+    width = 2 << len(shingles).bit_length()
+    return np.packbits(np.bincount((mix(shingles) % np.uint64(width)).astype(np.int64), minlength=width).astype(np.uint8) & 1).tobytes()
+
+
+def _bits_apart(a: bytes, b: bytes) -> int:
+    """Bits in which two long sketches differ; the longer one is folded to the other's length."""
+    x, y = sorted((np.frombuffer(a, np.uint8), np.frombuffer(b, np.uint8)), key=len)
+    return int(np.bitwise_count(x ^ np.bitwise_xor.reduce(y.reshape(-1, len(x)), axis=0)).sum())
+
+
+def _allowed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Drop the pairs that the long sketches rule out."""
+    for batch in batches:
+        rows = zip(batch["parity_a"].to_pylist(), batch["parity_b"].to_pylist(), batch["total"].to_pylist())
+        good = [x is None or y is None or 7 * _bits_apart(x, y) <= total for x, y, total in rows]
+        yield batch.select(["a", "b"]).filter(pa.array(good, pa.bool_()))
+
+
 def _gather_stats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     counts = np.zeros(COUNTERS, np.int64)
     for part in slices(batches):
@@ -82,9 +105,10 @@ def _gather_stats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield pa.RecordBatch.from_arrays([
             part["doc_id"], part["text_key"], pa.array([len(s) for s in sets], pa.int64()),
             pa.array([_set_id(s) if len(s) else None for s in sets], pa.int64()), *map(pa.array, _bit_sketches(sets).T.copy()),
+            pa.array([_long_sketch(s) for s in sets], pa.binary()),
             pa.nulls(len(sets), pa.int32()), pa.nulls(len(sets), pa.binary())], schema=_STATS)
     empty = pa.nulls(_CHUNKS, pa.int64())
-    yield pa.RecordBatch.from_arrays([empty] * len(_SET_COLUMNS) + [pa.array(range(_CHUNKS), pa.int32()), pa.array(
+    yield pa.RecordBatch.from_arrays([empty] * len(_SET_COLUMNS) + [pa.nulls(_CHUNKS, pa.binary()), pa.array(range(_CHUNKS), pa.int32()), pa.array(
         [x.tobytes() for x in np.split(counts, _CHUNKS)], pa.binary())], schema=_STATS)
 
 
@@ -188,9 +212,16 @@ def _may_be_similar() -> Column:
     return (4 * F.least(*sizes) >= 3 * F.greatest(*sizes)) & (7 * apart <= sizes[0] + sizes[1])
 
 
-def _verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
-    a, b = (texts.select(F.col("node").alias(x), F.col("text").alias(f"text_{x}")) for x in "ab")
-    return pairs.join(a, "a").join(b, "b").mapInArrow(_similar, "a long, b long")
+def _verified(pairs: DataFrame, sets: DataFrame, texts: DataFrame) -> DataFrame:
+    """The pairs that are links: long sketches first, then the texts of those that are left."""
+    a, b = (sets.select(F.col("node").alias(x), F.col("parity").alias(f"parity_{x}"), F.col("n_shingles").alias(f"n_{x}")) for x in "ab")
+    left = stored(pairs.join(a, "a").join(b, "b").select("a", "b", "parity_a", "parity_b", (F.col("n_a") + F.col("n_b")).alias("total"))
+                  .mapInArrow(_allowed, "a long, b long"), "candidate-pairs")
+    nodes = left.select(F.col("a").alias("node")).union(left.select("b")).distinct()
+    needed = stored(sets.join(nodes, "node").select("node", "id", "text_key"), "needed-texts")
+    found = stored(texts.join(lookup(needed), ["id", "text_key"]).select("node", "text").dropDuplicates(["node"]), "candidate-texts")
+    a, b = (found.select(F.col("node").alias(x), F.col("text").alias(f"text_{x}")) for x in "ab")
+    return a.join(lookup(left), "a").join(b, "b").select("a", "b", "text_a", "text_b").mapInArrow(_similar, "a long, b long")
 
 
 def _leader_pairs(teams: DataFrame) -> DataFrame:
@@ -232,16 +263,14 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     packed = texts.select("text").mapInArrow(_cell_packer(_rarity(stats), bucket_count(docs)), PACKED_SCHEMA)
     teams = stored(packed.groupBy("bucket").applyInArrow(_agreeing, "team long, node long").distinct(), "sketch-teams")
 
-    wanted = stored(rows.join(teams.select("node").distinct(), "node").groupBy("node", "n_shingles", *BITS)
-                    .agg(F.min(F.struct(F.coalesce("doc_id", F.lit(-1)).alias("id"), "text_key")).alias("one"))
-                    .select("node", "n_shingles", *BITS, "one.*"), "candidate-sets")
-    sets = wanted.drop("id", "text_key")
-    found = stored(texts.withColumn("id", F.coalesce("doc_id", F.lit(-1))).join(wanted.select("node", "id", "text_key"), ["id", "text_key"])
-                   .select("node", "text").dropDuplicates(["node"]), "candidate-texts")
-
-    links = stored(_verified(_sketched_pairs(_leader_pairs(teams), sets), found), "links")
+    sets = stored(rows.join(teams.select("node").distinct(), "node").groupBy("node", "n_shingles", *BITS, "parity")
+                  .agg(F.min(F.struct(F.coalesce("doc_id", F.lit(-1)).alias("id"), "text_key")).alias("one"))
+                  .select("node", "n_shingles", *BITS, "parity", "one.*"), "candidate-sets")
+    texts = texts.select(F.coalesce("doc_id", F.lit(-1)).alias("id"), "text_key", "text")
+    short = sets.select("node", "n_shingles", *BITS)
+    links = stored(_verified(_sketched_pairs(_leader_pairs(teams), short), sets, texts), "links")
     components = stored(connected_components(links), "components")
-    more = stored(_verified(_straggler_pairs(teams, sets, components), found), "links")
+    more = stored(_verified(_straggler_pairs(teams, short, components), sets, texts), "links")
     components = connected_components(links.union(more))
 
     placed = stored(rows.select("doc_id", "n_shingles", "node").join(components, "node", "left").withColumn("component", F.coalesce("component", "node")), "placed")

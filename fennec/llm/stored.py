@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from fennec.session import scratch_path
 
 #: Rows up to which a small table may be sent to every executor; larger ones are joined by shuffle.
-LOOKUP_ROWS = 100_000
+LOOKUP_ROWS = 500_000
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:
