@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fennec.llm.stored import stored
+
 #: Code points between the starts of parts that belong together.
 SCOPE = 200
 
@@ -65,7 +67,8 @@ def _role(kind: Column) -> Column:
 
 def linked_credentials(docs: DataFrame) -> DataFrame:
     """Per distinct text with secrets: its key and ``spans``, an array of (start, place of the kind, kind, end) in order."""
-    parts = credential_parts(docs).withColumn("role", _role(F.col("kind"))).withColumn("cell", F.floor(F.col("start") / SCOPE))
+    parts = (stored(credential_parts(docs), "credential-parts").withColumn("role", _role(F.col("kind")))
+             .withColumn("cell", F.floor(F.col("start") / SCOPE)))
     strong = F.col("kind").isin(*STRONG)
     weak = parts.where(~strong).withColumn("cell", F.explode(F.array(*[F.col("cell") + i for i in (-1, 0, 1)])))
     other = parts.select(*_TEXT_KEY, "cell", F.col("kind").alias("k"), F.col("role").alias("r"), F.col("start").alias("s"), F.col("end").alias("e"))
