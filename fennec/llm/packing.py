@@ -13,6 +13,7 @@ from __future__ import annotations
 import functools
 import os
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +28,7 @@ END_ID = 2
 DIMENSIONS, BITS = 3, 12
 #: Tokens per partition; each partition pads one sequence at most.
 PARTITION_TOKENS = 16 << 20
-_KNOWN_WORDS = 1 << 20
+_KNOWN_WORDS, _WORDS_AT_ONCE = 1 << 20, 1 << 12
 _PIECES = pa.schema([("doc_id", pa.int64()), ("start", pa.int64()), ("length", pa.int64()), ("ids", pa.binary()),
                      ("doc_tokens", pa.int64()), ("sequence_id", pa.int64()), ("offset", pa.int64())])
 
@@ -49,9 +50,12 @@ class WordTokenizer:
         self._sizes, self._ids = np.empty(0, np.int64), np.empty(0, np.uint32)
 
     def _learn(self, hashes: np.ndarray, words: list[str]) -> None:
-        found = [e.ids for e in self._tokenizer.encode_batch_fast(words, add_special_tokens=False)]
-        sizes = np.fromiter(map(len, found), np.int64, len(found))
-        ids = np.fromiter((i for x in found for i in x), np.uint32, int(sizes.sum()))
+        sizes, ids = [], []
+        for at in range(0, len(words), _WORDS_AT_ONCE):
+            found = [e.ids for e in self._tokenizer.encode_batch_fast(words[at:at + _WORDS_AT_ONCE], add_special_tokens=False)]
+            sizes.append(np.fromiter(map(len, found), np.int64, len(found)))
+            ids.append(np.fromiter(chain.from_iterable(found), np.uint32, int(sizes[-1].sum())))
+        sizes, ids = np.concatenate(sizes), np.concatenate(ids)
         hashes = np.concatenate([self._hashes, hashes])
         at = np.concatenate([self._at, len(self._ids) + np.cumsum(sizes) - sizes])
         order = np.argsort(hashes)
