@@ -14,13 +14,10 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.classification import LinearSVC
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fennec.llm.ranks import random_place
-from fennec.llm.stored import stored
 from fennec.llm.words import slices
 
 UNKNOWN = "und"
@@ -32,7 +29,7 @@ FAMILIES = {
     "uralic": "et fi hu",
 }
 #: Labelled rows per language that the classifiers are fitted on, about.
-SAMPLE_ROWS = 1500
+SAMPLE_ROWS = 800
 FEATURES = 4096
 
 _FOLD = np.arange(256, dtype=np.uint8)
@@ -81,39 +78,58 @@ def _features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for part in slices(batches):
         hashed, start, lettered = _trigrams(part["text"])
         rows = [np.bincount(x, minlength=FEATURES + 1)[:FEATURES] for x in np.split(hashed, start[1:])]
-        rows = [(x / max(x.sum(), 1)).astype(np.float32) for x in rows]
-        table = pa.RecordBatch.from_arrays([part["lang"], pa.array(rows, pa.list_(pa.float32()))], names=["lang", "features"])
+        rows = [(x / max(x.sum(), 1)).astype(np.float16).tobytes() for x in rows]
+        table = pa.RecordBatch.from_arrays([part["lang"], pa.array(rows, pa.binary())], names=["lang", "features"])
         yield table.filter(pa.array(lettered))
 
 
-def _duels(rows: DataFrame, column: str, classes: list[str]) -> list[Duel]:
+def _support_vector_machine(x: np.ndarray, side: np.ndarray, penalty: float = 1e-3, steps: int = 150) -> np.ndarray:
+    """Weights of a linear classifier with squared hinge loss, by accelerated gradient steps; ``side`` is 1 or -1."""
+    each = 0.5 / np.where(side > 0, (side > 0).sum(), (side < 0).sum())
+    probe = np.ones(x.shape[1], np.float32)
+    for _ in range(10):
+        probe = x.T @ (each * (x @ probe)).astype(np.float32)
+        largest = np.linalg.norm(probe)
+        probe /= largest
+    weights = ahead = np.zeros(x.shape[1], np.float32)
+    for step in range(steps):
+        miss = np.maximum(1 - side * (x @ ahead), 0)
+        slope = penalty * ahead - 2 * (x.T @ (each * miss * side).astype(np.float32))
+        new = ahead - slope / (2.2 * largest + penalty)
+        ahead, weights = new + step / (step + 3) * (new - weights), new
+    return weights
+
+
+def _duels(x: np.ndarray, label: np.ndarray) -> list[Duel]:
     out = []
-    for first, second in combinations(sorted(classes), 2):
-        pair = rows.where(F.col(column).isin(first, second)).withColumn("label", (F.col(column) == first).cast("double"))
-        model = LinearSVC(maxIter=25, regParam=0.001).fit(pair)
-        out.append(Duel(first, second, np.append(model.coefficients.toArray(), 0).astype(np.float32), model.intercept))
+    for first, second in combinations(sorted(set(label.tolist())), 2):
+        rows = x[(label == first) | (label == second)]
+        side = np.where(label[(label == first) | (label == second)] == first, 1.0, -1.0)
+        scale = np.append(rows.std(axis=0) + 1e-5, 1).astype(np.float32)
+        weights = _support_vector_machine(np.column_stack([rows, np.ones(len(rows), np.float32)]) / scale / np.float32(8), side) / scale / 8
+        out.append(Duel(first, second, np.append(weights[:-1], 0).astype(np.float32), float(weights[-1])))
     return out
 
 
 def fit_language_model(labelled: DataFrame, sample_rows: int = SAMPLE_ROWS, seed: int = 5) -> LanguageModel:
-    """Fit on about ``sample_rows`` rows per language of ``labelled`` (doc_id, text, lang); null labels are left out."""
+    """Fit on about ``sample_rows`` rows per language of ``labelled`` (doc_id, text, lang); null labels are left out.
+
+    Features of the sample, 8 kB a row, are fitted in the driver process.
+    """
     labelled = labelled.where(F.col("lang").isNotNull() & F.col("text").isNotNull())
     counts = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().collect()}
     share = F.lit(0.0)
     for language, n in counts.items():
         share = F.when(F.col("lang") == language, min(1.0, sample_rows / n)).otherwise(share)
     sample = labelled.where(random_place(seed, "doc_id") < share).select("text", "lang")
-    rows = stored(sample.mapInArrow(_features, "lang string, features array<float>"), "language-sample")
-    rows = rows.withColumn("features", array_to_vector("features"))
+    rows = sample.mapInArrow(_features, "lang string, features binary").collect()
+    label = np.array([r.lang for r in rows], object)
+    x = np.frombuffer(b"".join(r.features for r in rows), np.float16).reshape(-1, FEATURES).astype(np.float32)
     languages: dict[str, list[str]] = {}
-    for row in rows.select("lang").distinct().orderBy("lang").collect():
-        languages.setdefault(family_of(row["lang"]), []).append(row["lang"])
-    family = F.lit(None).cast("string")
-    for name, members in languages.items():
-        family = F.when(F.col("lang").isin(members), name).otherwise(family)
-    rows = rows.withColumn("family", family)
-    return LanguageModel(languages, _duels(rows, "family", list(languages)),
-                         {name: _duels(rows, "lang", members) for name, members in languages.items()})
+    for name in sorted(set(label.tolist())):
+        languages.setdefault(family_of(name), []).append(name)
+    family = np.array([family_of(name) for name in label], object)
+    return LanguageModel(languages, _duels(x, family), {name: _duels(x[family == name], label[family == name]) for name in languages})
 
 
 def _winner(classes: list[str], duels: list[Duel], scores: dict[int, np.ndarray], n: int) -> tuple[np.ndarray, np.ndarray]:
