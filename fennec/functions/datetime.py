@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss"
+TIMESTAMP_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
 DAY_FIRST_FORMAT = "d-M-yyyy"
 
 
@@ -20,10 +20,13 @@ def _strict(parsed: Column, raw: Column, what: str) -> Column:
                   ).otherwise(parsed)
 
 
-def parse_timestamp(col: Column | str, fmt: str = TIMESTAMP_FORMAT) -> Column:
-    """Parse text such as ``2016-03-12 15:07:12`` to a zone-less timestamp; bad text is an error."""
+def parse_timestamp(col: Column | str) -> Column:
+    """Parse text such as ``2016-03-12 15:07:12`` to a zone-less timestamp; bad text is an error.
+
+    The session time zone plays no part, so hours that a clock change skips stay as written.
+    """
     raw = F.col(col) if isinstance(col, str) else col
-    parsed = F.try_to_timestamp(raw, F.lit(fmt)).cast("timestamp_ntz")
+    parsed = F.when(raw.rlike(TIMESTAMP_PATTERN), raw.try_cast("timestamp_ntz"))
     return _strict(parsed, raw, "timestamp")
 
 

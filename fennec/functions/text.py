@@ -40,10 +40,16 @@ AGE_UNIT_DIVISORS = {
 }
 
 
+def decimal_number(col: Column | str) -> Column:
+    """Text in decimal notation as a double; anything else, ``NaN``, ``Infinity`` and ``1d`` included, gives null."""
+    x = _c(col)
+    return F.when(x.rlike(r"^[+-]?(\d+\.?\d*|\.\d+)$"), x.try_cast("double"))
+
+
 def age_in_years(col: Column | str, missing: float = -1.0) -> Column:
     """``<number> <unit>`` as fractional years; null, an unknown unit or a bad number gives ``missing``."""
     x = _c(col)
-    number = F.split_part(x, F.lit(" "), F.lit(1)).try_cast("double")
+    number = decimal_number(F.split_part(x, F.lit(" "), F.lit(1)))
     unit = F.split_part(x, F.lit(" "), F.lit(2))
     divisor = F.lit(None).cast("double")
     for name, value in AGE_UNIT_DIVISORS.items():

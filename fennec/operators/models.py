@@ -107,10 +107,11 @@ def parallel(fn, items, workers: int = 5):
         return list(pool.map(fn, items))
 
 
-def feature_importance(model, names) -> list[tuple[str, float]]:
-    """(feature, importance) pairs; MLlib reports gain normalised to sum 1."""
-    imp = model.featureImportances.toArray()
-    return [(n, float(v)) for n, v in zip(names, imp)]
+def feature_importance(fit: BoostedFit, names) -> list[tuple[str, float]]:
+    """(feature, importance) pairs, summing to 1: the mean share of gain over the trees that predictions use."""
+    trees = [tree.featureImportances.toArray() for tree in fit.model.trees[:fit.best_round]]
+    total = sum(trees)
+    return [(n, float(v)) for n, v in zip(names, total / max(total.sum(), 1e-300))]
 
 
 # ---------------------------------------------------------------- classifiers

@@ -128,7 +128,7 @@ _MODEL_DATA: dict = {}
 
 def load_model_data(spark: SparkSession, base: str) -> ShelterModelData:
     """Model inputs of the shelter tables under ``base``, reused within one application."""
-    key = (spark.sparkContext.applicationId, base)
+    key = (spark.sparkContext.applicationId, base, tables.input_version(spark, base, "shelter_outcomes", "shelter_intake"))
     if key not in _MODEL_DATA:
         _MODEL_DATA[key] = model_data(load_shelter_table(spark, base))
     return _MODEL_DATA[key]

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from fennec.functions.arrays import split_locations, split_number_steps, split_text_steps
 from fennec.functions.datetime import parse_day_first
+from fennec.functions.text import decimal_number
 from fennec.sources.tables import one_per_key, read_table, table_path, TRIP_SCHEMA, ROUTE_SCHEMA
 
 TRIP_COLUMNS = [f.name for f in TRIP_SCHEMA.fields if f.name != "dropoff_datetime"]
@@ -69,7 +70,7 @@ def ingest_routes(spark: SparkSession, sources, target: str | None = None) -> Da
 def parse_measure(col: str) -> F.Column:
     """Weather text to double: ``T`` (a trace) is 0; anything else not a number fails the job."""
     raw = F.col(col)
-    number = raw.try_cast("double")
+    number = decimal_number(raw)
     bad = raw.isNotNull() & (raw != F.lit(TRACE)) & number.isNull()
     return (F.when(bad, F.raise_error(F.concat(F.lit(f"unparseable {col}: "), raw)))
             .when(raw == F.lit(TRACE), F.lit(0.0)).otherwise(number).cast("double"))

@@ -8,6 +8,7 @@ selects.  ``base`` is a folder holding ``<table>.parquet`` datasets.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 TRIP_SCHEMA = T.StructType([
@@ -95,6 +96,16 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(base, name))
 
 
+def input_version(spark: SparkSession, base: str, *names: str) -> tuple:
+    """Count and checksum of the names, sizes and times of the tables' files: another value once data has changed."""
+    files = None
+    for name in names:
+        found = spark.read.parquet(table_path(base, name)).select(
+            "_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").distinct()
+        files = found if files is None else files.union(found)
+    return tuple(files.agg(F.count("*"), F.bit_xor(F.xxhash64("*"))).first())
+
+
 def one_per_key(df: DataFrame, key: str = "id") -> DataFrame:
     """Collapse repeated deliveries: one row per key.
 

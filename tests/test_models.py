@@ -39,7 +39,7 @@ def test_planted_feature_ranks_first(spark):
     df = df.withColumn("label", F.col("planted") * 10 + F.col("noise") * 0.01)
     data = models.assemble(df, ["noise", "planted", "noise2"])
     fit = models.fit_boosted_regressor(data, None, dict(maxIter=5, maxDepth=3, seed=0), 10)
-    ranked = trip_model.ranked_importance(spark, models.feature_importance(fit.model, ["noise", "planted", "noise2"]),
+    ranked = trip_model.ranked_importance(spark, models.feature_importance(fit, ["noise", "planted", "noise2"]),
                                           0.01).orderBy("rank").collect()
     assert ranked[0].feature == "planted" and ranked[0].kept
 
