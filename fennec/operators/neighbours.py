@@ -27,6 +27,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from fennec.session import materialize
+
 
 def _distance(a: str, b: str | list[float], dims: int) -> Column:
     """Euclidean distance of array column ``a`` to array column ``b`` or to a fixed point.
@@ -108,7 +110,7 @@ def approximate_neighbours(train: DataFrame, query: DataFrame, k: int = 5, bucke
     buckets, which keeps buckets small; rows that share a bucket in any of the
     ``tables`` tables are compared.  Training rows of a crowded bucket are
     split into blocks of about ``block_rows``, so one dense bucket is spread
-    over many tasks.
+    over many tasks.  A query that shares no bucket is searched exactly.
     """
     lsh = BucketedRandomProjectionLSH(inputCol="v", outputCol="h", bucketLength=bucket_length,
                                       numHashTables=tables * bands, seed=seed)
@@ -138,7 +140,9 @@ def approximate_neighbours(train: DataFrame, query: DataFrame, k: int = 5, bucke
     scored = (q.join(t, ["tab", "bucket", "block"])
               .select("q", "t", "label", _distance("qvec", "tvec", dims).alias("dist"))
               .dropDuplicates(["q", "t"]))
-    return _top_k(scored, k)
+    found = materialize(_top_k(scored, k))
+    alone = materialize(query.join(found.select("q").distinct(), "q", "left_anti"))
+    return found if alone.isEmpty() else found.unionByName(exact_neighbours(train, alone, k))
 
 
 def class_shares(neighbours: DataFrame, classes: int) -> DataFrame:

@@ -1,61 +1,45 @@
 """Merging route deliveries into a route table keyed by trip id.
 
-Each micro-batch is collapsed to one row per id and merged into the current
-table: stored rows whose id arrives again are replaced, new ids are
-inserted.  Version ``n + 1`` of the table is written from version ``n`` and
-batch ``n``, so the batch id names its output: a rerun of a batch after a
-failure rewrites the same version from the same inputs and leaves the table
-unchanged.
+Each micro-batch is collapsed to one row per id and appended under its batch
+id; readers take the row of the latest batch per id.  Every delivered row is
+written once, however many batches came before.  A batch that is rerun after a
+failure overwrites its own folder and leaves the table as it was.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from fennec.session import scratch_path
 from fennec.sources.tables import ROUTE_SCHEMA, one_per_key, stream_path, table_path
 
 COLUMNS = [f.name for f in ROUTE_SCHEMA.fields]
+BATCH = "batch"
 
 
-def version_path(table: str, version: int) -> str:
-    return f"{table}/v{version:08d}"
+def write_batch(batch: DataFrame, table: str, batch_id: int) -> None:
+    """Store one row per id of a batch under its batch id."""
+    one_per_key(batch.select(*COLUMNS)).write.mode("overwrite").parquet(f"{table}/{BATCH}={batch_id}")
 
 
-def merge_batch(current: DataFrame, batch: DataFrame, key: str = "id") -> DataFrame:
-    """Upsert: rows of ``current`` whose key is not in ``batch``, plus one row per key of ``batch``."""
-    incoming = one_per_key(batch.select(*COLUMNS), key)
-    kept = current.join(incoming.select(key), key, "left_anti")
-    return kept.unionByName(incoming)
+def current_routes(spark: SparkSession, table: str) -> DataFrame:
+    """One row per id, from the latest batch that delivered it."""
+    schema = T.StructType([*ROUTE_SCHEMA.fields, T.StructField(BATCH, T.LongType())])
+    rows = spark.read.schema(schema).parquet(table)
+    return rows.groupBy("id").agg(F.max_by(F.struct(*COLUMNS), BATCH).alias("route")).select("route.*")
 
 
 def run_route_upsert(spark: SparkSession, source: str, table: str, checkpoint: str,
-                     files_per_trigger: int = 1) -> DataFrame:
-    """Stream route deliveries at ``source`` into the versioned table at ``table``; return the latest version."""
-    spark.createDataFrame([], ROUTE_SCHEMA).write.mode("ignore").parquet(version_path(table, 0))
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        current = spark.read.schema(ROUTE_SCHEMA).parquet(version_path(table, batch_id))
-        merge_batch(current, batch).write.mode("overwrite").parquet(version_path(table, batch_id + 1))
-
+                     files_per_trigger: int = 8) -> DataFrame:
+    """Stream route deliveries at ``source`` into the table at ``table``; return its current rows."""
+    spark.createDataFrame([], ROUTE_SCHEMA).write.mode("ignore").parquet(f"{table}/{BATCH}=-1")
     stream = spark.readStream.schema(ROUTE_SCHEMA).option("maxFilesPerTrigger", files_per_trigger).parquet(source)
-    query = (stream.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
-             .trigger(availableNow=True).start())
+    query = (stream.writeStream.foreachBatch(lambda batch, batch_id: write_batch(batch, table, batch_id))
+             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     query.awaitTermination()
-    progress = query.lastProgress
-    last = progress["batchId"] + 1 if progress and progress.get("numInputRows", 0) >= 0 else 0
-    return latest_version(spark, table, last)
-
-
-def latest_version(spark: SparkSession, table: str, hint: int) -> DataFrame:
-    """The newest written version at or below ``hint``."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    for v in range(hint, -1, -1):
-        path = jvm.org.apache.hadoop.fs.Path(version_path(table, v) + "/_SUCCESS")
-        if path.getFileSystem(conf).exists(path):
-            return spark.read.schema(ROUTE_SCHEMA).parquet(version_path(table, v))
-    return spark.createDataFrame([], ROUTE_SCHEMA)
+    return current_routes(spark, table)
 
 
 def route_upsert(spark: SparkSession, base: str) -> DataFrame:

@@ -140,7 +140,7 @@ def test_approximate_neighbours_blocks_do_not_change_result_and_recall_is_high(s
 
     # repeated points stand in for duplicate records that crowd one bucket
     train = [(f"t{i}", float(i % 5), [0.5] * 6 if i % 4 == 0 else point()) for i in range(400)]
-    query = [(f"q{i}", point()) for i in range(40)] + [("q_dup", [0.5] * 6)]
+    query = [(f"q{i}", point()) for i in range(40)] + [("q_dup", [0.5] * 6), ("q_far", [900.0] * 6)]
     tdf = spark.createDataFrame(train, "t string, label double, vec array<double>")
     qdf = spark.createDataFrame(query, "q string, vec array<double>")
     from fennec.operators.neighbours import approximate_neighbours
@@ -151,6 +151,7 @@ def test_approximate_neighbours_blocks_do_not_change_result_and_recall_is_high(s
 
     small, whole = run(3), run(10 ** 6)
     assert small == whole
+    assert {q for q, _, _ in small} == {q for q, _ in query}
     vecs = dict((t, v) for t, _, v in train)
     qvecs = dict(query)
     hits = total = 0

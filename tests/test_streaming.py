@@ -38,13 +38,16 @@ def test_route_upsert_merges_batches_and_reruns_cleanly(spark):
     raw = tables.read_table(spark, base, "trip_routes")
     work = tempfile.mkdtemp(prefix="fennec-upsert-")
     _split_into_files(raw, f"{work}/feed", 4)
-    table = route_merge.run_route_upsert(spark, f"{work}/feed/*", f"{work}/table", f"{work}/ckpt")
+    table = route_merge.run_route_upsert(spark, f"{work}/feed/*", f"{work}/table", f"{work}/ckpt", files_per_trigger=1)
     assert table.count() == raw.select("id").distinct().count()
     assert table.exceptAll(raw.dropDuplicates(["id"])).count() == 0
-    # Rerunning a batch rewrites its version from the same inputs.
-    before = spark.read.parquet(route_merge.version_path(f"{work}/table", 2))
-    batch = spark.read.parquet(f"{work}/feed/part1")
-    current = spark.read.parquet(route_merge.version_path(f"{work}/table", 2))
-    again = route_merge.merge_batch(route_merge.merge_batch(current, batch), batch)
-    assert again.exceptAll(route_merge.merge_batch(current, batch)).count() == 0
-    assert before.count() <= table.count()
+    # Every row is stored once per batch that delivered it.
+    assert spark.read.parquet(f"{work}/table").count() <= raw.count()
+    # A rerun of a batch changes nothing; a later batch replaces the rows it delivers.
+    before = table.collect()
+    route_merge.write_batch(spark.read.parquet(f"{work}/table/batch=1"), f"{work}/copy", 1)
+    route_merge.write_batch(spark.read.parquet(f"{work}/copy/batch=1"), f"{work}/table", 1)
+    assert sorted(route_merge.current_routes(spark, f"{work}/table").collect(), key=str) == sorted(before, key=str)
+    changed = raw.limit(1).withColumn("total_distance", F.lit(-1.0))
+    route_merge.write_batch(changed, f"{work}/table", 99)
+    assert route_merge.current_routes(spark, f"{work}/table").where("total_distance = -1").count() == 1
