@@ -60,11 +60,6 @@ def count_in(arr: Column | str, values) -> Column:
     return F.coalesce(F.size(F.filter(_c(arr), lambda x: x.isin(*vals))), F.lit(0)).cast("int")
 
 
-def count_members(arr: Column | str, members: Column) -> Column:
-    """How many elements occur in the array ``members``; repeats are counted."""
-    return F.coalesce(F.size(F.filter(_c(arr), lambda x: F.array_contains(members, x))), F.lit(0)).cast("int")
-
-
 def route_counts(maneuvers: Column | str, directions: Column | str) -> dict[str, Column]:
     """The turn, direction and maneuver counts of one route."""
     turns = turn_directions(maneuvers, directions)

@@ -56,6 +56,12 @@ def date_key(ts: Column | str) -> Column:
     return F.to_date(ts)
 
 
+def epoch_seconds(ts: Column | str) -> Column:
+    """Seconds from 1970-01-01 to a zone-less timestamp, fractions cut off."""
+    day = F.datediff(F.to_date(ts), F.lit("1970-01-01").cast("date")).cast("bigint")
+    return day * 86400 + F.hour(ts) * 3600 + F.minute(ts) * 60 + F.second(ts)
+
+
 CALENDAR_PARTS = ("year", "month", "day", "hour", "minute", "second", "weekday", "week", "date")
 
 

@@ -1,10 +1,9 @@
 """Fitted encoders and scalers: fit on training rows, apply to any table.
 
-Fitted state is small by construction (sorted category levels, a vocabulary
-of frequent terms, a mean and deviation per column); it is collected after a
-checked bound and applied as literals in one projection.  Per-value counts
-that can be large (street frequencies, timestamp ranks) stay DataFrames and
-are joined.
+Fitted state that becomes columns of a model (sorted category levels, a mean
+and deviation per column) is applied as literals in one projection.  State
+that can be large (street frequencies, timestamp ranks, vocabularies) stays
+in DataFrames and is joined.
 """
 
 from __future__ import annotations
@@ -14,21 +13,15 @@ from pyspark.sql import functions as F
 
 from fennec.operators.joins import lookup_join
 
-MAX_LEVELS = 100_000
 
+def sorted_levels(df: DataFrame, col: str, always=()) -> list[str]:
+    """Distinct non-null values of ``col`` plus ``always``, sorted as text (code point order).
 
-def _collect_values(df: DataFrame, col: str, max_values: int = MAX_LEVELS) -> list:
-    rows = df.select(col).distinct().limit(max_values + 1).collect()
-    if len(rows) > max_values:
-        raise ValueError(f"{col} has more than {max_values} distinct values; encode it by a join instead")
-    return [r[0] for r in rows]
-
-
-def sorted_levels(df: DataFrame, col: str, always=(), max_values: int = MAX_LEVELS) -> list[str]:
-    """Distinct non-null values of ``col`` plus ``always``, sorted as text (code point order)."""
-    values = {v for v in _collect_values(df.where(F.col(col).isNotNull()), col, max_values)}
-    values.update(always)
-    return sorted(values)
+    For categories whose levels become columns or codes of a model; values that
+    grow with the data are encoded by joins (``frequency_encode``).
+    """
+    values = {r[0] for r in df.select(col).where(F.col(col).isNotNull()).distinct().collect()}
+    return sorted(values.union(always))
 
 
 def one_hot_long(df: DataFrame, key: str, level_col: str, out_col: str, flag_col: str,
@@ -57,9 +50,9 @@ def safe_name(prefix: str, value) -> str:
     return f"{prefix}{text}"
 
 
-def label_codes(df: DataFrame, col: str, max_values: int = MAX_LEVELS) -> dict:
+def label_codes(df: DataFrame, col: str) -> dict:
     """Codes 0 to n-1 for the distinct non-null values of ``col`` in sorted order."""
-    return {v: i for i, v in enumerate(sorted_levels(df, col, max_values=max_values))}
+    return {v: i for i, v in enumerate(sorted_levels(df, col))}
 
 
 def apply_codes(col: Column | str, codes: dict) -> Column:
@@ -92,22 +85,27 @@ def words_all_present(text: Column, term: str) -> Column:
     return F.coalesce(cond, F.lit(False))
 
 
-def chars_all_present(text: Column, term: str) -> Column:
-    """True when every character of ``term`` occurs in ``text`` (the literal character test)."""
-    cond = F.lit(True)
-    for ch in sorted(set(term)):
-        cond = cond & text.contains(ch)
-    return F.coalesce(cond, F.lit(False))
-
+def term_matches(texts: DataFrame, text_col: str, vocabulary: DataFrame, term_col: str,
+                 by_word: bool = True) -> DataFrame:
+    """Pairs of a distinct text and a vocabulary term that it contains, as (``text_col``, ``term_col``).
 
-def matched_terms(text: Column, terms, match: str = "words") -> Column:
-    """Array of the vocabulary terms that ``text`` matches, in vocabulary order."""
-    if not terms:
-        return F.array().cast("array<string>")
-    test = {"words": words_all_present, "chars": chars_all_present,
-            "substring": lambda t, term: F.coalesce(t.contains(term), F.lit(False))}[match]
-    candidates = F.array(*[F.when(test(text, t), F.lit(t)) for t in terms])
-    return F.filter(candidates, lambda x: x.isNotNull())
+    A term matches when each of its space-separated words (with ``by_word``
+    False: the whole term) is a substring of the text.  The pieces of a text
+    that are as long as some word are joined to the words, so the cost follows
+    the distinct texts and not their product with the vocabulary.  Null texts
+    match nothing; an empty term matches every text.
+    """
+    words = F.array_distinct(F.split(term_col, " ")) if by_word else F.array(term_col)
+    needed = vocabulary.select(term_col, F.size(words).alias("_needed"), F.explode(words).alias("_word"))
+    lengths = [r[0] for r in needed.select(F.length("_word")).distinct().collect()]
+    sizes = F.array(*[F.lit(n) for n in lengths]).cast("array<int>")
+    sized = (texts.select(text_col).where(F.col(text_col).isNotNull()).distinct()
+             .select(text_col, F.explode(sizes).alias("_size")).where(F.length(text_col) >= F.col("_size")))
+    starts = F.sequence(F.lit(1), F.length(text_col) - F.col("_size") + 1)
+    pieces = (sized.select(text_col, "_size", F.explode(starts).alias("_start"))
+              .select(text_col, F.col(text_col).substr(F.col("_start"), F.col("_size")).alias("_word")).distinct())
+    return (pieces.join(needed, "_word").groupBy(text_col, term_col, "_needed").agg(F.count("*").alias("_found"))
+            .where(F.col("_found") == F.col("_needed")).select(text_col, term_col))
 
 
 def fit_standardizer(df: DataFrame, cols) -> dict[str, tuple[float | None, float | None]]:

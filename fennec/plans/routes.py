@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fennec.functions.arrays import route_counts, split_locations, split_number_steps, split_text_steps, \
-    turn_directions, count_members
+    turn_directions
 from fennec.functions.geo import round_half_even
 from fennec.functions.datetime import calendar_part
 from fennec.operators import filters, joins
@@ -39,13 +39,11 @@ FROM (SELECT DISTINCT * FROM trip_routes)"""
 
 def busy_street_table(routes: DataFrame, min_routes: int = BUSY_MIN_ROUTES) -> DataFrame:
     """Streets starting or ending at least ``min_routes`` routes (each end tested on its own)."""
-    starts = routes.where(F.col("starting_street").isNotNull()).groupBy(F.col("starting_street").alias("street")) \
-        .agg(F.count(F.lit(1)).alias("start_routes"))
-    ends = routes.where(F.col("end_street").isNotNull()).groupBy(F.col("end_street").alias("street")) \
-        .agg(F.count(F.lit(1)).alias("end_routes"))
-    both = starts.join(ends, "street", "full_outer").select(
-        "street", F.coalesce("start_routes", F.lit(0)).alias("start_routes"),
-        F.coalesce("end_routes", F.lit(0)).alias("end_routes"))
+    ends = routes.select(F.inline(F.array(
+        F.struct(F.col("starting_street").alias("street"), F.lit(1).alias("starts"), F.lit(0).alias("ends")),
+        F.struct(F.col("end_street").alias("street"), F.lit(0).alias("starts"), F.lit(1).alias("ends")))))
+    both = ends.where(F.col("street").isNotNull()).groupBy("street").agg(
+        F.sum("starts").alias("start_routes"), F.sum("ends").alias("end_routes"))
     return both.where((F.col("start_routes") >= min_routes) | (F.col("end_routes") >= min_routes))
 
 
@@ -61,21 +59,13 @@ b AS (SELECT coalesce(s.street, e.street) AS street, coalesce(s.n, 0) AS start_r
       FROM s FULL OUTER JOIN e ON s.street = e.street)
 SELECT * FROM b WHERE start_routes > 5000 OR end_routes > 5000"""
 
-MAX_LITERAL_VOCABULARY = 20_000
 
-
-def with_busy_count(parsed: DataFrame, busy: DataFrame, out_col: str = "busy_street_count",
-                    max_literal: int = MAX_LITERAL_VOCABULARY) -> DataFrame:
+def with_busy_count(parsed: DataFrame, busy: DataFrame, out_col: str = "busy_street_count") -> DataFrame:
     """Add how many steps of each route lie on a busy street (repeats counted).
 
-    A vocabulary within ``max_literal`` names is applied as one array literal
-    in the projection.  A larger one is joined: steps are exploded, matched
-    to the vocabulary on the street name and counted per route.
+    Steps are matched to the vocabulary by a join on the street name, so the
+    vocabulary may grow with the routes.
     """
-    names = [r[0] for r in busy.select("street").limit(max_literal + 1).collect()]
-    if len(names) <= max_literal:
-        vocab = F.array(*[F.lit(n) for n in names]) if names else F.array().cast("array<string>")
-        return parsed.withColumn(out_col, count_members("street_for_each_step", vocab))
     steps = parsed.select("id", F.explode("street_for_each_step").alias("street"))
     counts = steps.join(busy.select("street"), "street", "left_semi").groupBy("id") \
         .agg(F.count(F.lit(1)).cast("int").alias(out_col))
@@ -87,9 +77,9 @@ ROUTE_COUNT_COLUMNS = ("busy_street_count", "turn_right", "turn_left", "turn_utu
                        "merge", "roundabout")
 
 
-def route_count_table(parsed: DataFrame, busy: DataFrame, max_literal: int = MAX_LITERAL_VOCABULARY) -> DataFrame:
+def route_count_table(parsed: DataFrame, busy: DataFrame) -> DataFrame:
     """The fifteen per-route counts, from parsed routes and a busy-street vocabulary."""
-    counted = with_busy_count(parsed, busy, max_literal=max_literal)
+    counted = with_busy_count(parsed, busy)
     counts = route_counts("step_maneuvers", "step_direction")
     return counted.select("id", *[(F.col(c) if c == "busy_street_count" else counts[c]).alias(c)
                                   for c in ROUTE_COUNT_COLUMNS])
@@ -259,15 +249,9 @@ def duration_hotspots(spark: SparkSession, base: str) -> DataFrame:
     return hotspot_peaks(tables.trips(spark, base), tables.routes(spark, base))
 
 
-MAX_PEAKS = 10_000
-
-
 def collect_peaks(peaks: DataFrame) -> list[tuple[str, float]]:
-    """The fitted peaks as (axis, coordinate) pairs; their number is bounded by the coordinate grid."""
-    rows = peaks.select("axis", "coordinate").limit(MAX_PEAKS + 1).collect()
-    if len(rows) > MAX_PEAKS:
-        raise ValueError("more peaks than expected from the coordinate grid")
-    return sorted((r["axis"], r["coordinate"]) for r in rows)
+    """The fitted peaks as (axis, coordinate) pairs; the 0.001-degree grid and the peaks' spacing bound their number."""
+    return sorted((r["axis"], r["coordinate"]) for r in peaks.select("axis", "coordinate").collect())
 
 
 def peak_distance_rows(df: DataFrame, peaks: list[tuple[str, float]]) -> DataFrame:
@@ -304,8 +288,7 @@ def hotspot_trip_share(spark: SparkSession, base: str) -> DataFrame:
 
     It tells whether the hotspots are places where trips always run long or
     mostly rush-hour effects.  The hotspot cells, each peak's cell and its two
-    neighbours, stay a table joined on the cell index; the peaks are bounded
-    by the coordinate grid, so the lookup is broadcast after its size is checked.
+    neighbours, stay a table joined on the cell index.
     """
     trips = tables.trips(spark, base)
     peaks = hotspot_peaks(trips, tables.routes(spark, base))
@@ -314,7 +297,7 @@ def hotspot_trip_share(spark: SparkSession, base: str) -> DataFrame:
              .distinct().withColumn("_hot", F.lit(True)))
     long = trips.select(calendar_part("pickup_datetime", "hour").alias("hour"), "trip_duration", F.inline(F.array(
         *[F.struct(F.lit(ax).alias("axis"), grid_cell(src).alias("cell")) for ax, src in AXES.items()])))
-    joined = joins.lookup_join(long, cells, ["axis", "cell"], "left", max_rows=3 * MAX_PEAKS)
+    joined = joins.lookup_join(long, cells, ["axis", "cell"], "left")
     hot = F.coalesce(F.col("_hot"), F.lit(False))
     duration = F.col("trip_duration").cast("double")
     return (joined.groupBy("hour", "axis")

@@ -28,10 +28,11 @@ _RECORDS = """rec AS (SELECT 'train' AS source, animal_id AS record_id, name, da
 
 
 def records(train: DataFrame, test: DataFrame) -> DataFrame:
-    """Training and intake records as one table with ``source`` and text ``record_id``."""
-    a = train.select(F.lit("train").alias("source"), F.col("animal_id").alias("record_id"), *DESCRIPTION)
+    """Training and intake records as one table with ``source`` and text ``record_id``; intake has no outcome."""
+    a = train.select(F.lit("train").alias("source"), F.col("animal_id").alias("record_id"), *DESCRIPTION,
+                     "outcome_type")
     b = test.select(F.lit("test").alias("source"), F.col("id").cast("string").alias("record_id"), *DESCRIPTION)
-    return a.unionByName(b)
+    return a.unionByName(b, allowMissingColumns=True)
 
 
 def shelter_records(spark: SparkSession, base: str) -> DataFrame:
@@ -107,23 +108,12 @@ bv AS (SELECT DISTINCT trim(term) AS term FROM (
          UNION ALL SELECT p[2] FROM bp WHERE len(p) >= 2 GROUP BY 1 HAVING count(*) >= 10))"""
 BREED_VOCABULARY_SQL = f"WITH {_BREED_VOCAB} SELECT term FROM bv"
 
-MAX_VOCABULARY = 20_000
-
-
-def collect_vocabulary(vocab: DataFrame, col: str, max_terms: int = MAX_VOCABULARY) -> list[str]:
-    """A learned vocabulary as a sorted list; it is bounded, so it is applied as literals."""
-    rows = vocab.select(col).limit(max_terms + 1).collect()
-    if len(rows) > max_terms:
-        raise ValueError(f"vocabulary of {col} exceeds {max_terms} terms")
-    return sorted(r[0] for r in rows)
-
 
 def breed_matches(spark: SparkSession, base: str) -> DataFrame:
     """Record and breed-term pairs where every word of the term occurs in the record's breed text."""
-    terms = collect_vocabulary(breed_vocabulary(spark, base), "term")
-    recs = shelter_records(spark, base)
-    matched = encoding.matched_terms(text.normalize_breed("breed"), terms, "words")
-    return recs.select("source", "record_id", F.explode(matched).alias("term"))
+    recs = shelter_records(spark, base).select("source", "record_id", text.normalize_breed("breed").alias("_text"))
+    pairs = encoding.term_matches(recs, "_text", breed_vocabulary(spark, base), "term")
+    return recs.join(pairs, "_text").select("source", "record_id", "term")
 
 
 BREED_MATCHES_SQL = f"""WITH {_RECORDS}, {_BREED_VOCAB},
@@ -150,9 +140,9 @@ COLOR_VOCABULARY_SQL = f"WITH {_COLOR_VOCAB} SELECT token, occurrences FROM cv"
 
 def color_matches(spark: SparkSession, base: str) -> DataFrame:
     """Record and colour-token pairs where the token is a substring of the lower-cased colour."""
-    tokens = collect_vocabulary(color_vocabulary(spark, base), "token")
-    matched = encoding.matched_terms(F.lower(F.col("color")), tokens, "substring")
-    return shelter_records(spark, base).select("source", "record_id", F.explode(matched).alias("token"))
+    recs = shelter_records(spark, base).select("source", "record_id", F.lower("color").alias("_text"))
+    pairs = encoding.term_matches(recs, "_text", color_vocabulary(spark, base), "token", by_word=False)
+    return recs.join(pairs, "_text").select("source", "record_id", "token")
 
 
 COLOR_MATCHES_SQL = f"""WITH {_RECORDS}, {_COLOR_VOCAB}

@@ -48,9 +48,7 @@ def _unique_names(prefix: str, values) -> dict:
 
 def build_shelter_table(train: DataFrame, test: DataFrame) -> ShelterTable:
     """Model-ready records of both tables: name, time, type, sex, age, breed and colour indicators."""
-    recs = jobs.records(train, test).join(
-        train.select(F.col("animal_id").alias("record_id"), "outcome_type").withColumn("source", F.lit("train")),
-        ["source", "record_id"], "left")
+    recs = jobs.records(train, test)
     classes = encoding.sorted_levels(train, "outcome_type")
     type_codes = encoding.label_codes(train, "animal_type")
     status, sex = text.sex_status("sex_upon_outcome")
@@ -59,8 +57,8 @@ def build_shelter_table(train: DataFrame, test: DataFrame) -> ShelterTable:
     fit = prepared.where(F.col("source") == "train")
     status_levels = encoding.sorted_levels(fit, "status")
     sex_levels = encoding.sorted_levels(fit, "sex")
-    breeds = jobs.collect_vocabulary(jobs.breed_vocabulary_table(train), "term")
-    colors = jobs.collect_vocabulary(jobs.color_vocabulary_table(train), "token")
+    breeds = encoding.sorted_levels(jobs.breed_vocabulary_table(train), "term")
+    colors = encoding.sorted_levels(jobs.color_vocabulary_table(train), "token")
 
     breed_text = text.normalize_breed("breed")
     color_text = F.lower(F.col("color"))

@@ -152,7 +152,7 @@ def test_peaks_match_brute_force(spark):
         assert _peaks_of(spark, y, h, d) == _scipy_like_peaks(y, h, d), (y, h, d)
 
 
-def test_busy_count_literal_and_join_paths_agree(spark):
+def test_busy_count_counts_repeated_steps(spark):
     rows = [("r1", "A|B|A", "depart|turn|arrive", "none|left|arrive", "A", "A"),
             ("r2", "B|C", "depart|arrive", "none|arrive", "B", "C"),
             ("r3", "A|A|A|C", "depart|turn|turn|arrive", "none|slight left|right|arrive", "A", "C")]
@@ -161,9 +161,21 @@ def test_busy_count_literal_and_join_paths_agree(spark):
     parsed = df.select("id", F.split("street_for_each_step", r"\|").alias("street_for_each_step"))
     busy = R.busy_street_table(df, min_routes=2)
     assert sorted(r.street for r in busy.collect()) == ["A", "C"]
-    lit = {r.id: r.busy_street_count for r in R.with_busy_count(parsed, busy).collect()}
-    joined = {r.id: r.busy_street_count for r in R.with_busy_count(parsed, busy, max_literal=0).collect()}
-    assert lit == joined == {"r1": 2, "r2": 1, "r3": 4}
+    counts = {r.id: r.busy_street_count for r in R.with_busy_count(parsed, busy).collect()}
+    assert counts == {"r1": 2, "r2": 1, "r3": 4}
+
+
+def test_term_matches_equal_word_by_word_search(spark):
+    from fennec.operators.encoding import term_matches
+    texts = ["labrador retriever/pit bull", "bull terrier", "pit", "", None, "bull terrier", "x" * 3000]
+    terms = ["pit bull", "bull", "terrier bull", "", "retriever", "a r", "xx"]
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    vocabulary = spark.createDataFrame([(t,) for t in terms], "term string")
+    known = {t for t in texts if t is not None}
+    words = {(t, v) for t in known for v in terms if all(w in t for w in v.split(" "))}
+    whole = {(t, v) for t in known for v in terms if v in t}
+    assert sorted(tuple(r) for r in term_matches(df, "t", vocabulary, "term").collect()) == sorted(words)
+    assert sorted(tuple(r) for r in term_matches(df, "t", vocabulary, "term", by_word=False).collect()) == sorted(whole)
 
 
 def test_route_counts_hand_case(spark):
