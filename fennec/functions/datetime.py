@@ -62,6 +62,12 @@ def epoch_seconds(ts: Column | str) -> Column:
     return day * 86400 + F.hour(ts) * 3600 + F.minute(ts) * 60 + F.second(ts)
 
 
+def epoch_micros(ts: Column | str) -> Column:
+    """Microseconds from 1970-01-01 to a zone-less timestamp."""
+    fraction = F.extract(F.lit("SECOND"), F.col(ts) if isinstance(ts, str) else ts) % 1
+    return epoch_seconds(ts) * 1_000_000 + (fraction * 1_000_000).cast("bigint")
+
+
 CALENDAR_PARTS = ("year", "month", "day", "hour", "minute", "second", "weekday", "week", "date")
 
 

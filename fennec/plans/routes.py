@@ -191,9 +191,9 @@ HOTSPOT_DISTANCE = {"lat": 10, "lon": 20}
 AXES = {"lat": "pickup_latitude", "lon": "pickup_longitude"}
 
 
-def hotspot_trips(trips: DataFrame, routes: DataFrame) -> DataFrame:
-    """Trips that have a route, joined to its totals, duration outliers removed."""
-    r = routes.select("id", "total_distance", "total_travel_time")
+def hotspot_trips(trips: DataFrame, routes: DataFrame, keep=("total_distance", "total_travel_time")) -> DataFrame:
+    """Trips that have a route, joined to its ``keep`` columns, duration outliers removed."""
+    r = routes.select("id", *keep)
     with_route = trips.join(r, "id", "inner")
     return filters.sigma_trim(with_route, "trip_duration", k=2.0)
 

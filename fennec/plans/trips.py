@@ -83,6 +83,20 @@ WHERE NOT coalesce(abs(pickup_latitude - m1) < 2 * s1 AND abs(pickup_longitude -
                    AND abs(dropoff_latitude - m3) < 2 * s3 AND abs(dropoff_longitude - m4) < 2 * s4, false)"""
 
 
+def first_trips(spark: SparkSession, base: str, k: int = 5) -> DataFrame:
+    """The first ``k`` trips by id with all their columns: a first look at the table.
+
+    The ids are picked first, so only the rows of those ids are collapsed to one each.
+    """
+    raw = tables.read_table(spark, base, "taxi_trips")
+    first = raw.select("id").distinct().orderBy("id").limit(k)
+    return ingest.clean_trips(raw.join(F.broadcast(first), "id", "left_semi"))
+
+
+FIRST_TRIPS_SQL = """SELECT DISTINCT * EXCLUDE (dropoff_datetime) FROM taxi_trips
+WHERE id IN (SELECT DISTINCT id FROM taxi_trips ORDER BY id LIMIT 5)"""
+
+
 def longest_trips(spark: SparkSession, base: str, k: int = 4) -> DataFrame:
     """The ``k`` longest trips, ranked 1 to k (ties by id)."""
     from fennec.operators.ordering import top_k

@@ -2,6 +2,7 @@
 
 import pytest
 
+from fennec.plans import traffic
 from fennec.plans import trips as T
 from tests.conftest import assert_same, data_dir, duck
 
@@ -12,6 +13,9 @@ CASES = [
     (T.duration_outliers, T.DURATION_OUTLIERS_SQL),
     (T.spatial_outliers, T.SPATIAL_OUTLIERS_SQL),
     (T.longest_trips, T.LONGEST_TRIPS_SQL),
+    (T.first_trips, T.FIRST_TRIPS_SQL),
+    (traffic.street_delays_by_hour, traffic.STREET_DELAYS_SQL),
+    (traffic.recent_traffic_features, traffic.RECENT_TRAFFIC_SQL),
     (T.trips_without_route, T.TRIPS_WITHOUT_ROUTE_SQL),
     (T.weather_ingest, T.WEATHER_INGEST_SQL),
     (T.trips_with_weather, T.TRIPS_WITH_WEATHER_SQL),
