@@ -12,11 +12,12 @@ from __future__ import annotations
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
+from pyspark import SparkContext
 from pyspark.ml.classification import GBTClassifier, MultilayerPerceptronClassifier, OneVsRest, \
     RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import GBTRegressor
+from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -49,30 +50,27 @@ def best_iteration(losses, patience: int) -> int:
     return max(best_round, 1)
 
 
-def predict_first_trees(model, df: DataFrame, rounds: int, out: str = "prediction") -> DataFrame:
-    """Predictions of a boosted regressor cut to its first ``rounds`` trees: sum of weight * tree output.
-
-    The per-tree predictions are chained projections, evaluated in one pass.
-    """
-    trees, weights = model.trees[:rounds], model.treeWeights[:rounds]
-    scored = df
-    for i, tree in enumerate(trees):
-        scored = tree.copy().setFeaturesCol(model.getFeaturesCol()).setPredictionCol(f"_tree{i}").transform(scored)
-    total = sum((F.lit(w) * F.col(f"_tree{i}") for i, w in enumerate(weights)), F.lit(0.0))
-    return scored.withColumn(out, total).drop(*[f"_tree{i}" for i in range(len(trees))])
+def first_trees(model: GBTRegressionModel, rounds: int) -> GBTRegressionModel:
+    """A boosted regressor cut to its first ``rounds`` trees, which scores rows in one step and can be saved."""
+    sc = SparkContext.getOrCreate()
+    regression = sc._jvm.org.apache.spark.ml.regression
+    trees = sc._gateway.new_array(regression.DecisionTreeRegressionModel, rounds)
+    weights = sc._gateway.new_array(sc._jvm.double, rounds)
+    for i, (tree, weight) in enumerate(zip(model.trees[:rounds], model.treeWeights)):
+        trees[i], weights[i] = tree._java_obj, float(weight)
+    cut = GBTRegressionModel(regression.GBTRegressionModel(model.uid, trees, weights))
+    return cut.setFeaturesCol(model.getFeaturesCol()).setPredictionCol(model.getPredictionCol())
 
 
 @dataclass
 class BoostedFit:
-    model: object
+    model: GBTRegressionModel   # cut to the best round
     best_round: int
     losses: list = field(default_factory=list)
 
     def transform(self, df: DataFrame) -> DataFrame:
         """Predictions at the best round (column ``prediction``)."""
-        if self.best_round >= self.model.getNumTrees:
-            return self.model.transform(df)
-        return predict_first_trees(self.model, df, self.best_round)
+        return self.model.transform(df)
 
 
 def fit_boosted_regressor(train: DataFrame, valid: DataFrame | None, params: dict, patience: int,
@@ -87,7 +85,8 @@ def fit_boosted_regressor(train: DataFrame, valid: DataFrame | None, params: dic
     if valid is None:
         return BoostedFit(model, model.getNumTrees, [])
     losses = list(model.evaluateEachIteration(valid, "squared"))
-    return BoostedFit(model, best_iteration(losses, patience), losses)
+    best = best_iteration(losses, patience)
+    return BoostedFit(first_trees(model, best), best, losses)
 
 
 def non_negative(col) -> F.Column:
@@ -109,7 +108,7 @@ def parallel(fn, items, workers: int = 5):
 
 def feature_importance(fit: BoostedFit, names) -> list[tuple[str, float]]:
     """(feature, importance) pairs, summing to 1: the mean share of gain over the trees that predictions use."""
-    trees = [tree.featureImportances.toArray() for tree in fit.model.trees[:fit.best_round]]
+    trees = [tree.featureImportances.toArray() for tree in fit.model.trees]
     total = sum(trees)
     return [(n, float(v)) for n, v in zip(names, total / max(total.sum(), 1e-300))]
 

@@ -196,6 +196,21 @@ def predict_shelter_outcomes(spark: SparkSession, base: str) -> DataFrame:
     return out
 
 
+def outcome_calibration(spark: SparkSession, base: str, bins: int = 10) -> DataFrame:
+    """Predicted against observed share per outcome and probability band, each record scored out of fold.
+
+    Where the two shares differ, the probabilities of that band can't be taken at their word.
+    """
+    data = load_model_data(spark, base)
+    oof = boosted_out_of_fold(data, *boosted_folds(data))
+    names = F.array(*[F.lit(c) for c in data.classes])
+    rows = oof.select("label", F.posexplode("probs").alias("code", "probability"))
+    band = F.least(F.floor(F.col("probability") * bins), F.lit(bins - 1)).cast("int")
+    return rows.groupBy(F.get(names, F.col("code")).alias("outcome"), band.alias("bin")).agg(
+        F.count("*").alias("records"), F.avg("probability").alias("mean_probability"),
+        F.avg((F.col("label") == F.col("code")).cast("double")).alias("observed_share"))
+
+
 def validation_split(data: ShelterModelData):
     split = splits.holdout_split(data.train, "record_id", 0.2, 0)
     return split.where("split = 'train'"), split.where("split = 'valid'")

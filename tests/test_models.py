@@ -104,10 +104,10 @@ def test_first_trees_prediction_equals_shorter_fit(spark):
     params = dict(maxIter=8, maxDepth=3, stepSize=0.3, subsamplingRate=1.0, featureSubsetStrategy="all", seed=1)
     full = models.fit_boosted_regressor(df, None, params, 10).model
     short = models.fit_boosted_regressor(df, None, {**params, "maxIter": 3}, 10).model
-    got = models.predict_first_trees(full, df, 3).select("prediction").collect()
+    got = models.first_trees(full, 3).transform(df).select("prediction").collect()
     want = short.transform(df).select("prediction").collect()
     assert all(abs(a[0] - b[0]) < 1e-9 for a, b in zip(got, want))
-    every = models.predict_first_trees(full, df, 8).select("prediction").collect()
+    every = models.first_trees(full, 8).transform(df).select("prediction").collect()
     assert all(abs(a[0] - b[0]) < 1e-9 for a, b in zip(every, full.transform(df).select("prediction").collect()))
 
 
