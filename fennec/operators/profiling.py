@@ -12,6 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from fennec.session import materialize
+
 
 def _sketchable(df: DataFrame, c: str) -> Column:
     """The column in a type the HLL sketch accepts (integers, text); others as their text form."""
@@ -41,21 +43,54 @@ def column_profile(df: DataFrame, cols=None, approximate: bool = False, lg_k: in
     return wide.select(F.inline(F.array(*rows)))
 
 
+def exact_quantiles(df: DataFrame, cols, probabilities) -> DataFrame:
+    """Interpolated quantiles of numeric columns as (``column``, ``i``, ``quantile``), ``i`` numbering the probabilities.
+
+    Values are counted and sorted across the cluster, and their ranks follow
+    from the counts, so no task holds all values of a column.  Nulls are
+    ignored; a column without values has no rows.
+    """
+    long = long_values(df, {c: F.col(c) for c in cols}, "column", "value", value_type="double")
+    counts = long.where("value IS NOT NULL").groupBy("column", "value").agg(F.count(F.lit(1)).alias("n"))
+    sorted_values = materialize(counts.orderBy("column", "value").withColumn("part", F.spark_partition_id()))
+    by_column = Window.partitionBy("column")
+    parts = sorted_values.groupBy("column", "part").agg(F.sum("n").alias("size")).select(
+        "column", "part", (F.sum("size").over(by_column.orderBy("part")) - F.col("size")).alias("before"),
+        F.sum("size").over(by_column).alias("total"))
+    running = F.sum("n").over(Window.partitionBy("column", "part").orderBy("value"))
+    ranked = sorted_values.withColumn("end", running).join(parts, ["column", "part"]).select(
+        "column", "value", "total", (F.col("before") + F.col("end") - F.col("n")).alias("first"),
+        (F.col("before") + F.col("end") - 1).alias("last"))
+
+    def holds(rank: Column) -> Column:
+        return rank.between(F.col("first"), F.col("last"))
+
+    ranks = F.transform(F.array(*[F.lit(float(p)) for p in probabilities]),
+                        lambda p, i: F.struct(i.alias("i"), (p * (F.col("total") - 1)).alias("rank")))
+    hits = F.filter(ranks, lambda r: holds(F.floor(r["rank"])) | holds(F.ceil(r["rank"])))
+    found = ranked.select("column", "value", "first", "last", F.inline(hits)).groupBy("column", "i", "rank").agg(
+        F.max(F.when(holds(F.floor("rank")), F.col("value"))).alias("low"),
+        F.max(F.when(holds(F.ceil("rank")), F.col("value"))).alias("high"))
+    between = F.col("low") + (F.col("high") - F.col("low")) * (F.col("rank") - F.floor("rank"))
+    return found.select("column", "i", F.when(F.col("low") == F.col("high"), F.col("low")).otherwise(between)
+                        .alias("quantile"))
+
+
 def describe_numeric(df: DataFrame, cols) -> DataFrame:
     """Count, mean, sample sd, min, interpolated quartiles and max per numeric column."""
     aggs = []
     for i, c in enumerate(cols):
         x = F.col(c).cast("double")
         aggs += [F.count(x).alias(f"c{i}"), F.avg(x).alias(f"m{i}"), F.stddev_samp(x).alias(f"s{i}"),
-                 F.min(x).alias(f"lo{i}"), F.max(x).alias(f"hi{i}"),
-                 F.percentile(x, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias(f"q{i}")]
-    wide = df.agg(*aggs)
+                 F.min(x).alias(f"lo{i}"), F.max(x).alias(f"hi{i}")]
     rows = [F.struct(F.lit(c).alias("column"), F.col(f"c{i}").cast("bigint").alias("count"),
                      F.col(f"m{i}").alias("mean"), F.col(f"s{i}").alias("sd"), F.col(f"lo{i}").alias("min"),
-                     F.get(F.col(f"q{i}"), 0).alias("q25"), F.get(F.col(f"q{i}"), 1).alias("q50"),
-                     F.get(F.col(f"q{i}"), 2).alias("q75"), F.col(f"hi{i}").alias("max"))
+                     F.col(f"hi{i}").alias("max"))
             for i, c in enumerate(cols)]
-    return wide.select(F.inline(F.array(*rows)))
+    quartiles = exact_quantiles(df, cols, (0.25, 0.5, 0.75)).groupBy("column").agg(
+        *[F.max(F.when(F.col("i") == i, F.col("quantile"))).alias(q) for i, q in enumerate(("q25", "q50", "q75"))])
+    return df.agg(*aggs).select(F.inline(F.array(*rows))).join(quartiles, "column", "left").select(
+        "column", "count", "mean", "sd", "min", "q25", "q50", "q75", "max")
 
 
 def long_values(df: DataFrame, named: dict[str, Column], name_col: str, value_col: str,
@@ -140,9 +175,8 @@ def binned_target_profile(df: DataFrame, measures, target: str, bins: int = 20)
 
 def quantile_curve(df: DataFrame, col: str, points: int = 101) -> DataFrame:
     """Interpolated quantiles at ``points`` evenly spaced probabilities from 0 to 1."""
-    probs = F.array(*[F.lit(i / (points - 1)) for i in range(points)])
-    q = df.agg(F.percentile(F.col(col).cast("double"), probs).alias("q"))
-    return q.select(F.posexplode("q").alias("p", "duration")).select(F.col("p").cast("int"), "duration")
+    curve = exact_quantiles(df, [col], [i / (points - 1) for i in range(points)])
+    return curve.select(F.col("i").alias("p"), F.col("quantile").alias("duration"))
 
 
 def approximate_quantiles(df: DataFrame, col: str, points: int = 101, accuracy: int = 10000) -> DataFrame:
