@@ -23,6 +23,8 @@ from fennec.llm.stored import stored
 PIVOTS = 64
 #: Vectors searched by one task at a time; larger groups are cut into blocks.
 BLOCK_ROWS = 8192
+#: Queries that one task compares with a block; more of them are cut into rounds, each with its own copy of the vectors.
+ROUND_QUERIES = 65536
 SCALE = 256
 
 
@@ -95,7 +97,8 @@ def _searcher(k: int):
     return run
 
 
-def top_inner_products(vectors: DataFrame, is_query: Column, k: int = 5, pivots: int = PIVOTS, seed: int = 3) -> DataFrame:
+def top_inner_products(vectors: DataFrame, is_query: Column, k: int = 5, pivots: int = PIVOTS, seed: int = 3,
+                       round_queries: int = ROUND_QUERIES) -> DataFrame:
     """The ``k`` vectors with the largest inner product for each query: query_id, rank, vec_id, score.
 
     ``vectors`` has vec_id and ``vector``, an array of whole numbers; rows where
@@ -120,9 +123,13 @@ def top_inner_products(vectors: DataFrame, is_query: Column, k: int = 5, pivots:
         radius[c.cell], blocks[c.cell] = c.radius, -(-c.n // BLOCK_ROWS)
     near = np.array([c.nearest for c in cells], np.float64)
     sizes = F.element_at(F.array(*[F.lit(int(b)) for b in np.maximum(blocks, 1)]), F.col("cell") + 1)
-    data = placed.withColumn("block", F.pmod(F.xxhash64("vec_id"), sizes).cast("int"))
-    queries = (rows.where(is_query).mapInArrow(_router(centres, radius, near, blocks, k), "vec_id long, vector array<long>, cell int, block int"))
-    found = (queries.groupBy("cell", "block").cogroup(data.groupBy("cell", "block"))
+    rounds = max(1, -(-rows.where(is_query).count() // round_queries))
+    data = (placed.withColumn("block", F.pmod(F.xxhash64("vec_id"), sizes).cast("int"))
+            .withColumn("round", F.explode(F.sequence(F.lit(0), F.lit(rounds - 1)))))
+    queries = (rows.where(is_query).mapInArrow(_router(centres, radius, near, blocks, k), "vec_id long, vector array<long>, cell int, block int")
+               .withColumn("round", F.pmod(F.xxhash64(F.lit(seed), "vec_id"), F.lit(rounds)).cast("int")))
+    parts = "cell", "block", "round"
+    found = (queries.groupBy(*parts).cogroup(data.groupBy(*parts))
              .applyInArrow(_searcher(k), "query_id long, vec_id long, score long"))
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)

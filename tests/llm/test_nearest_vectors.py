@@ -27,6 +27,7 @@ def test_matches_brute_force(spark):
             expected += [(q, rank + 1, i, -s) for rank, (s, i) in enumerate(best)]
     df = spark.createDataFrame(data + odd, SCHEMA).repartition(4)
     assert search(df, pivots=16) == sorted(expected)
+    assert search(df, pivots=4, round_queries=20) == sorted(expected)
 
 
 def test_small_tables(spark):
