@@ -251,12 +251,8 @@ def _straggler_pairs(teams: DataFrame, sets: DataFrame, components: DataFrame) -
             .select(F.least("a.node", "b.node").alias("a"), F.greatest("a.node", "b.node").alias("b")).distinct())
 
 
-def near_duplicate_groups(docs: DataFrame) -> DataFrame:
-    """Per document: doc_id, n_shingles (distinct) and component_id, the smallest doc_id it is linked to, over any number of links.
-
-    Null, empty and blank texts have no shingles and are linked with nothing.
-    Documents without a doc_id link others but give no component_id.
-    """
+def _placed(docs: DataFrame) -> DataFrame:
+    """Per document: doc_id, text_key, n_shingles and ``component``, a number for its group; null without shingles."""
     texts = docs.select(F.col("doc_id").cast("long"), "text", F.xxhash64("text").alias("text_key"))
     stats = stored(texts.mapInArrow(_gather_stats, _STATS_SCHEMA), "shingle-stats")
     rows = stats.where("chunk IS NULL")
@@ -272,8 +268,17 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     components = stored(connected_components(links), "components")
     more = stored(_verified(_straggler_pairs(teams, short, components), sets, texts), "links")
     components = connected_components(links.union(more))
+    return stored(rows.select("doc_id", "text_key", "n_shingles", "node").join(components, "node", "left")
+                  .withColumn("component", F.coalesce("component", "node")), "placed")
+
 
-    placed = stored(rows.select("doc_id", "n_shingles", "node").join(components, "node", "left").withColumn("component", F.coalesce("component", "node")), "placed")
+def near_duplicate_groups(docs: DataFrame) -> DataFrame:
+    """Per document: doc_id, n_shingles (distinct) and component_id, the smallest doc_id it is linked to, over any number of links.
+
+    Null, empty and blank texts have no shingles and are linked with nothing.
+    Documents without a doc_id link others but give no component_id.
+    """
+    placed = _placed(docs)
     smallest = placed.where("component IS NOT NULL").groupBy("component").agg(F.min("doc_id").alias("smallest"))
     return placed.join(smallest, "component", "left").select("doc_id", "n_shingles", F.when(
         F.col("component").isNull(), F.col("doc_id")).otherwise(F.col("smallest")).alias("component_id"))
@@ -282,8 +287,14 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
 def without_near_duplicates(docs: DataFrame) -> DataFrame:
     """One document of each group, the one with the smallest doc_id; columns unchanged.
 
-    Of rows that share that doc_id one stays.  Rows without a doc_id can't be told apart and all stay.
+    Rows that share a doc_id but not their text are documents of their own; of equal ones, one stays.
+    Rows without a doc_id can't be told apart and all stay.
     """
-    groups = near_duplicate_groups(docs.where("doc_id IS NOT NULL"))
-    kept = groups.where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]).union(docs.where("doc_id IS NULL"))
+    placed = _placed(docs.where("doc_id IS NOT NULL"))
+    key = F.struct("doc_id", "text_key")
+    kept = (placed.groupBy("component", F.when(F.col("component").isNull(), key).alias("alone")).agg(F.min(key).alias("first"))
+            .select(F.col("first.doc_id").alias("_id"), F.col("first.text_key").alias("_key")))
+    named = docs.where("doc_id IS NOT NULL").select(
+        F.struct("*").alias("_doc"), F.col("doc_id").cast("long").alias("_id"), F.xxhash64("text").alias("_key"))
+    return (named.join(kept, ["_id", "_key"], "left_semi").dropDuplicates(["_id", "_key"]).select("_doc.*")
+            .union(docs.where("doc_id IS NULL")))

@@ -72,3 +72,11 @@ def test_one_document_stays(spark):
     assert kept.columns == docs.columns
     assert sorted((r.doc_id for r in kept.collect()), key=str) == [11, 4, 9, None]
     assert without_near_duplicates(docs.limit(0)).count() == 0
+
+
+def test_different_texts_under_one_id_stay(spark):
+    texts = [" ".join(f"{name}{i}" for i in range(40)) for name in "abc"]
+    rows = [(5, texts[0]), (5, texts[1]), (6, texts[1] + " x"), (6, texts[2]), (6, texts[2]), (7, ""), (7, None), (7, "")]
+    docs = spark.createDataFrame([(*r, "n", 1) for r in rows], SCHEMA)
+    kept = [(r.doc_id, r.text) for r in without_near_duplicates(docs).collect()]
+    assert sorted(kept, key=str) == sorted([(5, texts[0]), (5, texts[1]), (6, texts[2]), (7, ""), (7, None)], key=str)
