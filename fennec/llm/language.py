@@ -1,7 +1,7 @@
 """Language identification in two steps: first the family, then the language within it.
 
 Texts are described by how often each hashed byte trigram around their letters
-occurs.  Linear support vector machines, one for each pair of classes, tell the
+occurs, in lower case.  Linear support vector machines, one for each pair of classes, tell the
 families apart, and others the closely related languages of one family.  They
 are fitted on a bounded sample of labelled rows and applied to whole texts.
 """
@@ -32,10 +32,10 @@ FAMILIES = {
 SAMPLE_ROWS = 800
 FEATURES = 4096
 
-_FOLD = np.arange(256, dtype=np.uint8)
-_FOLD[65:91] += 32
 _ASCII_LETTER = np.isin(np.arange(256), np.arange(97, 123))
-_FOLD[:128][~_ASCII_LETTER[:128] & (_FOLD[:128] >= 32) | (np.arange(128) < 32)] = 32
+#: Bytes of lower-case text; those that belong to no letter become spaces.
+_FOLD = np.arange(256, dtype=np.uint8)
+_FOLD[:128][~_ASCII_LETTER[:128]] = 32
 
 
 def family_of(language: str) -> str:
@@ -61,7 +61,7 @@ class LanguageModel:
 
 def _trigrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Feature of every byte position (``FEATURES`` where there is no letter), each text's start, whether it has a letter."""
-    values = [b" " + (x or "").encode() + b" \n" for x in texts.to_pylist()]
+    values = [b" " + (x or "").lower().encode() + b" \n" for x in texts.to_pylist()]
     start = np.cumsum([0, *map(len, values)])[:-1]
     raw = np.frombuffer(b"".join(values), np.uint8)
     data = _FOLD[raw].astype(np.uint32)

@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from fennec.llm.language import UNKNOWN, family_of, held_out, identified_documents, known_language_documents
+from fennec.llm.language import UNKNOWN, family_of, fit_language_model, held_out, identified_documents, known_language_documents, language_of
 from tests.conftest import data_dir
 
 
@@ -25,6 +25,16 @@ def test_odd_rows(spark):
     assert kept.columns == both.columns and kept.count() == docs.count() + 2
 
 
+def test_capitals_do_not_matter(spark):
+    texts = {"en": "the house stands by the river and the children play there", "de": "das Haus steht am Fluss und die Kinder spielen dort",
+             "ru": "дом стоит у реки и дети играют там", "bg": "къщата е до реката и децата играят там"}
+    rows = [(i, f"{text} {i}", lang) for i, (lang, text) in enumerate([*texts.items()] * 3)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    model = fit_language_model(docs)
+    got = docs.select("lang", language_of(F.col("text"), model).alias("p"), language_of(F.upper("text"), model).alias("q")).collect()
+    assert all(r.lang == r.p.lang_pred == r.q.lang_pred for r in got)
+
+
 def test_no_labels(spark):
     docs = spark.createDataFrame([(1, "some text", None)], "doc_id long, text string, lang string")
     assert identified_documents(docs).first().lang_pred == UNKNOWN
