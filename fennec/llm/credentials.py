@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from fennec.llm.stored import stored
 
-#: Code points between the starts of parts that belong together.
+#: Code points between parts that belong together, from the end of one to the start of the next.
 SCOPE = 200
 
 # Kinds in the order of the report: pattern, group that must be long enough (0: the match), its least length.
@@ -65,16 +65,22 @@ def _role(kind: Column) -> Column:
     return F.element_at(F.create_map(*[F.lit(x) for pair in ROLES.items() for x in pair]), kind)
 
 
+def _cells(margin: int = 0) -> Column:
+    """The cells of ``SCOPE`` code points that a part lies in, and ``margin`` more on each side."""
+    return F.explode(F.sequence(F.floor(F.col("start") / SCOPE) - margin, F.floor(F.col("end") / SCOPE) + margin))
+
+
 def linked_credentials(docs: DataFrame) -> DataFrame:
     """Per distinct text with secrets: its key and ``spans``, an array of (start, place of the kind, kind, end) in order."""
-    parts = (stored(credential_parts(docs), "credential-parts").withColumn("role", _role(F.col("kind")))
-             .withColumn("cell", F.floor(F.col("start") / SCOPE)))
+    parts = stored(credential_parts(docs), "credential-parts").withColumn("role", _role(F.col("kind")))
     strong = F.col("kind").isin(*STRONG)
-    weak = parts.where(~strong).withColumn("cell", F.explode(F.array(*[F.col("cell") + i for i in (-1, 0, 1)])))
-    other = parts.select(*_TEXT_KEY, "cell", F.col("kind").alias("k"), F.col("role").alias("r"), F.col("start").alias("s"), F.col("end").alias("e"))
-    near = weak.join(other, [*_TEXT_KEY, "cell"]).where(F.abs(F.col("start") - F.col("s")) <= SCOPE)
+    weak = parts.where(~strong).withColumn("cell", _cells(1))
+    other = parts.select(*_TEXT_KEY, _cells().alias("cell"), F.col("kind").alias("k"), F.col("role").alias("r"), F.col("start").alias("s"), F.col("end").alias("e"))
+    near = weak.join(other, [*_TEXT_KEY, "cell"]).where((F.col("start") - F.col("e") <= SCOPE) & (F.col("s") - F.col("end") <= SCOPE))
     has = {role: F.bool_or(F.col("r") == role) for role in ("identifier", "secret", "endpoint")}
-    covered = F.bool_or(F.col("k").isin(*STRONG) & (F.col("s") < F.col("end")) & (F.col("start") < F.col("e")))
+    # a strong find far inside a long part leaves too much of it readable to stand for it
+    covered = F.bool_or(F.col("k").isin(*STRONG) & (F.col("s") < F.col("end")) & (F.col("start") < F.col("e"))
+                        & (F.abs(F.col("start") - F.col("s")) <= SCOPE))
     linked = (near.groupBy(*_TEXT_KEY, "kind", "role", "start", "end").agg(covered.alias("covered"), *[c.alias(n) for n, c in has.items()])
               .where("NOT covered").where(
                   F.when(F.col("role") == "identifier", F.col("secret"))

@@ -52,6 +52,23 @@ def test_weak_parts_need_a_complement(spark):
     assert redacted_documents(docs).columns == docs.columns
 
 
+def test_long_parts_reach_what_stands_next_to_them(spark):
+    token, short, endpoint = "Zx81" * 90, "Zx81-kPq_77aBcDeFgH2z", "https://db.example/" + "x" * 331
+    cases = {
+        f"{token} login: maria": "opaque:0:360,login:361:373",
+        f"login: maria {token}": "login:0:12,opaque:13:373",
+        f"{endpoint} login: maria {short}": "endpoint:0:350,login:351:363,opaque:364:385",
+        f"{token}{' ' * 200}login: maria": "opaque:0:360,login:560:572",
+        f"{token}{' ' * 201}login: maria": "",
+        f"{token}-{'0123456789abcdef' * 2} login: maria": "opaque:0:393,hex:361:393,login:394:406",
+    }
+    docs = spark.createDataFrame([(i, t, "") for i, t in enumerate(cases)], SCHEMA)
+    got = {r.doc_id: r.spans for r in secret_report(docs).collect()}
+    assert [got[i] for i in range(len(cases))] == list(cases.values())
+    texts = {r.doc_id: r.text for r in redacted_documents(docs).collect()}
+    assert texts[0] == "[opaque] [login]" and texts[2] == "[endpoint] [login] [opaque]"
+
+
 def test_overlaps_and_empty_table(spark):
     docs = spark.createDataFrame([(1, "é password=0123456789abcdef01234567 end", None), (2, None, None)], SCHEMA)
     assert [r.text for r in redacted_documents(docs).orderBy("doc_id").collect()] == ["é [assign] end", None]
