@@ -18,7 +18,7 @@ from fennec.llm.stored import stored
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents whose language can't be identified."""
+    """Label documents with the language of their text; drop those whose language can't be identified."""
     return known_language_documents(docs)
 
 

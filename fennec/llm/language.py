@@ -192,7 +192,13 @@ def identified_documents(docs: DataFrame) -> DataFrame:
 
 
 def known_language_documents(docs: DataFrame) -> DataFrame:
-    """Documents whose language is identified, columns unchanged; those with ``und`` go."""
+    """Documents whose language is identified, with that language as their ``lang``; those with ``und`` go.
+
+    If no language could be learned from the labels, only texts without a
+    letter go, and ``lang`` stays as it is.
+    """
     model = fit_language_model(docs.where(~held_out() & F.col("doc_id").isNotNull()))
-    judged = docs.select(F.struct("*").alias("doc"), language_of(F.col("text"), model).alias("p"))
-    return judged.where(F.col("p.lang_pred") != UNKNOWN).select("doc.*")
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    judged = docs.select(F.struct("*").alias("doc"), language_of(F.col("text"), model).alias("p")).where(F.col("p.lang_pred") != UNKNOWN)
+    return judged.select(*[F.col("p.lang_pred").alias(c) if c == "lang" else F.col("doc")[c].alias(c) for c in docs.columns])

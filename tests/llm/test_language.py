@@ -41,5 +41,18 @@ def test_no_labels(spark):
     assert identified_documents(docs.limit(0)).count() == 0
 
 
+def test_kept_documents_carry_their_language(spark):
+    docs = spark.read.parquet(data_dir("sf0.001") + "/documents.parquet").select("doc_id", "text", F.when(~held_out(), F.col("lang")).alias("lang"))
+    found = {r.doc_id: r.lang_pred for r in identified_documents(docs).collect()}
+    kept = known_language_documents(docs).collect()
+    assert len(kept) > 100 and all(r.lang == found[r.doc_id] != UNKNOWN for r in kept)
+
+
+def test_documents_stay_if_no_language_is_learned(spark):
+    rows = [(1, "some text", None), (2, "Ω", None), (3, "12 ?!", None), (4, "", None), (5, None, None), (None, "more text", "en")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert sorted(map(tuple, known_language_documents(docs).collect()), key=str) == sorted([rows[0], rows[1], rows[5]], key=str)
+
+
 def test_families():
     assert family_of("de") == family_of("en") != family_of("fr") and family_of("xx") == "xx"
