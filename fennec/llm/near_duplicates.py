@@ -288,13 +288,14 @@ def without_near_duplicates(docs: DataFrame) -> DataFrame:
     """One document of each group, the one with the smallest doc_id; columns unchanged.
 
     Rows that share a doc_id but not their text are documents of their own; of equal ones, one stays.
-    Rows without a doc_id can't be told apart and all stay.
+    Rows without a doc_id are told apart by their text and stay only where no numbered document
+    of the group does; those without a word as well are linked with nothing and all stay.
     """
-    placed = _placed(docs.where("doc_id IS NOT NULL"))
-    key = F.struct("doc_id", "text_key")
-    kept = (placed.groupBy("component", F.when(F.col("component").isNull(), key).alias("alone")).agg(F.min(key).alias("first"))
-            .select(F.col("first.doc_id").alias("_id"), F.col("first.text_key").alias("_key")))
-    named = docs.where("doc_id IS NOT NULL").select(
-        F.struct("*").alias("_doc"), F.col("doc_id").cast("long").alias("_id"), F.xxhash64("text").alias("_key"))
-    return (named.join(kept, ["_id", "_key"], "left_semi").dropDuplicates(["_id", "_key"]).select("_doc.*")
-            .union(docs.where("doc_id IS NULL")))
+    nameless = F.col("doc_id").isNull() & ~F.coalesce(F.col("text").rlike(r"[^\x20\x09-\x0D]"), F.lit(False))
+    named = docs.where(~nameless)
+    key = F.struct(F.col("doc_id").isNull().alias("unnumbered"), "doc_id", "text_key")
+    kept = (_placed(named).groupBy("component", F.when(F.col("component").isNull(), key).alias("alone")).agg(F.min(key).alias("first"))
+            .select(F.col("first.doc_id").alias("_kept_id"), F.col("first.text_key").alias("_kept_key")))
+    rows = named.select(F.struct("*").alias("_doc"), F.col("doc_id").cast("long").alias("_id"), F.xxhash64("text").alias("_key"))
+    return (rows.join(kept, F.col("_id").eqNullSafe(F.col("_kept_id")) & (F.col("_key") == F.col("_kept_key")), "left_semi")
+            .dropDuplicates(["_id", "_key"]).select("_doc.*").union(docs.where(nameless)))

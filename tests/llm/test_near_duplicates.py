@@ -70,7 +70,7 @@ def test_one_document_stays(spark):
     docs = spark.createDataFrame([(*r, "n", 1) for r in rows], SCHEMA)
     kept = without_near_duplicates(docs)
     assert kept.columns == docs.columns
-    assert sorted((r.doc_id for r in kept.collect()), key=str) == [11, 4, 9, None]
+    assert sorted((r.doc_id for r in kept.collect()), key=str) == [11, 4, 9]
     assert without_near_duplicates(docs.limit(0)).count() == 0
 
 
@@ -80,3 +80,12 @@ def test_different_texts_under_one_id_stay(spark):
     docs = spark.createDataFrame([(*r, "n", 1) for r in rows], SCHEMA)
     kept = [(r.doc_id, r.text) for r in without_near_duplicates(docs).collect()]
     assert sorted(kept, key=str) == sorted([(5, texts[0]), (5, texts[1]), (6, texts[2]), (7, ""), (7, None)], key=str)
+
+
+def test_copies_without_an_id_go(spark):
+    texts = [" ".join(f"{name}{i}" for i in range(40)) for name in "abc"]
+    rows = [(3, texts[0]), (None, texts[0]), (None, texts[0] + " x"), (None, texts[1]), (None, texts[1]), (None, texts[1] + " x"),
+            (None, texts[2]), (None, ""), (None, ""), (None, None)]
+    docs = spark.createDataFrame([(*r, "n", 1) for r in rows], SCHEMA)
+    kept = [(r.doc_id, (r.text or "").removesuffix(" x")) for r in without_near_duplicates(docs).collect()]
+    assert sorted(kept, key=str) == sorted([(3, texts[0]), (None, texts[1]), (None, texts[2]), (None, ""), (None, ""), (None, "")], key=str)
