@@ -103,10 +103,14 @@ def _support_vector_machine(x: np.ndarray, side: np.ndarray, penalty: float = 1e
 def _duels(x: np.ndarray, label: np.ndarray) -> list[Duel]:
     out = []
     for first, second in combinations(sorted(set(label.tolist())), 2):
-        rows = x[(label == first) | (label == second)]
-        side = np.where(label[(label == first) | (label == second)] == first, 1.0, -1.0)
-        scale = np.append(rows.std(axis=0) + 1e-5, 1).astype(np.float32)
-        weights = _support_vector_machine(np.column_stack([rows, np.ones(len(rows), np.float32)]) / scale / np.float32(8), side) / scale / 8
+        here = np.flatnonzero((label == first) | (label == second))
+        side = np.where(label[here] == first, 1.0, -1.0)
+        rows = np.ones((len(here), FEATURES + 1), np.float32)
+        rows[:, :-1] = x[here]
+        scale = np.append(rows[:, :-1].std(axis=0) + 1e-5, 1).astype(np.float32)
+        rows /= scale
+        rows /= 8
+        weights = _support_vector_machine(rows, side) / scale / 8
         out.append(Duel(first, second, np.append(weights[:-1], 0).astype(np.float32), float(weights[-1])))
     return out
 
@@ -124,7 +128,8 @@ def fit_language_model(labelled: DataFrame, sample_rows: int = SAMPLE_ROWS, seed
     sample = labelled.where(random_place(seed, "doc_id") < share).select("text", "lang")
     rows = sample.mapInArrow(_features, "lang string, features binary").collect()
     label = np.array([r.lang for r in rows], object)
-    x = np.frombuffer(b"".join(r.features for r in rows), np.float16).reshape(-1, FEATURES).astype(np.float32)
+    x = np.frombuffer(b"".join(r.features for r in rows), np.float16).reshape(-1, FEATURES)
+    del rows
     languages: dict[str, list[str]] = {}
     for name in sorted(set(label.tolist())):
         languages.setdefault(family_of(name), []).append(name)
