@@ -26,13 +26,21 @@ BLOCK_ROWS = 8192
 #: Queries that one task compares with a block; more of them are cut into rounds, each with its own copy of the vectors.
 ROUND_QUERIES = 65536
 SCALE = 256
+#: Squared length up to which inner products of whole numbers are exact in floating point.
+EXACT = float(1 << 53)
 
 
 def whole_numbers(vector: Column, scale: int = SCALE) -> Column:
-    """Components as ``floor(scale * x)``; null if the vector or a component is null or not finite."""
+    """Components as ``floor(scale * x)``; null if the vector or a component is null or not finite.
+
+    A finite vector too long for exact scores is an error.
+    """
     numbers = F.transform(vector, lambda x: x.cast("double"))
-    good = F.forall(numbers, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < 1e9))
-    return F.when(good & (F.size(numbers) > 0), F.transform(numbers, lambda x: F.floor(x * scale)))
+    good = F.forall(numbers, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
+    square = F.aggregate(numbers, F.lit(0.0), lambda total, x: total + (F.abs(x * scale) + 1) * (F.abs(x * scale) + 1))
+    whole = F.when(square <= EXACT, F.transform(numbers, lambda x: F.floor(x * scale))).otherwise(
+        F.raise_error(F.lit("a vector's components are too large for exact scores")))
+    return F.when(good & (F.size(numbers) > 0), whole)
 
 
 def _matrix(column: pa.Array) -> np.ndarray:

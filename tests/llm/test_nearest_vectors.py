@@ -1,6 +1,7 @@
 """Exact search against brute force, with ties, copies and odd vectors."""
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from fennec.llm.nearest_vectors import top_inner_products, whole_numbers
@@ -34,3 +35,10 @@ def test_small_tables(spark):
     assert search(spark.createDataFrame([], SCHEMA)) == []
     assert search(spark.createDataFrame([(0, [1.0, 2.0], 0)], SCHEMA)) == []
     assert search(spark.createDataFrame([(0, [1.0, 2.0], 0), (1, [1.0, 0.0], 0)], SCHEMA)) == [(0, 1, 1, 65536)]
+
+
+def test_large_components_are_not_left_out_silently(spark):
+    df = spark.createDataFrame([(0, [1.0, 2.0], 0), (1, [2e9, 0.0], 0)], SCHEMA)
+    with pytest.raises(Exception, match="too large for exact scores"):
+        search(df)
+    assert search(df.where("vec_id = 0").union(spark.createDataFrame([(1, [1e5, 0.0], 0)], SCHEMA))) == [(0, 1, 1, 6553600000)]
