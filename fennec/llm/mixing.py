@@ -7,6 +7,8 @@ documents is taken on average: the whole part gives copies that every document
 gets, the rest an inclusion probability.  Pareto order sampling fills the rest:
 documents are ranked by their random odds over their inclusion odds and taken
 in that order until the source's target is met as nearly as whole documents allow.
+Documents of a source all have the same inclusion odds, so within a source this
+is simple random sampling, and no length of text is preferred.
 """
 
 from __future__ import annotations
