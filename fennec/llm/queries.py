@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fennec.llm import (conversations, credentials, language, mixing, near_duplicates, nearest_vectors, packing, passages,
-                        quality_rules, shards)
+                        positional_index, quality_rules, ranked_search, shards, target_resampling)
 
 
 def tokenizer_file() -> str:
@@ -78,3 +78,22 @@ def packed_sequences(spark: SparkSession, base: str) -> DataFrame:
 def source_mix(spark: SparkSession, base: str) -> DataFrame:
     """Words that the mix takes of every document, with the target of its source."""
     return mixing.mix_report(_table(spark, base, "documents")).select("doc_id", "size", "source_size", "target", "taken", "source")
+
+
+def target_like_documents(spark: SparkSession, base: str) -> DataFrame:
+    """A tenth of the documents, drawn so that their words are distributed like those of the benchmark."""
+    scores = target_resampling.importance_scores(_table(spark, base, "documents"), _table(spark, base, "benchmark"))
+    return scores.select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def benchmark_contamination(spark: SparkSession, base: str) -> DataFrame:
+    """Which documents hold passages of benchmark items, and of which."""
+    found = positional_index.contamination_report(_table(spark, base, "documents"), _table(spark, base, "benchmark"))
+    return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+                        F.sha2(F.array_join("items", ",").cast("binary"), 256).alias("items_sha256"),
+                        (F.col("n_hit") > 0).alias("contaminated"), F.size("near_items").cast("long").alias("n_near_items"))
+
+
+def benchmark_matches(spark: SparkSession, base: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return ranked_search.ranked_documents(_table(spark, base, "documents"), _table(spark, base, "benchmark"))
