@@ -20,7 +20,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Regex, pre_tokenizers
+from tokenizers import PreTokenizedString, Regex, pre_tokenizers
 
 from fennec.llm.stored import stored
 from fennec.operators.ordering import global_positions
@@ -34,20 +34,19 @@ SEED = 2024
 
 _SPLIT = pre_tokenizers.Split(Regex(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"), "removed", invert=True)
 _BETWEEN = re.compile(rb"[\x00-\x2F\x3A-\x60\x7B-\x7F]")
-#: Bytes that the splitter gets at once; longer texts are cut between words.
-_PIECE = 8192
+#: Bytes that the splitter gets at once, as it slows down on long texts; the cuts are between words.
+_PIECE = 1024
 
 
 def word_offsets(data: bytes) -> Iterator[tuple[int, int]]:
-    """Start and end byte of every word of an ASCII-lowered text.
-
-    Every byte is handed over as one character, so the splitter's offsets count bytes.
-    """
+    """Start and end byte of every word of an ASCII-lowered UTF-8 text."""
     start = 0
     while start < len(data):
         cut = _BETWEEN.search(data, start + _PIECE)
         end = cut.start() if cut else len(data)
-        for _, (a, b) in _SPLIT.pre_tokenize_str(data[start:end].decode("latin-1")):
+        piece = PreTokenizedString(data[start:end].decode())
+        _SPLIT.pre_tokenize(piece)
+        for _, (a, b), _ in piece.get_splits(offset_referential="original", offset_type="byte"):
             yield start + a, start + b
         start = end
 
