@@ -18,6 +18,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from zlib import compress, decompress
 
 import numpy as np
 import pyarrow as pa
@@ -33,7 +34,9 @@ from fennec.llm.words import slices
 #: Percentage of a document's length, against the mean, that lowers its impacts; and how soon repeats stop adding to them.
 LENGTH_SHARE, SATURATION = 90, 8
 #: Documents that are blocked together, and documents in a block of a posting list.
-GROUP_ROWS, BLOCK = 4096, 128
+GROUP_ROWS, BLOCK = 4096, 256
+#: Summaries are rounded up to multiples of this, so that each value (impacts stay below a million) takes one byte.
+STEP = 4000
 #: Cells of a group's table of documents by terms.
 GROUP_CELLS = 1 << 24
 #: Distinct terms of the queries answered in one round.
@@ -42,8 +45,7 @@ MOST_PIVOTS = 1024
 
 _VECTORS = "doc_id long, n_terms long, slots binary, counts binary"
 _PLACED = "doc_id long, cell int, beside int, columns binary, impacts binary"
-_GROUPS = ("doc_ids array<long>, sizes binary, columns binary, impacts binary, block_term binary, block_size binary, postings binary, "
-           "present binary, summaries binary")
+_BLOCKS = "cell int, part long, term int, postings binary, impacts binary, summary binary"
 
 
 def _binaries(values: np.ndarray, sizes: np.ndarray) -> pa.Array:
@@ -127,32 +129,29 @@ def _placer(collection: Collection, column_of: np.ndarray, pivots: np.ndarray):
     return run
 
 
-def _table_of(sizes: np.ndarray, columns: np.ndarray, impacts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The terms present in a group, and its impacts as a table of documents by those terms."""
-    present, place = np.unique(columns, return_inverse=True)
-    table = np.zeros((len(sizes), len(present)), np.int32)
-    table[np.repeat(np.arange(len(sizes)), sizes), place] = impacts
-    return present, table
+def block_group(key: tuple, rows: pa.Table) -> pa.Table:
+    """Posting lists of one group of documents as blocks: term, documents (numbered within the group), impacts, summary.
 
-
-def block_group(rows: pa.Table) -> pa.Table:
-    """Posting lists of one group of documents, cut into blocks with their summaries, as one row."""
+    A first row without a term lists the documents' ids.  Summaries have a value for each term of the group,
+    most of them 0 in short lists, so everything is compressed.
+    """
     rows = rows.sort_by([("beside", "ascending"), ("doc_id", "ascending")]).combine_chunks()
     (columns, sizes), (impacts, _) = _joined(rows["columns"]), _joined(rows["impacts"])
-    present, table = _table_of(sizes, columns, impacts)
-    terms, blocks, postings, summaries = [], [], [], []
-    for term in range(len(present)):
-        docs = np.flatnonzero(table[:, term])
-        start = np.arange(0, len(docs), BLOCK)
-        terms += [term] * len(start)
-        blocks += np.diff(np.append(start, len(docs))).tolist()
-        postings.append(docs)
-        if len(start):
-            summaries.append(np.maximum.reduceat(table[docs], start, axis=0))
-    packed = [np.asarray(x, np.int32).tobytes() for x in (
-        sizes, columns, impacts, terms, blocks, np.concatenate(postings), present, np.concatenate(summaries) if summaries else [])]
-    return pa.table([pa.array([rows["doc_id"].to_pylist()], pa.list_(pa.int64())), *(pa.array([x], pa.binary()) for x in packed)],
-                    names=["doc_ids", "sizes", "columns", "impacts", "block_term", "block_size", "postings", "present", "summaries"])
+    present, term = np.unique(columns, return_inverse=True)
+    doc = np.repeat(np.arange(len(sizes), dtype=np.int32), sizes)
+    steps = np.zeros((len(sizes), len(present)), np.uint8)
+    steps[doc, term] = -(-impacts // STEP)
+    order = np.argsort(term, kind="stable")
+    doc, impacts, start = doc[order], impacts[order], runs(term[order])
+    blocks = [(-1, compress(rows["doc_id"].to_numpy().tobytes(), 1), b"", b"")]
+    for name, first, end in zip(present.tolist(), start.tolist(), [*start[1:].tolist(), len(doc)]):
+        for at in range(first, end, BLOCK):
+            block = slice(at, min(at + BLOCK, end))
+            blocks.append((name, *(compress(x.tobytes(), 1) for x in (doc[block], impacts[block], steps[doc[block]].max(axis=0)))))
+    terms, *packed = zip(*blocks)
+    cell, part = (pa.array([x.as_py()] * len(blocks), kind) for x, kind in zip(key, (pa.int32(), pa.int64())))
+    return pa.table([cell, part, pa.array(terms, pa.int32()), *(pa.array(x, pa.binary()) for x in packed)],
+                    names=["cell", "part", "term", "postings", "impacts", "summary"])
 
 
 def search_group(group: dict, query: np.ndarray, weights: np.ndarray, floor: int, k: int, first_look: bool) -> tuple[np.ndarray, np.ndarray]:
@@ -165,7 +164,7 @@ def search_group(group: dict, query: np.ndarray, weights: np.ndarray, floor: int
     order = np.argsort(most, kind="stable")
     needed = place[order[np.cumsum(most[order]) >= floor]]
     blocks = np.flatnonzero(np.isin(group["block_term"], needed))
-    bound = group["summaries"][np.ix_(blocks, place)].astype(np.int64) @ weight
+    bound = group["summaries"][np.ix_(blocks, place)].astype(np.int64) @ weight * STEP
     blocks, bound = blocks[bound >= floor], bound[bound >= floor]
     found = np.empty(0, np.int64), np.empty(0, np.int64)
     if not len(blocks):
@@ -184,28 +183,28 @@ def search_group(group: dict, query: np.ndarray, weights: np.ndarray, floor: int
     return found
 
 
-def _opened(row: dict) -> dict:
-    """A stored group with its numbers unpacked."""
-    group = {name: np.frombuffer(value, np.int32) for name, value in row.items() if name != "doc_ids"}
-    group["doc_ids"] = np.array(row["doc_ids"], np.int64)
-    group["present"], group["table"] = _table_of(group["sizes"], group["columns"], group["impacts"])
-    group["highest"] = group["table"].max(axis=0, initial=0).astype(np.int64)
-    group["summaries"] = group["summaries"].reshape(-1, len(group["present"]))
-    group["block_end"] = np.cumsum(group["block_size"])
-    group["block_start"] = group["block_end"] - group["block_size"]
-    return group
+def _opened(blocks: pa.Table) -> dict:
+    """A group's blocks as arrays, with the table of impacts that its posting lists make up."""
+    blocks = blocks.sort_by("term").combine_chunks()
+    ids, blocks = np.frombuffer(decompress(blocks["postings"][0].as_py()), np.int64), blocks.slice(1)
+    postings, impacts, summaries = ([decompress(x.as_py()) for x in blocks[c]] for c in ("postings", "impacts", "summary"))
+    sizes = np.array([len(x) for x in postings], np.int64) // 4
+    postings, impacts = (np.frombuffer(b"".join(x), np.int32) for x in (postings, impacts))
+    present, term = np.unique(blocks["term"].to_numpy(), return_inverse=True)
+    table = np.zeros((len(ids), len(present)), np.int32)
+    table[postings, np.repeat(term, sizes)] = impacts
+    summaries = np.frombuffer(b"".join(summaries), np.uint8).reshape(len(blocks), len(present))
+    return {"doc_ids": ids, "present": present, "table": table, "highest": table.max(axis=0).astype(np.int64), "summaries": summaries,
+            "block_term": term, "postings": postings, "block_end": np.cumsum(sizes), "block_start": np.cumsum(sizes) - sizes}
 
 
 def _searcher(queries: list[np.ndarray], weights: np.ndarray, floors: list[int], k: int, first_look: bool):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for i in range(batch.num_rows):
-                group = _opened(batch.slice(i, 1).to_pylist()[0])
-                found = [search_group(group, query, weights, floor, k, first_look) for query, floor in zip(queries, floors)]
-                number = np.repeat(np.arange(len(queries)), [len(docs) for docs, _ in found])
-                docs, scores = (np.concatenate(x) for x in zip(*found))
-                yield pa.RecordBatch.from_arrays([pa.array(number), pa.array(group["doc_ids"][docs]), pa.array(scores)],
-                                                 names=["query", "doc_id", "score"])
+    def run(blocks: pa.Table) -> pa.Table:
+        group = _opened(blocks)
+        found = [search_group(group, query, weights, floor, k, first_look) for query, floor in zip(queries, floors)]
+        number = np.repeat(np.arange(len(queries)), [len(docs) for docs, _ in found])
+        docs, scores = (np.concatenate(x) for x in zip(*found))
+        return pa.table({"query": number, "doc_id": group["doc_ids"][docs], "score": scores})
     return run
 
 
@@ -234,15 +233,28 @@ def _answered(vectors: DataFrame, collection: Collection, queries: list[np.ndarr
     for row in placed.groupBy("cell").agg(F.count("*").alias("n")).collect():
         parts[row.cell] = -(-row.n // group_rows)
     share = F.element_at(F.array(*[F.lit(int(n)) for n in parts]), F.col("cell") + 1)
-    groups = stored(placed.groupBy("cell", F.pmod(F.xxhash64("doc_id"), share).alias("part")).applyInArrow(block_group, _GROUPS), "blocked-postings")
+    groups = stored(placed.groupBy("cell", F.pmod(F.xxhash64("doc_id"), share).alias("part")).applyInArrow(block_group, _BLOCKS),
+                    "blocked-postings").groupBy("cell", "part")
 
     search = [column_of[query] for query in queries], weights[asked]
     schema = "query long, doc_id long, score long"
     reached = [1] * len(queries)
-    first = _best(groups.mapInArrow(_searcher(*search, reached, k, True), schema), k)
+    first = _best(groups.applyInArrow(_searcher(*search, reached, k, True), schema), k)
     for row in first.where(F.col("rank") == k).select("query", "score").collect():
         reached[row["query"]] = row.score
-    return _best(groups.mapInArrow(_searcher(*search, reached, k, False), schema), k)
+    return _best(groups.applyInArrow(_searcher(*search, reached, k, False), schema), k)
+
+
+def _rounds(queries: list[np.ndarray]) -> Iterator[list[int]]:
+    """Queries that are answered together, by their distinct terms."""
+    own, terms = [], set()
+    for number, query in enumerate(queries):
+        if own and len(terms | set(query.tolist())) > ROUND_TERMS:
+            yield own
+            own, terms = [], set()
+        own.append(number)
+        terms.update(query.tolist())
+    yield own
 
 
 def ranked_documents(docs: DataFrame, items: DataFrame, k: int = 10, seed: int = 5) -> DataFrame:
@@ -269,9 +281,8 @@ def ranked_documents(docs: DataFrame, items: DataFrame, k: int = 10, seed: int =
         collection = Collection(*size)
         weights = np.array([collection.weight(n) for n in _holding(vectors, len(vocabulary)).tolist()], np.int64)
         queries = [np.unique(x) for x in np.split(slots, np.cumsum(words.count)[:-1])]
-        turn = np.cumsum([len(q) for q in queries]) // ROUND_TERMS
-        for own in np.split(np.arange(len(queries)), np.flatnonzero(np.diff(turn)) + 1):
-            names = docs.sparkSession.createDataFrame([(i, block["item_id"][int(q)].as_py()) for i, q in enumerate(own)], f"query long, item_id {kind}")
+        for own in _rounds(queries):
+            names = docs.sparkSession.createDataFrame([(i, block["item_id"][q].as_py()) for i, q in enumerate(own)], f"query long, item_id {kind}")
             found = _answered(vectors, collection, [queries[q] for q in own], weights, k, seed)
             answers = answers.union(found.join(F.broadcast(names), "query").select("item_id", "rank", "doc_id", "score"))
     return answers

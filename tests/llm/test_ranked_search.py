@@ -41,7 +41,7 @@ def plain(rows, items, k):
     return sorted(out)
 
 
-@pytest.mark.parametrize("group_rows,block,round_terms", [(4096, 128, 4096), (40, 4, 30)])
+@pytest.mark.parametrize("group_rows,block,round_terms", [(2048, 128, 4096), (100, 4, 60)])
 def test_search_matches_scoring_every_document(spark, monkeypatch, group_rows, block, round_terms):
     monkeypatch.setattr(ranked_search, "GROUP_ROWS", group_rows)
     monkeypatch.setattr(ranked_search, "BLOCK", block)
