@@ -1,10 +1,8 @@
 """MLlib model wrappers: boosted trees with early stopping, forests, networks.
 
-Boosting trains a fixed budget of rounds, reads the validation loss after
-every round with ``evaluateEachIteration`` (one distributed pass), picks the
-best round with a patience rule, and predicts with the trees up to that
-round.  Presets keep the original large budgets next to small ones that
-suit interactive runs.
+Boosted regressors train until the validation loss, read after every round with
+``evaluateEachIteration`` (one distributed pass), has not fallen for a number of
+rounds, and predict with the trees up to the best round.
 """
 
 from __future__ import annotations
@@ -18,20 +16,17 @@ from pyspark.ml.classification import GBTClassifier, MultilayerPerceptronClassif
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Boosted regression presets: full-length budgets for production runs, quick ones for interactive runs.
-LEAFWISE_FULL = dict(maxIter=50000, maxDepth=5, stepSize=0.05, featureSubsetStrategy="0.9",
-                          subsamplingRate=0.8, seed=0)
-LEAFWISE_QUICK = dict(maxIter=40, maxDepth=5, stepSize=0.1, featureSubsetStrategy="0.9", subsamplingRate=0.8,
-                      seed=0)
-DEEP_FULL = dict(maxIter=10000, maxDepth=12, minInstancesPerNode=150, subsamplingRate=0.7,
-                      featureSubsetStrategy="0.3", stepSize=0.05, seed=0)
-DEEP_QUICK = dict(maxIter=30, maxDepth=12, minInstancesPerNode=150, subsamplingRate=0.7,
-                  featureSubsetStrategy="0.3", stepSize=0.1, seed=0)
-CV_PATIENCE = 500
-HOLDOUT_PATIENCE = 1000
+# Settings of the boosted regressors; ``maxIter`` is only a last resort, patience ends a fit.
+LEAFWISE = dict(maxIter=50000, maxDepth=5, stepSize=0.1, featureSubsetStrategy="0.9", subsamplingRate=0.8, seed=0)
+DEEP = dict(maxIter=10000, maxDepth=12, minInstancesPerNode=150, subsamplingRate=0.7, featureSubsetStrategy="0.3", stepSize=0.1,
+            seed=0)
+#: Rounds without a lower validation loss that end a fit; raise them where training time matters less than the last bit of error.
+PATIENCE, DEEP_PATIENCE = 20, 10
+#: Rounds trained before the validation loss is looked at for the first time.
+FIRST_ROUNDS = 30
 
 
 def assemble(df: DataFrame, feature_cols, out: str = "features") -> DataFrame:
@@ -75,18 +70,36 @@ class BoostedFit:
 
 def fit_boosted_regressor(train: DataFrame, valid: DataFrame | None, params: dict, patience: int,
                           label: str = "label", features: str = "features") -> BoostedFit:
-    """Boosted regression trees, early-stopped on ``valid`` when given.
-
-    The budget is trained once; the validation loss after every round comes
-    from one ``evaluateEachIteration`` pass, and predictions use the trees up
-    to the best round, so no refit is needed.
+    """Boosted regression trees, trained until ``patience`` rounds bring no lower loss on ``valid``.
+
+    ``maxIter`` rounds at most are trained; without ``valid``, exactly as many.
+    While the lowest loss is too recent to stop, the fit is repeated with twice
+    the rounds: the same seed gives the same first trees, so a longer fit carries
+    on the shorter one, and all fits together cost less than four times the last
+    round needed.  One ``evaluateEachIteration`` pass per fit gives the losses,
+    and predictions use the trees up to the best round.
     """
-    model = GBTRegressor(featuresCol=features, labelCol=label, **params).fit(train)
-    if valid is None:
-        return BoostedFit(model, model.getNumTrees, [])
-    losses = list(model.evaluateEachIteration(valid, "squared"))
-    best = best_iteration(losses, patience)
-    return BoostedFit(first_trees(model, best), best, losses)
+    most = params["maxIter"]
+    rounds = most if valid is None else min(most, max(FIRST_ROUNDS, patience + 1))
+    while True:
+        model = GBTRegressor(featuresCol=features, labelCol=label, **params | {"maxIter": rounds}).fit(train)
+        if valid is None:
+            return BoostedFit(model, model.getNumTrees, [])
+        losses = list(model.evaluateEachIteration(valid, "squared"))
+        best = best_iteration(losses, patience)
+        if best + patience <= rounds or rounds == most:
+            return BoostedFit(first_trees(model, best), best, losses[:best + patience])
+        rounds = min(most, 2 * rounds)
+
+
+def tree_nodes(model: GBTRegressionModel, path: str) -> DataFrame:
+    """The trees as a table, by way of a copy saved at ``path``: tree, node, feature (index; null in leaves) and threshold."""
+    model.save(path)
+    node = F.when(F.col("nodeData.leftChild") >= 0, F.col("nodeData.split"))
+    return (SparkSession.active().read.parquet(f"{path}/data")
+            .select(F.col("treeID").alias("tree"), F.col("nodeData.id").alias("node"), node.alias("split"))
+            .select("tree", "node", F.col("split.featureIndex").alias("feature"),
+                    F.when(F.col("split.numCategories") == -1, F.get("split.leftCategoriesOrThreshold", F.lit(0))).alias("threshold")))
 
 
 def non_negative(col) -> F.Column:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,8 +13,9 @@ from fennec.functions.geo import round_half_even
 from fennec.functions.datetime import calendar_part
 from fennec.operators import filters, joins
 from fennec.operators.encoding import frequency_encode
+from fennec.operators.ordering import contiguous_folds
 from fennec.operators.peaks import find_peaks
-from fennec.session import scratch_path
+from fennec.session import materialize, scratch_path
 from fennec.sources import ingest, tables
 
 BUSY_MIN_ROUTES = 5001
@@ -186,6 +189,7 @@ SELECT id, step::INTEGER AS step, coalesce(d[step + 1], 0.0) AS distance, coales
 
 # Hotspot series settings: minimum trips per rounded coordinate, peak height and spacing per axis.
 HOTSPOT_MIN_TRIPS = 16
+FOLDS = 5
 HOTSPOT_HEIGHT = {"lat": 1120.0, "lon": 1500.0}
 HOTSPOT_DISTANCE = {"lat": 10, "lon": 20}
 AXES = {"lat": "pickup_latitude", "lon": "pickup_longitude"}
@@ -249,6 +253,41 @@ def duration_hotspots(spark: SparkSession, base: str) -> DataFrame:
     return hotspot_peaks(tables.trips(spark, base), tables.routes(spark, base))
 
 
+def fold_hotspot_peaks(trips: DataFrame, folds: int) -> DataFrame:
+    """For each fold, the duration hotspots of the other folds' trips: fold, axis, coordinate, mean_duration and trips.
+
+    ``trips`` are trips with a route and their ``fold``, 0 to ``folds`` - 1.
+    Totals of all folds less a fold's own give its outlier limits; one further
+    pass then sums up every coordinate for all folds side by side.
+    """
+    duration = F.col("trip_duration").cast("decimal(38,0)")
+    own = {r.fold: (r.n, int(r.s), int(r.q)) for r in trips.groupBy("fold").agg(
+        F.count("*").alias("n"), F.sum(duration).alias("s"),
+        F.sum((F.col("trip_duration") * F.col("trip_duration")).cast("decimal(38,0)")).alias("q")).collect()}
+    kept = {}
+    for fold in range(folds):
+        n, total, squares = (sum(x[i] for f, x in own.items() if f != fold) for i in range(3))
+        limits = (total / n, math.sqrt(max(0, n * squares - total * total)) / n) if n else (None, None)
+        kept[fold] = (F.col("fold") != fold) & filters.within_sigma("trip_duration", *limits)
+    places = trips.select("fold", "trip_duration", F.inline(F.array(*[
+        F.struct(F.lit(axis).alias("axis"), round_half_even(column, 3).alias("coordinate")) for axis, column in AXES.items()])))
+    sums = places.groupBy("axis", "coordinate").agg(*[F.struct(
+        F.lit(fold).alias("fold"), F.count_if(good).alias("trips"), F.avg(F.when(good, F.col("trip_duration"))).alias("mean_duration"))
+        .alias(f"fold_{fold}") for fold, good in kept.items()])
+    series = (sums.select("axis", "coordinate", F.inline(F.array(*[f"fold_{fold}" for fold in kept])))
+              .where(F.col("trips") >= HOTSPOT_MIN_TRIPS).withColumn("series", F.concat("axis", F.col("fold").cast("string"))))
+    height, distance = ({f"{axis}{fold}": limit[axis] for axis in AXES for fold in kept} for limit in (HOTSPOT_HEIGHT, HOTSPOT_DISTANCE))
+    return (find_peaks(series, "series", "coordinate", "mean_duration", height, distance)
+            .select("fold", "axis", "coordinate", "mean_duration", "trips"))
+
+
+def fold_hotspots(spark: SparkSession, base: str) -> DataFrame:
+    """Duration hotspots for each of five folds of trips by id, found without that fold's trips."""
+    trips = tables.trips(spark, base).select("id", "trip_duration", *AXES.values())
+    with_route = joins.matched_rows(contiguous_folds(trips, ["id"], FOLDS), tables.read_table(spark, base, "trip_routes"))
+    return fold_hotspot_peaks(materialize(with_route), FOLDS)
+
+
 def collect_peaks(peaks: DataFrame) -> list[tuple[str, float]]:
     """The fitted peaks as (axis, coordinate) pairs; the 0.001-degree grid and the peaks' spacing bound their number."""
     return sorted((r["axis"], r["coordinate"]) for r in peaks.select("axis", "coordinate").collect())

@@ -53,13 +53,15 @@ def test_long_routes_keep_all_steps(spark):
     routes = spark.createDataFrame([row], "id string, starting_street string, end_street string, total_distance double, "
                                    "total_travel_time double, number_of_steps int, street_for_each_step string, distance_per_step string, "
                                    "travel_time_per_step string, step_maneuvers string, step_direction string, step_location_list string")
-    wide, _ = trip_model.route_feature_frame(routes.select("id"), routes)
-    assert wide.first()["step70_distance"] == 71.0
+    wide, _ = trip_model.route_feature_frame(routes, spark.createDataFrame([("s",)], "street string"), steps)
+    measures = wide.first()["steps"]
+    assert len(measures) == 4 * steps and measures[-4:] == [71.0, 71.0, 1.0, 2.0]
 
 
 def test_importance_counts_only_the_trees_that_predict(spark):
     df = spark.range(400).select((F.col("id") % 7).cast("double").alias("x"), (F.col("id") % 5).cast("double").alias("y"))
-    data = models.assemble(df.withColumn("label", F.col("x") * 10 + F.col("y")), ["x", "y"])
-    fit = models.fit_boosted_regressor(data, None, dict(maxIter=6, maxDepth=1, seed=0, stepSize=1.0), 10)
-    fit.best_round = 1
-    assert dict(models.feature_importance(fit, ["x", "y"])) == {"x": 1.0, "y": 0.0}
+    data = models.assemble(df.withColumn("label", F.col("x") * 3 + F.col("y") * 2), ["x", "y"])
+    fit = models.fit_boosted_regressor(data, None, dict(maxIter=12, maxDepth=1, seed=0, stepSize=1.0), 10)
+    assert dict(models.feature_importance(fit, ["x", "y"]))["y"] > 0
+    first = models.BoostedFit(models.first_trees(fit.model, 1), 1)
+    assert dict(models.feature_importance(first, ["x", "y"])) == {"x": 1.0, "y": 0.0}
