@@ -110,15 +110,16 @@ def top_inner_products(vectors: DataFrame, is_query: Column, k: int = 5, pivots:
     """The ``k`` vectors with the largest inner product for each query: query_id, rank, vec_id, score.
 
     ``vectors`` has vec_id and ``vector``, an array of whole numbers; rows where
-    either is null, and vectors of another length than most, take no part.  Equal scores go to the
+    either is null take no part, and vectors of different lengths are an error.  Equal scores go to the
     smaller vec_id.  A query is not its own result; of rows that share a vec_id
     the one with the smallest vector counts.  Tables with fewer than ``k``
     candidates give all of them.
     """
     rows = vectors.where("vec_id IS NOT NULL AND vector IS NOT NULL").groupBy("vec_id").agg(F.min("vector").alias("vector"))
     rows = stored(rows, "vectors")
-    length = rows.agg(F.mode(F.size("vector"), deterministic=True)).first()[0]
-    rows = rows.where(F.size("vector") == F.lit(length))
+    shortest, longest = rows.agg(F.min(F.size("vector")), F.max(F.size("vector"))).first()
+    if shortest != longest:
+        raise ValueError(f"vectors have from {shortest} to {longest} components; all must have as many")
     sample = rows.orderBy(random_place(seed, "vec_id"), "vec_id").limit(pivots).collect()
     if not sample:
         return rows.select(F.col("vec_id").alias("query_id"), F.lit(1).alias("rank"), "vec_id", F.lit(0).cast("long").alias("score"))

@@ -19,7 +19,7 @@ def test_matches_brute_force(spark):
     data = [(i, [float(v) for v in pick.normal(size=6) * (1 + i % 3)], 0) for i in range(400)]
     data += [(i, [0.5] * 6, 0) for i in range(400, 520)]
     odd = [(1000, None, 0), (1005, [1.0, None, 0.0, 0.0, 0.0, 0.0], 0), (1010, [float("nan")] * 6, 0),
-           (1015, [float("inf")] * 6, 0), (None, [9.0] * 6, 0), data[3], (1020, [], 0), (1025, [1.0], 0)]
+           (1015, [float("inf")] * 6, 0), (None, [9.0] * 6, 0), data[3], (1020, [], 0)]
     whole = {i: np.floor(np.float64(np.float32(v)) * 256).astype(int) for i, v, _ in data}
     expected = []
     for q in whole:
@@ -42,3 +42,8 @@ def test_large_components_are_not_left_out_silently(spark):
     with pytest.raises(Exception, match="too large for exact scores"):
         search(df)
     assert search(df.where("vec_id = 0").union(spark.createDataFrame([(1, [1e5, 0.0], 0)], SCHEMA))) == [(0, 1, 1, 6553600000)]
+
+
+def test_vectors_of_different_lengths_are_an_error(spark):
+    with pytest.raises(ValueError, match="from 1 to 2 components"):
+        search(spark.createDataFrame([(0, [1.0, 2.0], 0), (1, [1.0], 0)], SCHEMA))
