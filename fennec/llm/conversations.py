@@ -8,7 +8,9 @@ equal conversations the one with the smallest conv_id stays.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 #: Rendering of a turn; ``{role}`` and ``{text}`` are filled in.
@@ -24,29 +26,34 @@ def _ordered_turns(conversations: DataFrame) -> DataFrame:
                                 F.coalesce("text", empty).alias("text")).distinct()
 
 
+def _running(rows: DataFrame, place: str, order: list[str], combine: Callable, add: Callable, **values: Column) -> DataFrame:
+    """Add, per turn, ``combine`` of each value over the turns of its conversation up to this one.
+
+    Long conversations are combined in blocks of ``place`` first, so that no task orders a whole one.
+    """
+    rows = rows.withColumn("block", F.floor(F.coalesce(place, F.lit(-1)) / _BLOCK))
+    inside = Window.partitionBy("conv_id", "block").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    before = Window.partitionBy("conv_id").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = (rows.groupBy("conv_id", "block").agg(*[combine(value).alias(f"{name}_before") for name, value in values.items()])
+              .select("conv_id", "block", *[F.coalesce(combine(f"{name}_before").over(before), F.lit(0)).alias(f"{name}_before") for name in values]))
+    return (rows.withColumns({name: combine(value).over(inside) for name, value in values.items()}).join(blocks, ["conv_id", "block"])
+            .withColumns({name: add(F.col(name), F.col(f"{name}_before")) for name in values})
+            .drop("block", *[f"{name}_before" for name in values]))
+
+
 def prefix_hashes(conversations: DataFrame) -> DataFrame:
     """Per turn: conv_id, and the number and two hashes of the turns up to it.
 
-    A turn's hash depends on its number, role and text; a prefix combines its
-    turns' hashes by exclusive or.  Long conversations are summed up in blocks
-    of turns first, so that no task orders a whole one.
+    A turn's hash depends on its position, role and text, not on the number it
+    was logged under; a prefix combines its turns' hashes by exclusive or.
     """
-    turn = [F.col("turn"), F.col("role"), F.col("text")]
-    hashed = _ordered_turns(conversations).select(
-        "conv_id", "turn", F.floor(F.coalesce("turn", F.lit(-1)) / _BLOCK).alias("block"),
-        F.xxhash64(F.lit(1), *turn).alias("a"), F.xxhash64(F.lit(2), *turn).alias("b"))
-    before = Window.partitionBy("conv_id").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    inside = Window.partitionBy("conv_id", "block").orderBy("turn", "a", "b").rowsBetween(Window.unboundedPreceding, 0)
-    blocks = (hashed.groupBy("conv_id", "block").agg(F.count("*").alias("n"), F.bit_xor("a").alias("xa"), F.bit_xor("b").alias("xb"))
-              .select("conv_id", "block", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("n"),
-                      F.coalesce(F.bit_xor("xa").over(before), F.lit(0)).alias("xa"),
-                      F.coalesce(F.bit_xor("xb").over(before), F.lit(0)).alias("xb"),
-                      F.sum("n").over(Window.partitionBy("conv_id")).alias("all_turns")))
-    return (hashed.withColumn("k", F.count("*").over(inside))
-            .withColumn("ra", F.bit_xor("a").over(inside)).withColumn("rb", F.bit_xor("b").over(inside))
-            .join(blocks, ["conv_id", "block"])
-            .select("conv_id", "all_turns", (F.col("k") + F.col("n")).alias("turns"),
-                    F.col("ra").bitwiseXOR(F.col("xa")).alias("hash_a"), F.col("rb").bitwiseXOR(F.col("xb")).alias("hash_b")))
+    said = _ordered_turns(conversations).select("conv_id", "turn", F.xxhash64(F.lit(1), "role", "text").alias("a"),
+                                                F.xxhash64(F.lit(2), "role", "text").alias("b"))
+    placed = _running(said, "turn", ["turn", "a", "b"], F.sum, Column.__add__, turns=F.lit(1))
+    hashed = _running(placed, "turns", ["turns"], F.bit_xor, Column.bitwiseXOR,
+                      hash_a=F.xxhash64("turns", "a"), hash_b=F.xxhash64("turns", "b"))
+    sizes = placed.groupBy("conv_id").agg(F.max("turns").alias("all_turns"))
+    return hashed.join(sizes, "conv_id").select("conv_id", "all_turns", *_KEYS)
 
 
 def maximal_conversations(conversations: DataFrame) -> DataFrame:

@@ -17,8 +17,9 @@ def test_matches_plain_version(spark):
         base += [(("user", "assistant")[k % 2], pick.choice("abc")) for k in range(pick.randrange(0 if base else 1, 4))]
         conversations[i] = base
     conversations[500] = [("user", "hi"), *[("assistant", str(k)) for k in range(700)]]
-    conversations[501] = conversations[500][:600]
-    rows = [(c, k, role, text, 0) for c, turns in conversations.items() for k, (role, text) in enumerate(turns)]
+    conversations[504] = conversations[500][:600]
+    # every seventh conversation was logged under other numbers
+    rows = [(c, k if c % 7 else 3 * k + 5, role, text, 0) for c, turns in conversations.items() for k, (role, text) in enumerate(turns)]
     rows += [rows[0], (None, 0, "user", "x", 0), (900, None, None, None, 0)]
     conversations[900] = [("", "")]
     kept = {c for c, a in conversations.items()
