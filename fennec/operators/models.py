@@ -24,7 +24,7 @@ LEAFWISE = dict(maxIter=50000, maxDepth=5, stepSize=0.1, featureSubsetStrategy="
 DEEP = dict(maxIter=10000, maxDepth=12, minInstancesPerNode=150, subsamplingRate=0.7, featureSubsetStrategy="0.3", stepSize=0.1,
             seed=0)
 #: Rounds without a lower validation loss that end a fit; raise them where training time matters less than the last bit of error.
-PATIENCE, DEEP_PATIENCE = 20, 10
+PATIENCE = 10
 #: Rounds trained before the validation loss is looked at for the first time.
 FIRST_ROUNDS = 30
 
