@@ -8,6 +8,7 @@ in DataFrames and is joined.
 
 from __future__ import annotations
 
+from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -77,14 +78,6 @@ def frequent_terms(terms: DataFrame, term_col: str, min_count: int, by=()) -> Da
             .where(F.col("occurrences") >= min_count))
 
 
-def words_all_present(text: Column, term: str) -> Column:
-    """True when every space-separated word of ``term`` is a substring of ``text``."""
-    cond = F.lit(True)
-    for word in term.split():
-        cond = cond & text.contains(word)
-    return F.coalesce(cond, F.lit(False))
-
-
 def term_matches(texts: DataFrame, text_col: str, vocabulary: DataFrame, term_col: str,
                  by_word: bool = True) -> DataFrame:
     """Pairs of a distinct text and a vocabulary term that it contains, as (``text_col``, ``term_col``).
@@ -108,6 +101,24 @@ def term_matches(texts: DataFrame, text_col: str, vocabulary: DataFrame, term_co
             .where(F.col("_found") == F.col("_needed")).select(text_col, term_col))
 
 
+def with_terms(df: DataFrame, text: Column, vocabulary: DataFrame, term_col: str, out_col: str, by_word: bool = True) -> DataFrame:
+    """Add ``out_col``, the sorted vocabulary terms that ``text`` contains (see ``term_matches``); a null text has none."""
+    df = df.withColumn("_text", text)
+    found = (term_matches(df, "_text", vocabulary, term_col, by_word).groupBy("_text")
+             .agg(F.sort_array(F.collect_set(term_col)).alias(out_col)))
+    return (lookup_join(df, found, "_text", "left")
+            .withColumn(out_col, F.coalesce(out_col, F.array().cast("array<string>"))).drop("_text"))
+
+
+def multi_hot(df: DataFrame, terms_col: str, vocabulary: list[str], out_col: str) -> DataFrame:
+    """Add ``out_col``, a sparse vector with a 1 for each term of the record, in the order of ``vocabulary``.
+
+    Terms outside the vocabulary are left out; an empty vocabulary gives a single 0.
+    """
+    model = CountVectorizerModel.from_vocabulary(vocabulary or [""], inputCol=terms_col, outputCol=out_col, binary=True)
+    return model.transform(df)
+
+
 def fit_standardizer(df: DataFrame, cols) -> dict[str, tuple[float | None, float | None]]:
     """Training mean and population deviation per column."""
     from fennec.operators.filters import mean_sd

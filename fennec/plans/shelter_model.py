@@ -1,8 +1,9 @@
 """The shelter-outcome recipe: model-ready records and four classifiers compared by log loss.
 
 Vocabularies, category levels and the scaler are fitted on training records
-only and applied to both tables.  Breed and colour indicators are built in
-one projection from the fitted vocabularies.
+only and applied to both tables.  The breed and colour terms of a record are a
+list, found by a join with the vocabularies; models read them as sparse
+indicators, so neither plan nor rows grow with the vocabularies.
 """
 
 from __future__ import annotations
@@ -23,7 +24,6 @@ from fennec.sources import tables
 CLASSES = jobs.OUTCOME_CLASSES
 PROB_COLUMNS = ("adoption", "died", "euthanasia", "return_to_owner", "transfer")
 BOOSTED = dict(maxIter=20, maxDepth=4, stepSize=0.1, subsamplingRate=0.8, seed=0)
-BOOSTED_FULL = dict(maxIter=1000, maxDepth=6, stepSize=0.3, seed=0)
 
 # Training records that exact nearest-neighbour search compares with.
 LABELLED_ROWS = 200_000
@@ -31,26 +31,18 @@ LABELLED_ROWS = 200_000
 
 @dataclass
 class ShelterTable:
-    frame: DataFrame          # source, record_id, label (train only), features
+    frame: DataFrame          # source, record_id, outcome_type, label (train only), one column per feature, breed_terms, color_terms
     features: list[str]
+    breeds: list[str]         # vocabularies, sorted
+    colors: list[str]
     classes: list[str]        # outcome names in code order
 
 
-def _unique_names(prefix: str, values) -> dict:
-    out, seen = {}, set()
-    for v in values:
-        name = encoding.safe_name(prefix, v)
-        base, i = name, 1
-        while name in seen:
-            i += 1
-            name = f"{base}_{i}"
-        seen.add(name)
-        out[name] = v
-    return out
-
-
 def build_shelter_table(train: DataFrame, test: DataFrame) -> ShelterTable:
-    """Model-ready records of both tables: name, time, type, sex, age, breed and colour indicators."""
+    """Model-ready records of both tables: name, time, type, sex and age features, and the breed and colour terms they contain.
+
+    Missing values give 0 (an unreadable age -1) and no terms.
+    """
     recs = jobs.records(train, test)
     classes = encoding.sorted_levels(train, "outcome_type")
     type_codes = encoding.label_codes(train, "animal_type")
@@ -60,15 +52,9 @@ def build_shelter_table(train: DataFrame, test: DataFrame) -> ShelterTable:
     fit = prepared.where(F.col("source") == "train")
     status_levels = encoding.sorted_levels(fit, "status")
     sex_levels = encoding.sorted_levels(fit, "sex")
-    breeds = encoding.sorted_levels(jobs.breed_vocabulary_table(train), "term")
-    colors = encoding.sorted_levels(jobs.color_vocabulary_table(train), "token")
-
-    breed_text = text.normalize_breed("breed")
-    color_text = F.lower(F.col("color"))
-    breed_cols = {n: F.coalesce(encoding.words_all_present(breed_text, t).cast("int"), F.lit(0))
-                  for n, t in _unique_names("breed_", breeds).items()}
-    color_cols = {n: F.coalesce(color_text.contains(t).cast("int"), F.lit(0))
-                  for n, t in _unique_names("color_", colors).items()}
+    breeds, colors = materialize(jobs.breed_vocabulary_table(train)), materialize(jobs.color_vocabulary_table(train))
+    prepared = encoding.with_terms(prepared, text.normalize_breed("breed"), breeds, "term", "breed_terms")
+    prepared = encoding.with_terms(prepared, F.lower("color"), colors, "token", "color_terms", by_word=False)
     cols = {
         "name_missing": text.missing_flag("name"),
         **{p: calendar_part("ts", p) for p in ("year", "month", "day", "hour", "weekday", "week")},
@@ -77,13 +63,12 @@ def build_shelter_table(train: DataFrame, test: DataFrame) -> ShelterTable:
         **encoding.one_hot_columns("sex", sex_levels, "sex_"),
         "age_years": text.age_in_years("age_upon_outcome"),
         **text.keyword_flags(F.lower(F.col("breed"))),
-        **breed_cols,
-        **color_cols,
     }
     label = encoding.apply_codes("outcome_type", {c: i for i, c in enumerate(classes)}).cast("double")
     frame = prepared.select("source", "record_id", "outcome_type", label.alias("label"),
-                            *[c.cast("double").alias(n) for n, c in cols.items()])
-    return ShelterTable(frame.fillna(0.0, subset=list(cols)), list(cols), classes)
+                            *[c.cast("double").alias(n) for n, c in cols.items()], "breed_terms", "color_terms")
+    return ShelterTable(frame.fillna(0.0, subset=list(cols)), list(cols), encoding.sorted_levels(breeds, "term"),
+                        encoding.sorted_levels(colors, "token"), classes)
 
 
 def load_shelter_table(spark: SparkSession, base: str) -> ShelterTable:
@@ -97,31 +82,32 @@ def shelter_feature_table(spark: SparkSession, base: str) -> DataFrame:
 
 @dataclass
 class ShelterModelData:
-    train: DataFrame   # record_id, label, features, vec
+    train: DataFrame   # record_id, label, features
     test: DataFrame
-    features: list[str]
+    features: list[str]   # names in vector order
     classes: list[str]
 
 
 def model_data(table: ShelterTable) -> ShelterModelData:
-    """Standardise non-binary columns with training statistics and assemble vectors.
+    """Standardise non-binary columns with training statistics and assemble vectors, terms as sparse indicators.
 
-    The wide indicator projection is written once, so the statistics passes
-    and the two prepared tables read it instead of planning it again.
+    The features are written once, so the statistics passes and the two
+    prepared tables read them instead of parsing the records again.
     """
     frame = materialize(table.frame)
     train = frame.where((F.col("source") == "train") & F.col("label").isNotNull())
     test = frame.where(F.col("source") == "test")
-    scaled = encoding.scalable_by_distinct(train, table.features)
-    stats = encoding.fit_standardizer(train, scaled)
+    stats = encoding.fit_standardizer(train, encoding.scalable_by_distinct(train, table.features))
 
     def prepare(df):
         cols = [encoding.standardized(c, *stats[c]).alias(c) if c in stats else F.col(c) for c in table.features]
-        out = models.assemble(df.select("record_id", "label", *cols).fillna(0.0, subset=table.features),
-                              table.features)
-        return out.select("record_id", "label", "features", vector_to_array("features").alias("vec"))
+        df = df.select("record_id", "label", *cols, "breed_terms", "color_terms").fillna(0.0, subset=table.features)
+        df = encoding.multi_hot(df, "breed_terms", table.breeds, "breed_flags")
+        df = encoding.multi_hot(df, "color_terms", table.colors, "color_flags")
+        return models.assemble(df, [*table.features, "breed_flags", "color_flags"]).select("record_id", "label", "features")
 
-    return ShelterModelData(materialize(prepare(train)), materialize(prepare(test)), table.features, table.classes)
+    names = [*table.features, *[f"breed {t}" for t in table.breeds], *[f"color {t}" for t in table.colors]]
+    return ShelterModelData(materialize(prepare(train)), materialize(prepare(test)), names, table.classes)
 
 
 _MODEL_DATA: dict = {}
@@ -242,8 +228,8 @@ def neighbour_probabilities(data: ShelterModelData, k: int = 5, approximate: boo
     if not approximate:
         share = labelled_rows / max(fit_part.count(), 1)
         fit_part = fit_part.where(splits.seeded_unit("record_id", tag="labelled") < share)
-    train = fit_part.select(F.col("record_id").alias("t"), "label", "vec")
-    query = valid.select(F.col("record_id").alias("q"), "vec")
+    train = materialize(fit_part.select(F.col("record_id").alias("t"), "label", vector_to_array("features").alias("vec")))
+    query = materialize(valid.select(F.col("record_id").alias("q"), vector_to_array("features").alias("vec")))
     if approximate:
         near = neighbours.approximate_neighbours(train, query, k, neighbours.default_bucket_length(len(data.features)))
     else:
