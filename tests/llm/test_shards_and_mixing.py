@@ -66,6 +66,26 @@ def test_targets_and_taken_words(docs):
     assert {r.source: r.n or 0 for r in words if r.n} == {s: n for s, n in taken.items() if n}
 
 
+def test_inclusion_follows_the_odds(spark):
+    """Documents whose text occurs k times are taken a k-th as often, and the targets still hold."""
+    rows = [(i, f"one of its kind {i}", "a") for i in range(6000)]
+    rows += [(10000 + i, f"in four places {i // 4}", "a") for i in range(6000)] + [(20000 + i, "everywhere the same text", "a") for i in range(6000)]
+    rows += [(30000 + i, f"the other source {i}", "b") for i in range(30000)]
+    taken = mix_report(spark.createDataFrame(rows, "doc_id long, text string, source string"), weights=(1, 7)).collect()
+    mine = [r for r in taken if r.source == "a"]
+    assert abs(sum(r.taken for r in mine) - mine[0].target) <= 4
+    rate = {k: sum(r.taken / r.size for r in mine if r.same_texts == k) / 6000 for k in (1, 4, 6000)}
+    assert 0.1 < rate[1] < 1 and rate[4] == pytest.approx(rate[1] / 4, rel=0.15) and rate[6000] < 0.005
+
+
+def test_certain_copies_where_odds_reach_one(spark):
+    rows = [(i, f"text {i}", "a") for i in range(500)] + [(1000 + i, "text x", "a") for i in range(500)]
+    rows += [(5000 + i, f"more {i}", "b") for i in range(1500)]
+    taken = mix_report(spark.createDataFrame(rows, "doc_id long, text string, source string"), weights=(4, 1)).collect()
+    # of the 4,000 words wanted, the single texts give 3 times their 1,000 and the repeated one the rest
+    assert {(r.same_texts, r.taken // r.size) for r in taken if r.source == "a"} == {(1, 3), (500, 1)}
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([], SCHEMA)
     assert interleaved_shards(docs).count() == mix_report(docs).count() == mixed_documents(docs).count() == 0
