@@ -26,7 +26,7 @@ def trip_table_files(spark: SparkSession, base: str) -> DataFrame:
     Text, numbers and times come back exactly as they were written.
     """
     events, weather = tables.event_days(spark, base), ingest.parse_weather(tables.weather_days(spark, base))
-    own = [c for c in ingest.TRIP_COLUMNS if c != "id"]
+    own = [c for c in tables.TRIP_COLUMNS if c != "id"]
     completed = tables.trips(spark, base).select(F.lit("train").alias("source"), "id", *own)
     requested = tables.requests(spark, base).withColumn("trip_duration", F.lit(None).cast("long"))
     loaded = []

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from fennec.functions.datetime import calendar_part, calendar_parts, date_key, iso_weekday
 from fennec.functions.geo import equator_distance, meridian_distance, with_geodesic_distance
 from fennec.operators import filters, joins, profiling
-from fennec.session import scratch_path
 from fennec.sources import ingest, tables
 
 COORDS = ("pickup_latitude", "pickup_longitude", "dropoff_latitude", "dropoff_longitude")
@@ -23,8 +22,8 @@ _INSIDE = "(" + _BOX.format(p="pickup") + " AND " + _BOX.format(p="dropoff") + "
 
 
 def trip_ingest(spark: SparkSession, base: str) -> DataFrame:
-    """Clean trip table: one row per id, no drop-off time, written and re-read."""
-    return ingest.trip_ingest(spark, base, scratch_path(spark, "trips"))
+    """The clean trip table that every trip job reads: one row per id, no drop-off time."""
+    return tables.trips(spark, base)
 
 
 TRIP_INGEST_SQL = "SELECT DISTINCT * EXCLUDE (dropoff_datetime) FROM taxi_trips"
@@ -42,8 +41,7 @@ FROM t WHERE {_INSIDE}"""
 
 def far_trips(spark: SparkSession, base: str) -> DataFrame:
     """Trips with any coordinate strictly outside the city box."""
-    raw = tables.read_table(spark, base, "taxi_trips")
-    return tables.one_per_key(filters.outside_bbox(raw)).select(*BOX_COLUMNS)
+    return filters.outside_bbox(tables.trips(spark, base)).select(*BOX_COLUMNS)
 
 
 FAR_TRIPS_SQL = """WITH t AS (SELECT DISTINCT * FROM taxi_trips),
@@ -84,13 +82,8 @@ WHERE NOT coalesce(abs(pickup_latitude - m1) < 2 * s1 AND abs(pickup_longitude -
 
 
 def first_trips(spark: SparkSession, base: str, k: int = 5) -> DataFrame:
-    """The first ``k`` trips by id with all their columns: a first look at the table.
-
-    The ids are picked first, so only the rows of those ids are collapsed to one each.
-    """
-    raw = tables.read_table(spark, base, "taxi_trips")
-    first = raw.select("id").distinct().orderBy("id").limit(k)
-    return ingest.clean_trips(raw.join(F.broadcast(first), "id", "left_semi"))
+    """The first ``k`` trips by id with all their columns: a first look at the table."""
+    return tables.trips(spark, base).orderBy("id").limit(k)
 
 
 FIRST_TRIPS_SQL = """SELECT DISTINCT * EXCLUDE (dropoff_datetime) FROM taxi_trips

@@ -16,18 +16,12 @@ from pyspark.sql import functions as F
 from fennec.functions.arrays import split_locations, split_number_steps, split_text_steps
 from fennec.functions.datetime import parse_day_first
 from fennec.functions.text import decimal_number
-from fennec.sources.tables import one_per_key, read_table, table_path, TRIP_SCHEMA, ROUTE_SCHEMA
+from fennec.sources.tables import clean_trips, one_per_key, read_table, TRIP_SCHEMA, ROUTE_SCHEMA
 
-TRIP_COLUMNS = [f.name for f in TRIP_SCHEMA.fields if f.name != "dropoff_datetime"]
 WEATHER_MEASURES = ("average_temperature", "precipitation", "snow_fall", "snow_depth")
 TRACE = "T"
 
 
-def clean_trips(raw: DataFrame) -> DataFrame:
-    """One row per trip id, without the drop-off time; values and types unchanged."""
-    return one_per_key(raw).select(*TRIP_COLUMNS)
-
-
 def write_table(df: DataFrame, path: str, mode: str = "errorifexists") -> DataFrame:
     """Write ``df`` as Parquet and return the re-read table, the checkpoint later stages read."""
     df.write.mode(mode).parquet(path)
@@ -81,9 +75,5 @@ def parse_weather(weather: DataFrame) -> DataFrame:
     return weather.select(parse_day_first("date").alias("date"), *[parse_measure(m).alias(m) for m in WEATHER_MEASURES])
 
 
-def trip_ingest(spark: SparkSession, base: str, target: str) -> DataFrame:
-    return ingest_trips(spark, table_path(base, "taxi_trips"), target)
-
-
 def weather_ingest(spark: SparkSession, base: str) -> DataFrame:
     return parse_weather(read_table(spark, base, "weather_days"))

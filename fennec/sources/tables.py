@@ -8,9 +8,10 @@ selects.  ``base`` is a folder holding ``<table>.parquet`` datasets.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from fennec.sources.clean_tables import files_version, written_once
+
 TRIP_SCHEMA = T.StructType([
     T.StructField("id", T.StringType()),
     T.StructField("vendor_id", T.IntegerType()),
@@ -98,12 +99,7 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
 
 def input_version(spark: SparkSession, base: str, *names: str) -> tuple:
     """Count and checksum of the names, sizes and times of the tables' files: another value once data has changed."""
-    files = None
-    for name in names:
-        found = spark.read.parquet(table_path(base, name)).select(
-            "_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").distinct()
-        files = found if files is None else files.union(found)
-    return tuple(files.agg(F.count("*"), F.bit_xor(F.xxhash64("*"))).first())
+    return files_version(spark, *[table_path(base, name) for name in names])
 
 
 def one_per_key(df: DataFrame, key: str = "id") -> DataFrame:
@@ -116,25 +112,28 @@ def one_per_key(df: DataFrame, key: str = "id") -> DataFrame:
     return df.dropDuplicates([key])
 
 
-def trips(spark: SparkSession, base: str, where=None) -> DataFrame:
-    """Completed trips, one row per id.
+TRIP_COLUMNS = [f.name for f in TRIP_SCHEMA.fields if f.name != "dropoff_datetime"]
 
-    ``where`` filters before the de-duplication: repeated rows of an id are
-    exact copies, so this is the same result, and the filter reaches the scan
-    instead of running after a shuffle of every row.
-    """
-    raw = read_table(spark, base, "taxi_trips")
-    return one_per_key(raw if where is None else raw.where(where))
+
+def clean_trips(raw: DataFrame) -> DataFrame:
+    """One row per trip id, without the drop-off time, which reveals the target; values and types unchanged."""
+    return one_per_key(raw).select(*TRIP_COLUMNS)
+
+
+def trips(spark: SparkSession, base: str, where=None) -> DataFrame:
+    """Completed trips, one row per id, from the clean table; ``where`` filters them in the scan."""
+    clean = written_once(clean_trips(read_table(spark, base, "taxi_trips")), "trips", table_path(base, "taxi_trips"))
+    return clean if where is None else clean.where(where)
 
 
 def requests(spark: SparkSession, base: str) -> DataFrame:
-    """Trips to predict, one row per id."""
-    return one_per_key(read_table(spark, base, "taxi_requests"))
+    """Trips to predict, one row per id, from the clean table."""
+    return written_once(one_per_key(read_table(spark, base, "taxi_requests")), "requests", table_path(base, "taxi_requests"))
 
 
 def routes(spark: SparkSession, base: str) -> DataFrame:
-    """Raw route rows, one row per id (bar-delimited step texts)."""
-    return one_per_key(read_table(spark, base, "trip_routes"))
+    """Route rows, one row per id (bar-delimited step texts), from the clean table."""
+    return written_once(one_per_key(read_table(spark, base, "trip_routes")), "routes", table_path(base, "trip_routes"))
 
 
 def event_days(spark: SparkSession, base: str) -> DataFrame:
