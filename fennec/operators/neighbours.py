@@ -1,26 +1,29 @@
-"""Nearest-neighbour class shares, exact and approximate, as joins.
-
-Exact search never compares every query with every training row.  All rows
-are placed on rings by their distance to a pivot (the training mean); by the
-triangle inequality a training row within radius r of a query lies on a ring
-within r of the query's ring.  A first join against the query's own and
-adjacent rings gives each query an upper bound r (its k-th distance among
-those candidates); a second join against the rings within r then contains
-every true neighbour.  Queries that found fewer than k candidates first
-search all rings, which is exact and only as costly as the data forces.
-Training rows of a crowded ring are split into blocks of bounded size and
-each query visits every block of its rings, so a ring holding a large share
-of the rows is spread over many tasks instead of one.
-
-Approximate search joins rows sharing a bucket of random-projection LSH in
+"""Nearest-neighbour class shares, exact and approximate.
+
+Exact search places all rows on rings by their distance to a pivot (the
+training mean); by the triangle inequality a training row within radius r of a
+query lies on a ring within r of the query's ring.  A first comparison with the
+query's own and adjacent rings gives each query an upper bound r (its k-th
+distance among those candidates); a second one with the rings within r then
+contains every true neighbour.  Queries that found fewer than k candidates
+first search all rings, which is exact and only as costly as the data forces.
+
+Approximate search compares rows sharing a bucket of random-projection LSH in
 any hash table; a table's bucket combines several projections, so buckets
 stay small and cost falls, at the price of recall that more tables restore.
+
+In both, the rows of a ring or bucket are cut into blocks of bounded size on
+either side.  A task compares one block of queries with one of training rows by
+a matrix product and returns the nearest only, so pairs are never shuffled.
 """
 
 from __future__ import annotations
 
 import math
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.ml.feature import BucketedRandomProjectionLSH
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
@@ -29,6 +32,10 @@ from pyspark.sql.window import Window
 
 from fennec.session import materialize
 
+#: Rows of either side that one comparison holds.
+BLOCK_ROWS = 8192
+_QUERIES_AT_ONCE = 256
+
 
 def _distance(a: str, b: str | list[float], dims: int) -> Column:
     """Euclidean distance of array column ``a`` to array column ``b`` or to a fixed point.
@@ -49,8 +56,80 @@ def _top_k(pairs: DataFrame, k: int) -> DataFrame:
     return pairs.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") <= k).drop("_rn")
 
 
+def _matrix(vectors: pa.ChunkedArray) -> np.ndarray:
+    return pc.list_flatten(vectors).to_numpy().reshape(len(vectors), -1)
+
+
+def _first_of_each(groups: np.ndarray, k: int) -> np.ndarray:
+    """Whether a row is among the first ``k`` of its group; groups are numbers."""
+    order = np.argsort(groups, kind="stable")
+    _, start, sizes = np.unique(groups[order], return_index=True, return_counts=True)
+    first = np.empty(len(groups), bool)
+    first[order] = np.arange(len(groups)) - np.repeat(start, sizes) < k
+    return first
+
+
+def _nearest(x: np.ndarray, y: np.ndarray, k: int):
+    """Places in ``x``, places in ``y`` and distances of the ``k`` rows of ``y`` nearest to each of ``x``, ties by place."""
+    squares = np.einsum("ij,ij->i", y, y)
+    last = min(k, len(y)) - 1
+    for at in range(0, len(x), _QUERIES_AT_ONCE):
+        part = x[at:at + _QUERIES_AT_ONCE]
+        own = np.einsum("ij,ij->i", part, part)
+        rough = own[:, None] + squares - 2 * (part @ y.T)
+        # the product rounds, so all rows that may be among the nearest are measured exactly
+        limit = np.partition(rough, last, axis=1)[:, last] + 1e-10 * (own + squares.max())
+        i, j = np.nonzero(rough <= limit[:, None])
+        total = np.zeros(len(i))
+        for d in range(x.shape[1]):
+            total += (part[i, d] - y[j, d]) ** 2
+        order = np.lexsort((j, total, i))
+        i, j, total = i[order], j[order], total[order]
+        first = _first_of_each(i, k)
+        yield i[first] + at, j[first], np.sqrt(total[first])
+
+
+def _nearest_in_block(k: int):
+    """The ``k`` nearest rows of a block for each of its queries, ties by key."""
+    def run(queries: pa.Table, rows: pa.Table) -> pa.Table:
+        found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
+        if queries.num_rows and rows.num_rows:
+            rows = rows.sort_by("t")
+            x, y = _matrix(queries["vec"]), _matrix(rows["vec"])
+            # of rows with the same vector, only the first k can be among the nearest
+            kept = np.flatnonzero(_first_of_each(np.unique(y, axis=0, return_inverse=True)[1].reshape(-1), k))
+            rows, found = rows.take(pa.array(kept)), found + list(_nearest(x, y[kept], k))
+        i, j, dist = (np.concatenate(values) for values in zip(*found))
+        return pa.table({"q": queries["q"].take(pa.array(i)), "t": rows["t"].take(pa.array(j)),
+                         "label": rows["label"].take(pa.array(j)), "dist": dist})
+    return run
+
+
+def _nearest_by_place(train: DataFrame, query: DataFrame, place: str, k: int, block_rows: int) -> DataFrame:
+    """For every query the ``k`` nearest training rows of each block that shares its ``place``: (q, t, label, dist)."""
+    def blocks(df: DataFrame, name: str) -> DataFrame:
+        return df.groupBy(place).agg(F.ceil(F.count(F.lit(1)) / F.lit(block_rows)).cast("int").alias(name))
+
+    def own(key: str, count: str) -> Column:
+        return F.pmod(F.xxhash64(key), F.col(count).cast("long")).cast("int")
+
+    def every(count: str) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.col(count) - 1))
+
+    session = train.sparkSession
+    sizes = blocks(train, "rows").join(blocks(query, "queries"), place)
+    # comparisons outweigh the bytes of either side, so the spread is fixed rather than sized by bytes
+    tasks = max(session.sparkContext.defaultParallelism, int(session.conf.get("spark.sql.shuffle.partitions")))
+    keys = [place, "row_block", "query_block"]
+    rows = train.join(sizes, place).select("t", "label", "vec", place, own("t", "rows").alias("row_block"), every("queries").alias("query_block"))
+    asked = query.join(sizes, place).select("q", "vec", place, every("rows").alias("row_block"), own("q", "queries").alias("query_block"))
+    types = {c: df.schema[c].dataType.simpleString() for df, c in ((query, "q"), (train, "t"), (train, "label"))}
+    return (asked.repartition(tasks, *keys).groupBy(*keys).cogroup(rows.repartition(tasks, *keys).groupBy(*keys))
+            .applyInArrow(_nearest_in_block(k), ", ".join(f"{c} {t}" for c, t in types.items()) + ", dist double"))
+
+
 def exact_neighbours(train: DataFrame, query: DataFrame, k: int = 5, rings: int | None = None,
-                     block_rows: int = 256) -> DataFrame:
+                     block_rows: int = BLOCK_ROWS) -> DataFrame:
     """The ``k`` nearest training rows of each query row by Euclidean distance (ties by training key).
 
     ``train`` has columns ``t`` (key), ``label`` and ``vec`` (array<double>);
@@ -59,8 +138,7 @@ def exact_neighbours(train: DataFrame, query: DataFrame, k: int = 5, rings: int
     dims = len(train.select("vec").first()[0])
     mean = train.agg(*[F.avg(F.get("vec", i)) for i in range(dims)]).first()
     pivot = [float(v or 0.0) for v in mean]
-    n = train.count()
-    rings = rings or max(1, n // 64)
+    rings = rings or max(1, train.count() // block_rows)
     tr = train.withColumn("d0", _distance("vec", pivot, dims))
     qr = query.withColumn("d0", _distance("vec", pivot, dims))
     lo, hi = tr.agg(F.min("d0"), F.max("d0")).first()
@@ -69,77 +147,48 @@ def exact_neighbours(train: DataFrame, query: DataFrame, k: int = 5, rings: int
     def ring(col: Column) -> Column:
         return F.floor((col - F.lit(lo)) / F.lit(width)).cast("long")
 
-    tr = tr.withColumn("ring", ring(F.col("d0")))
+    tr = tr.select("t", "label", "vec", ring(F.col("d0")).alias("ring"))
     qr = qr.withColumn("ring", ring(F.col("d0")))
     first_ring, last_ring = tr.agg(F.min("ring"), F.max("ring")).first()
-    # A crowded ring is split into blocks of about ``block_rows`` training rows; each query
-    # visits every block of the rings it spans, so no join key holds more than one block.
-    blocks = tr.groupBy("ring").agg(F.ceil(F.count(F.lit(1)) / F.lit(block_rows)).cast("int").alias("blocks"))
-    tr = (tr.join(blocks, "ring")
-          .withColumn("block", F.pmod(F.xxhash64(F.col("t")), F.col("blocks").cast("long")).cast("int"))
-          .select("t", "label", "vec", "ring", "block"))
-    parallelism = max(train.sparkSession.sparkContext.defaultParallelism,
-                      int(train.sparkSession.conf.get("spark.sql.shuffle.partitions")))
 
     def candidates(q: DataFrame, lo_col: Column, hi_col: Column) -> DataFrame:
-        span = q.select("q", F.col("vec").alias("qv"), F.explode(F.sequence(
+        span = q.select("q", "vec", F.explode(F.sequence(
             F.greatest(lo_col, F.lit(first_ring)), F.least(hi_col, F.lit(last_ring)))).alias("ring"))
-        span = (span.join(blocks, "ring")
-                .select("q", "qv", "ring", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block")))
-        # the pairs outnumber the rows on either side, so the spread is fixed rather than sized by bytes
-        span = span.repartition(parallelism, "ring", "block")
-        joined = span.join(tr, ["ring", "block"])
-        return joined.select("q", "t", "label", _distance("qv", "vec", dims).alias("dist"))
+        return _nearest_by_place(tr, span, "ring", k, block_rows)
 
+    if first_ring == last_ring:
+        return _top_k(candidates(qr, F.lit(first_ring), F.lit(last_ring)), k)
     near = candidates(qr.where(F.col("ring").between(first_ring - 1, last_ring + 1)),
                       F.col("ring") - 1, F.col("ring") + 1)
     bound = _top_k(near, k).groupBy("q").agg(F.max("dist").alias("r"), F.count(F.lit(1)).alias("m"))
-    qb = qr.join(bound, "q", "left").withColumn(
-        "r", F.when(F.col("m") >= k, F.col("r")).otherwise(F.lit(float("inf"))))
+    qb = materialize(qr.join(bound, "q", "left").withColumn(
+        "r", F.when(F.col("m") >= k, F.col("r")).otherwise(F.lit(float("inf")))))
     lo_ring = F.when(F.col("r") == float("inf"), F.lit(first_ring)).otherwise(ring(F.col("d0") - F.col("r")))
     hi_ring = F.when(F.col("r") == float("inf"), F.lit(last_ring)).otherwise(ring(F.col("d0") + F.col("r")))
-    full = candidates(qb, lo_ring, hi_ring)
-    return _top_k(full, k)
+    return _top_k(candidates(qb, lo_ring, hi_ring), k)
 
 
 def approximate_neighbours(train: DataFrame, query: DataFrame, k: int = 5, bucket_length: float = 2.0,
-                           tables: int = 10, bands: int = 3, seed: int = 0, block_rows: int = 256) -> DataFrame:
+                           tables: int = 10, bands: int = 3, seed: int = 0, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """Up to ``k`` near training rows per query among rows sharing an LSH bucket; (q, t, label, dist).
 
     A bucket of one table is the combination of ``bands`` random-projection
     buckets, which keeps buckets small; rows that share a bucket in any of the
-    ``tables`` tables are compared.  Training rows of a crowded bucket are
-    split into blocks of about ``block_rows``, so one dense bucket is spread
-    over many tasks.  A query that shares no bucket is searched exactly.
+    ``tables`` tables are compared.  A query that shares no bucket is searched
+    exactly.
     """
     lsh = BucketedRandomProjectionLSH(inputCol="v", outputCol="h", bucketLength=bucket_length,
                                       numHashTables=tables * bands, seed=seed)
     model = lsh.fit(train.withColumn("v", array_to_vector("vec")))
 
-    def keyed(df, key):
+    def keyed(df):
         hashed = model.transform(df.withColumn("v", array_to_vector("vec")))
         hv = [vector_to_array(F.get(F.col("h"), j))[0] for j in range(tables * bands)]
-        keys = F.array(*[F.array(*hv[i * bands:(i + 1) * bands]) for i in range(tables)])
-        return hashed.select(key, "vec", *([c for c in ("label",) if c in df.columns]),
-                             F.posexplode(keys).alias("tab", "bucket"))
+        buckets = F.array(*[F.xxhash64(F.lit(i), *hv[i * bands:(i + 1) * bands]) for i in range(tables)])
+        return hashed.select(*df.columns, F.explode(buckets).alias("bucket"))
 
-    dims = len(train.select("vec").first()[0])
-    t = keyed(train, "t").withColumnRenamed("vec", "tvec")
-    sizes = t.groupBy("tab", "bucket").agg(
-        F.ceil(F.count(F.lit(1)) / F.lit(block_rows)).cast("int").alias("blocks"))
-    t = (t.join(sizes, ["tab", "bucket"])
-         .withColumn("block", F.pmod(F.xxhash64(F.col("t")), F.col("blocks").cast("long")).cast("int"))
-         .drop("blocks"))
-    q = (keyed(query, "q").withColumnRenamed("vec", "qvec").join(sizes, ["tab", "bucket"])
-         .select("q", "qvec", "tab", "bucket", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block")))
-    parallelism = max(train.sparkSession.sparkContext.defaultParallelism,
-                      int(train.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    q = q.repartition(parallelism, "tab", "bucket", "block")
-    # a pair found through several tables has the same distance each time, so duplicates are
-    # dropped after scoring, on small rows, rather than shuffling both vectors of every pair
-    scored = (q.join(t, ["tab", "bucket", "block"])
-              .select("q", "t", "label", _distance("qvec", "tvec", dims).alias("dist"))
-              .dropDuplicates(["q", "t"]))
+    # a pair found through several tables has the same distance each time
+    scored = _nearest_by_place(keyed(train), keyed(query), "bucket", k, block_rows).dropDuplicates(["q", "t"])
     found = materialize(_top_k(scored, k))
     alone = materialize(query.join(found.select("q").distinct(), "q", "left_anti"))
     return found if alone.isEmpty() else found.unionByName(exact_neighbours(train, alone, k))
