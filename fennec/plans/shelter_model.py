@@ -25,9 +25,6 @@ CLASSES = jobs.OUTCOME_CLASSES
 PROB_COLUMNS = ("adoption", "died", "euthanasia", "return_to_owner", "transfer")
 BOOSTED = dict(maxIter=20, maxDepth=4, stepSize=0.1, subsamplingRate=0.8, seed=0)
 
-# Training records that exact nearest-neighbour search compares with.
-LABELLED_ROWS = 200_000
-
 
 @dataclass
 class ShelterTable:
@@ -217,17 +214,9 @@ def forest_probabilities(data: ShelterModelData) -> DataFrame:
     return models.probability_array(model, valid).select("record_id", "label", "probs")
 
 
-def neighbour_probabilities(data: ShelterModelData, k: int = 5, approximate: bool = False,
-                            labelled_rows: int = LABELLED_ROWS) -> DataFrame:
-    """Outcome shares among the ``k`` nearest labelled records of each validation record.
-
-    Exact search compares with about ``labelled_rows`` training records, a seeded
-    sample where there are more, so its cost follows the records scored.
-    """
+def neighbour_probabilities(data: ShelterModelData, k: int = 5, approximate: bool = False) -> DataFrame:
+    """Outcome shares among the ``k`` nearest training records of each validation record."""
     fit_part, valid = validation_split(data)
-    if not approximate:
-        share = labelled_rows / max(fit_part.count(), 1)
-        fit_part = fit_part.where(splits.seeded_unit("record_id", tag="labelled") < share)
     train = materialize(fit_part.select(F.col("record_id").alias("t"), "label", vector_to_array("features").alias("vec")))
     query = materialize(valid.select(F.col("record_id").alias("q"), vector_to_array("features").alias("vec")))
     if approximate:
