@@ -1,5 +1,6 @@
 """Streaming jobs: multi-batch feeds equal the batch answer; restarts and reruns do not double count."""
 
+import os
 import tempfile
 
 from pyspark.sql import functions as F
@@ -33,6 +34,15 @@ def test_daily_stats_equal_batch_answer_and_resume(spark):
     assert got == want
 
 
+def test_many_small_files_share_a_micro_batch(spark):
+    base = tempfile.mkdtemp(prefix="fennec-feed-")
+    raw = tables.read_table(spark, data_dir("odd"), "taxi_trips")
+    raw.repartition(6).write.parquet(f"{base}/taxi_trips.parquet")
+    work = tempfile.mkdtemp(prefix="fennec-stream-")
+    daily_stats.run_daily_stats(spark, f"{base}/taxi_trips.parquet", f"{work}/table", f"{work}/ckpt", bytes_per_trigger=1 << 30)
+    assert [name for name in os.listdir(f"{work}/ckpt/commits") if name.isdigit()] == ["0"]
+
+
 def test_route_upsert_merges_batches_and_reruns_cleanly(spark):
     base = data_dir("odd")
     raw = tables.read_table(spark, base, "trip_routes")
