@@ -143,12 +143,13 @@ def _encoder(path: str):
 
 
 def _packer(length: int):
-    """Fills sequences with the documents of a partition, in the order they come."""
+    """Fills sequences with the documents of a partition, in the order they come, a few megabytes at a time."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # a worker that tokenized before gives back what it kept for that
+        _tokenizer.cache_clear()
+        pa.default_memory_pool().release_unused()
         filled = 0
-        for batch in batches:
-            if not batch.num_rows:
-                continue
+        for batch in slices(batches, "ids"):
             tokens = batch["doc_tokens"].to_numpy()
             first = filled + np.cumsum(tokens) - tokens
             pieces = (first + tokens - 1) // length - first // length + 1

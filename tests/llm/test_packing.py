@@ -4,9 +4,10 @@ import os
 from itertools import product
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from fennec.llm.packing import hilbert_index, packed_documents
+from fennec.llm.packing import _packer, hilbert_index, packed_documents
 
 PATH = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "word_bpe_49k.json")
 
@@ -47,3 +48,16 @@ def test_round_trip(spark):
 
 def test_empty_table(spark):
     assert packed_documents(spark.createDataFrame([], "doc_id long, text string"), PATH).count() == 0
+
+
+def test_a_large_batch_is_packed_in_small_steps():
+    rows, tokens = 6000, 1000
+    batch = pa.RecordBatch.from_pydict({
+        "doc_id": pa.array(range(rows)), "doc_tokens": pa.array([tokens] * rows), "part": pa.array([0] * rows, pa.int32()),
+        "ids": pa.array([np.full(tokens, i, np.uint16).tobytes() for i in range(rows)], pa.binary())})
+    steps = list(_packer(512)(iter([batch])))
+    assert max(step.nbytes for step in steps) < 6 << 20
+    pieces = pa.Table.from_batches(steps).to_pylist()
+    assert sum(p["length"] for p in pieces) == rows * tokens
+    ends = [p["sequence_id"] * 512 + p["offset"] + p["length"] for p in pieces]
+    assert ends == np.cumsum([p["length"] for p in pieces]).tolist()
