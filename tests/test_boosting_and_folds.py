@@ -91,3 +91,15 @@ def test_odd_values_come_back_from_csv(spark):
     path = scratch_path(spark, "odd-values")
     write_csv_table(df, path)
     assert sorted(map(tuple, read_csv_table(spark, path, df.schema).collect()), key=lambda r: r[1]) == rows
+
+
+def test_nulls_come_back_from_csv_wherever_the_parser_s_buffer_ends(spark):
+    rows = [(i, None if i % 2 else "", None if i % 3 else i) for i in range(500)]
+    df = spark.createDataFrame(rows, "i int, t string, n long").coalesce(1)
+    path = scratch_path(spark, "nulls")
+    write_csv_table(df, path)
+    spark.conf.set("spark.sql.csv.parser.inputBufferSize", 64)
+    try:
+        assert sorted(map(tuple, read_csv_table(spark, path, df.schema).collect()), key=lambda r: r[0]) == rows
+    finally:
+        spark.conf.unset("spark.sql.csv.parser.inputBufferSize")
