@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.ml.feature import PCA
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.stat import Summarizer
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.stat import Correlation, Summarizer
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fennec.functions.arrays import split_number_steps
@@ -16,22 +19,20 @@ from fennec.sources import ingest, tables
 VARIANCE_KEPT = 0.95
 
 
-def _sum_of_squares(values: Column) -> Column:
-    return F.aggregate(values, F.lit(0.0), lambda total, x: total + x * x)
-
-
-def standardised_steps(rows: DataFrame) -> tuple[DataFrame, int]:
-    """``steps`` scaled by mean and population deviation of the 'train' rows, and how many columns vary there."""
-    train = rows.where("source = 'train'").select(array_to_vector("steps").alias("v"))
-    if train.isEmpty():
-        return rows.select("source", "id", F.array().cast("array<double>").alias("steps")), 0
-    s = train.select(Summarizer.metrics("mean", "variance", "max", "min", "count").summary(F.col("v")).alias("s")).first().s
-    varied = [i for i, (low, high) in enumerate(zip(s["min"], s["max"])) if low < high]
-    biased = (s["count"] - 1) / s["count"]
-    places, means, factors = (F.array(*map(F.lit, values)) for values in (
-        varied, [float(s["mean"][i]) for i in varied], [float((s["variance"][i] * biased) ** -0.5) for i in varied]))
-    scaled = F.transform(places, lambda place, i: (F.get("steps", place) - F.get(means, i)) * F.get(factors, i))
-    return rows.select("source", "id", scaled.alias("steps") if varied else F.array().cast("array<double>").alias("steps")), len(varied)
+def _projector(places: np.ndarray, mean: np.ndarray, deviation: np.ndarray, axes: np.ndarray):
+    """Scores of the standardised ``steps`` on the columns of ``axes``, and what they leave."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            steps = batch["steps"].flatten().to_numpy().reshape(batch.num_rows, -1)
+            steps = (steps[:, places] - mean) / deviation
+            scores = steps @ axes
+            ends = np.arange(len(steps) + 1, dtype=np.int32) * axes.shape[1]
+            yield pa.RecordBatch.from_arrays([
+                batch["source"], batch["id"], pa.ListArray.from_arrays(pa.array(ends), pa.array(scores.ravel())),
+                pa.array(np.square(steps - scores @ axes.T).sum(axis=1))], names=["source", "id", "scores", "residual"])
+    return run
 
 
 def step_components(rows: DataFrame, variance_kept: float = VARIANCE_KEPT) -> DataFrame:
@@ -40,20 +41,24 @@ def step_components(rows: DataFrame, variance_kept: float = VARIANCE_KEPT) -> Da
     ``rows`` has ``source``, ``id`` and equally long ``steps``.  ``residual``
     is the squared distance between a standardised row and its reconstruction.
     Where no column varies among 'train' rows, scores are empty and residuals 0.
+    The components are those of the correlations between the columns, so only
+    the last pass standardises rows.
     """
-    scaled, width = standardised_steps(rows)
-    if not width:
-        return scaled.select("source", "id", F.col("steps").alias("scores"), F.lit(0.0).alias("residual"))
-    vectors = materialize(scaled.select("source", "id", array_to_vector("steps").alias("steps")))
-    model = PCA(k=width, inputCol="steps", outputCol="all").fit(vectors.where("source = 'train'"))
-    kept, held = 0, 0.0
-    for share in model.explainedVariance:
-        kept, held = kept + 1, held + share
-        if held >= variance_kept:
-            break
-    scores = model.transform(vectors).select("source", "id", vector_to_array("all").alias("all"))
-    return scores.select("source", "id", F.slice("all", 1, kept).alias("scores"),
-                         _sum_of_squares(F.slice("all", kept + 1, width)).alias("residual"))
+    train = rows.where("source = 'train'").select(array_to_vector("steps").alias("steps"))
+    nothing = rows.select("source", "id", F.array().cast("array<double>").alias("scores"), F.lit(0.0).alias("residual"))
+    if train.isEmpty():
+        return nothing
+    s = train.select(Summarizer.metrics("mean", "variance", "max", "min", "count").summary(F.col("steps")).alias("s")).first().s
+    varied = np.flatnonzero(s["min"].toArray() < s["max"].toArray())
+    if not len(varied):
+        return nothing
+    deviation = np.sqrt(s["variance"].toArray()[varied] * (s["count"] - 1) / s["count"])
+    correlation = Correlation.corr(train, "steps").first()[0].toArray()[np.ix_(varied, varied)]
+    axes, variance, _ = np.linalg.svd(correlation)
+    kept = int(np.searchsorted(np.cumsum(variance) / variance.sum(), variance_kept)) + 1
+    return rows.select("source", "id", "steps").mapInArrow(
+        _projector(varied, s["mean"].toArray()[varied], deviation, axes[:, :kept]),
+        "source string, id string, scores array<double>, residual double")
 
 
 def route_step_components(spark: SparkSession, base: str) -> DataFrame:
