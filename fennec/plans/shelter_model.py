@@ -99,9 +99,10 @@ def model_data(table: ShelterTable) -> ShelterModelData:
     def prepare(df):
         cols = [encoding.standardized(c, *stats[c]).alias(c) if c in stats else F.col(c) for c in table.features]
         df = df.select("record_id", "label", *cols, "breed_terms", "color_terms").fillna(0.0, subset=table.features)
-        df = encoding.multi_hot(df, "breed_terms", table.breeds, "breed_flags")
-        df = encoding.multi_hot(df, "color_terms", table.colors, "color_flags")
-        return models.assemble(df, [*table.features, "breed_flags", "color_flags"]).select("record_id", "label", "features")
+        flags = [(terms, vocabulary) for terms, vocabulary in (("breed_terms", table.breeds), ("color_terms", table.colors)) if vocabulary]
+        for terms, vocabulary in flags:
+            df = encoding.multi_hot(df, terms, vocabulary, f"{terms}_flags")
+        return models.assemble(df, [*table.features, *[f"{terms}_flags" for terms, _ in flags]]).select("record_id", "label", "features")
 
     names = [*table.features, *[f"breed {t}" for t in table.breeds], *[f"color {t}" for t in table.colors]]
     return ShelterModelData(materialize(prepare(train)), materialize(prepare(test)), names, table.classes)

@@ -52,6 +52,15 @@ def test_vectors_hold_the_terms(table):
         assert {n for n, i in place.items() if " " in n and vector[i] == 1} == terms[record]
 
 
+def test_the_network_learns_from_records_without_common_terms(spark):
+    train = [outcome(i, f"Kind{i}", f"Shade{i}", ("Adoption", "Transfer")[i % 2]) for i in range(40)]
+    table = shelter_model.build_shelter_table(spark.createDataFrame(train, SHELTER_OUTCOME_SCHEMA),
+                                              spark.createDataFrame([], SHELTER_INTAKE_SCHEMA))
+    assert table.breeds == table.colors == []
+    rows = shelter_model.network_probabilities(shelter_model.model_data(table)).collect()
+    assert rows and all(sum(r.probs) == pytest.approx(1) for r in rows)
+
+
 def test_plan_does_not_grow_with_the_vocabulary(spark):
     def built(breeds):
         train = [outcome(f"{b}-{i}", f"Kind{b:03d}", "Black", ("Adoption", "Transfer")[i % 2]) for b in range(breeds) for i in range(10)]
