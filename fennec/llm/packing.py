@@ -28,11 +28,19 @@ END_ID = 2
 DIMENSIONS, BITS = 3, 12
 #: Tokens per partition; each partition pads one sequence at most.
 PARTITION_TOKENS = 16 << 20
-_KNOWN_WORDS, _WORDS_AT_ONCE = 1 << 20, 1 << 12
+_KNOWN_WORDS, _WORDS_AT_ONCE = 1 << 20, 1 << 8
+#: Set between words that are encoded together: a control character, which texts hardly ever hold.
+_MARK = b" \x01 "
 _PIECES = pa.schema([("doc_id", pa.int64()), ("start", pa.int64()), ("length", pa.int64()), ("ids", pa.binary()),
                      ("doc_tokens", pa.int64()), ("sequence_id", pa.int64()), ("offset", pa.int64())])
 
 
+def _runs(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The numbers ``start`` to ``start + size - 1`` of each run, one run after the other."""
+    ends = np.cumsum(sizes)
+    return np.arange(ends[-1] if len(ends) else 0) + np.repeat(starts - ends + sizes, sizes)
+
+
 class WordTokenizer:
     """Token ids of words, each distinct word encoded once.
 
@@ -43,41 +51,68 @@ class WordTokenizer:
     def __init__(self, path: str):
         from tokenizers import Tokenizer
         self._tokenizer = Tokenizer.from_file(path)
+        self._mark = self._tokenizer.encode(_MARK.decode(), add_special_tokens=False).ids
         self._forget()
 
     def _forget(self) -> None:
         self._hashes, self._at = np.empty(0, np.uint64), np.empty(0, np.int64)
         self._sizes, self._ids = np.empty(0, np.int64), np.empty(0, np.uint32)
-
-    def _learn(self, hashes: np.ndarray, words: list[str]) -> None:
-        sizes, ids = [], []
-        for at in range(0, len(words), _WORDS_AT_ONCE):
-            found = [e.ids for e in self._tokenizer.encode_batch_fast(words[at:at + _WORDS_AT_ONCE], add_special_tokens=False)]
-            sizes.append(np.fromiter(map(len, found), np.int64, len(found)))
-            ids.append(np.fromiter(chain.from_iterable(found), np.uint32, int(sizes[-1].sum())))
-        sizes, ids = np.concatenate(sizes), np.concatenate(ids)
-        hashes = np.concatenate([self._hashes, hashes])
-        at = np.concatenate([self._at, len(self._ids) + np.cumsum(sizes) - sizes])
-        order = np.argsort(hashes)
-        self._hashes, self._at = hashes[order], at[order]
-        self._sizes = np.concatenate([self._sizes, sizes])[order]
+        self._met_again = np.empty(0, bool)
+
+    def _forget_rare(self) -> None:
+        """Keep only words met again since they were learned, or none if those alone fill half the memory."""
+        keep = np.flatnonzero(self._met_again)
+        if len(keep) > _KNOWN_WORDS // 2:
+            return self._forget()
+        sizes = self._sizes[keep]
+        self._ids = self._ids[_runs(self._at[keep], sizes)]
+        self._hashes, self._sizes, self._at = self._hashes[keep], sizes, np.cumsum(sizes) - sizes
+        self._met_again = np.zeros(len(keep), bool)
+
+    def _encode_each(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of ``words`` in a row, and how many each word has, from one call per word."""
+        texts = [w.decode("utf-8", "replace") for w in words]
+        found = [e.ids for e in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        sizes = np.fromiter(map(len, found), np.int64, len(found))
+        return np.fromiter(chain.from_iterable(found), np.uint32, int(sizes.sum())), sizes
+
+    def _encode_joined(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """As ``_encode_each``, but from one call for all words, which takes less time.
+
+        A mark stands between the words.  Where its id is found as often as the
+        mark was set, it shows where words end; else a word holds that id too.
+        """
+        text = _MARK.join(words).decode("utf-8", "replace")
+        ids = np.array(self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.uint32)
+        marks = np.flatnonzero(ids == self._mark[0])
+        if len(marks) != len(words) - 1:
+            return self._encode_each(words)
+        return np.delete(ids, marks), np.diff(marks, prepend=-1, append=len(ids)) - 1
+
+    def _learn(self, hashes: np.ndarray, words: list[bytes]) -> None:
+        encode = self._encode_joined if len(self._mark) == 1 else self._encode_each
+        found = [encode(words[at:at + _WORDS_AT_ONCE]) for at in range(0, len(words), _WORDS_AT_ONCE)]
+        ids, sizes = (np.concatenate(x) for x in zip(*found))
+        place = np.searchsorted(self._hashes, hashes)
+        self._at = np.insert(self._at, place, len(self._ids) + np.cumsum(sizes) - sizes)
+        self._sizes = np.insert(self._sizes, place, sizes)
+        self._hashes = np.insert(self._hashes, place, hashes)
+        self._met_again = np.insert(self._met_again, place, False)
         self._ids = np.concatenate([self._ids, ids])
 
     def encode(self, words) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all words in a row, and how many each word has."""
         distinct, first, inverse = np.unique(words.hash, return_index=True, return_inverse=True)
         if len(self._hashes) > _KNOWN_WORDS:
-            self._forget()
+            self._forget_rare()
         new = ~np.isin(distinct, self._hashes, assume_unique=True)
+        self._met_again[np.searchsorted(self._hashes, distinct[~new])] = True
         if new.any():
             data, at = words.data.tobytes(), first[new]
-            spans = zip(words.start[at].tolist(), words.end[at].tolist())
-            self._learn(distinct[new], [data[a:b].decode("utf-8", "replace") for a, b in spans])
+            self._learn(distinct[new], [data[a:b] for a, b in zip(words.start[at].tolist(), words.end[at].tolist())])
         place = np.searchsorted(self._hashes, distinct)[inverse]
         sizes = self._sizes[place]
-        ends = np.cumsum(sizes)
-        take = np.arange(ends[-1] if len(ends) else 0) + np.repeat(self._at[place] - ends + sizes, sizes)
-        return self._ids[take], sizes
+        return self._ids[_runs(self._at[place], sizes)], sizes
 
 
 @functools.cache

@@ -7,7 +7,9 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from fennec.llm.packing import _packer, hilbert_index, packed_documents
+from fennec.llm import packing
+from fennec.llm.packing import WordTokenizer, _packer, hilbert_index, packed_documents
+from fennec.llm.words import scan_words
 
 PATH = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "word_bpe_49k.json")
 
@@ -61,3 +63,17 @@ def test_a_large_batch_is_packed_in_small_steps():
     assert sum(p["length"] for p in pieces) == rows * tokens
     ends = [p["sequence_id"] * 512 + p["offset"] + p["length"] for p in pieces]
     assert ends == np.cumsum([p["length"] for p in pieces]).tolist()
+
+
+def test_frequent_words_are_encoded_once(monkeypatch):
+    monkeypatch.setattr(packing, "_KNOWN_WORDS", 8)
+    tokenizer, learned = WordTokenizer(PATH), []
+    learn = tokenizer._learn
+    monkeypatch.setattr(tokenizer, "_learn", lambda hashes, words: (learned.extend(words), learn(hashes, words)))
+    # texts made up to hold frequent words, rare ones and the mark that stands between words
+    for i in range(12):
+        text = f"often, Again don't \x01 rare{i} x\x01y{i} \x01{i}"
+        ids, sizes = tokenizer.encode(scan_words(pa.array([text])))
+        assert ids.tolist() == tokenizer._tokenizer.encode(text, add_special_tokens=False).ids
+        assert sizes.tolist() == [len(tokenizer._tokenizer.encode(w, add_special_tokens=False).ids) for w in text.split(" ")]
+    assert learned.count(b"often,") == 1 and len(learned) == 4 + 3 * 12
