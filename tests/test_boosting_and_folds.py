@@ -2,9 +2,10 @@
 
 import datetime as dt
 
+from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import functions as F
 
-from fennec.operators import models
+from fennec.operators import boosting, models
 from fennec.plans import duration_reports, routes, trip_files, trip_model
 from fennec.session import scratch_path
 from fennec.sources.files import read_csv_table, write_csv_table
@@ -39,6 +40,29 @@ def test_the_last_resort_ends_a_fit_that_still_learns(spark):
     assert len(fit.losses) == 2
 
 
+def test_a_fit_that_goes_on_trains_no_round_again(spark, monkeypatch):
+    train, valid = noisy(spark)
+    begun, add_level = [], boosting.add_level
+    monkeypatch.setattr(boosting, "add_level", lambda tree, level, found: (level or begun.append(tree), add_level(tree, level, found))[1])
+    monkeypatch.setattr(boosting, "STORED_ROUNDS", 3)
+    fit = models.fit_boosted_regressor(train, valid, SETTINGS | {"stepSize": 0.05}, 3)
+    assert fit.best_round > 6 and len(begun) == len(fit.losses) == fit.best_round + 3
+    error = fit.transform(valid).agg(F.avg((F.col("prediction") - F.col("label")) ** 2)).first()[0]
+    assert abs(error - min(fit.losses)) < 1e-9
+
+
+def test_splits_are_those_of_mllib_on_many_rows(spark):
+    # three blocks of rows; one feature is mostly 0, as the later steps of routes are
+    rows = spark.range(0, 90_000, 1, 3).select(
+        F.pmod(F.xxhash64("id"), F.lit(20)).cast("double").alias("x"), F.when(F.xxhash64("id", F.lit(1)) % 9 == 0, F.col("id") % 7).otherwise(0).cast("double").alias("rare"))
+    data = models.assemble(rows.withColumn("label", F.col("x") + 40 * F.col("rare") + F.when(F.col("x") > 3, 9).otherwise(0)), ["x", "rare"]).cache()
+    fit = models.fit_boosted_regressor(data, None, dict(maxIter=3, maxDepth=4, seed=0), 1)
+    plain = GBTRegressor(maxIter=3, maxDepth=4, seed=0).fit(data)
+    both = fit.transform(data).withColumnRenamed("prediction", "ours")
+    gap = plain.transform(both).agg(F.max(F.abs(F.col("ours") - F.col("prediction")))).first()[0]
+    assert gap < 1e-6
+
+
 def test_nodes_of_a_small_model(spark):
     data = models.assemble(spark.createDataFrame([(0.0, 5.0, 1.0), (1.0, 5.0, 2.0), (10.0, 5.0, 9.0), (11.0, 5.0, 9.0)] * 5,
                                                  "x double, flat double, label double"), ["x", "flat"])
